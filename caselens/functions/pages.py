@@ -15,6 +15,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caselens.functions import html as _html
 
@@ -22,8 +23,14 @@ cloudpickle.register_pickle_by_value(_html)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_FIELDS = ("text", "case_no", "cause", "court", "title")
-PAGE_SCHEMA = "text string, case_no string, cause string, court string, title string, parse_error string"
-LINK_SCHEMA = "array<struct<href: string, link_text: string, cells: array<string>>>"
+PAGE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (*PAGE_FIELDS, "parse_error")])
+LINK_SCHEMA = T.ArrayType(
+    T.StructType([
+        T.StructField("href", T.StringType()),
+        T.StructField("link_text", T.StringType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ])
+)
 
 
 def _parse_batch(pages: pd.Series) -> pd.DataFrame:
@@ -48,5 +55,5 @@ def _links_batch(pages: pd.Series) -> pd.Series:
 
 
 parse_page = F.pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()
-page_has_content = F.pandas_udf(_has_content_batch, "boolean").asNondeterministic()
+page_has_content = F.pandas_udf(_has_content_batch, T.BooleanType()).asNondeterministic()
 result_page_links = F.pandas_udf(_links_batch, LINK_SCHEMA).asNondeterministic()

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from caselens.operators import clean, documents, facts, ingest, listing, reports
 from caselens.plans import jobs
+from caselens.session import scratch_dir
+from caselens.streaming import jobs as streams
 from caselens.sources.tables import read_table
 
 # A fixed export time keeps repeated runs of the export query comparable.
@@ -332,3 +334,20 @@ def challenge_rate_by_day(spark, folder):
 
 def fetch_latency_by_entry(spark, folder):
     return ingest.fetch_latency_by_entry(_t(spark, folder, "fetch_attempts"))
+
+
+# -- incremental (streaming) -----------------------------------------------------
+def stream_outcome_counts(spark, folder):
+    return streams.stream_outcome_counts(spark, folder, scratch_dir(spark, "stream-outcome-counts"))
+
+
+def stream_fetch_status(spark, folder):
+    return streams.stream_fetch_status(spark, folder, scratch_dir(spark, "stream-fetch-status"))
+
+
+def stream_listing_dedupe(spark, folder):
+    return streams.stream_listing_dedupe(spark, folder, scratch_dir(spark, "stream-listing-dedupe"))
+
+
+def parse_cases_incremental(spark, folder):
+    return streams.parse_cases_incremental(spark, folder, scratch_dir(spark, "parse-cases-incremental"))
