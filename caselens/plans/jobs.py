@@ -317,3 +317,46 @@ def listing_page_mismatch(listing_df: DataFrame, page_store: DataFrame, base: st
         (F.col("listing_court") == F.col("page_court")).alias("court_match"),
     )
 
+
+
+# -- learned checks ----------------------------------------------------------
+def outcome_classifier(page_store: DataFrame, review_labels: DataFrame) -> DataFrame:
+    """Predict every stored page's outcome with a model trained on reviewed
+    labels; files whose name hashes to a first hex digit 0-2 are held out."""
+    from caselens.operators import models
+
+    docs = parse_documents(readable_pages(page_store)).select("source_file", "text")
+    feats = models.outcome_features(docs).persist()
+    reviewed = reviewed_value(review_labels, "checked_outcome").withColumnRenamed("checked_outcome", "label_text")
+    train = feats.join(reviewed, "source_file").filter(~models.held_out("source_file", "012")).persist()
+    if train.select("label_text").distinct().limit(2).count() < 2:
+        # Too few reviews to learn from: fall back to the rules.
+        return feats.select("source_file", F.col("rule_outcome").alias("predicted_outcome"),
+                            F.lit(1.0).alias("confidence"))
+    model = models.train_outcome_model(train)
+    return models.predict_outcomes(model, feats)
+
+
+def cause_classifier(page_store: DataFrame) -> DataFrame:
+    """Fill in missing or furniture causes with a model learned from pages
+    that state their cause; held-out labelled files are predicted too, to
+    measure accuracy."""
+    from caselens.operators import models
+
+    docs = parse_documents(readable_pages(page_store)).select("source_file", "text", "title", "cause").persist()
+    labelled = (F.col("cause") != "") & (F.col("cause") != models.FURNITURE_CAUSE)
+    ho = models.held_out("source_file", "01")
+    feats = models.cause_features(docs)
+    train = feats.filter(labelled & ~ho)
+    targets = feats.filter(~labelled | ho).withColumn("held_out", labelled & ho)
+    if train.select("cause").distinct().limit(2).count() < 2:
+        fallback = train.select(F.first("cause", ignorenulls=True).alias("c")).first()
+        guess = fallback.c if fallback is not None else None
+        return targets.select("source_file", F.lit(guess).cast("string").alias("predicted_cause"), "held_out")
+    train = train.persist()
+    by_title = models.match_titles(targets, models.cause_vocabulary(train))
+    model = models.train_cause_model(train)
+    by_text = models.predict_causes(model, targets).select("source_file", "predicted_cause", "held_out")
+    return by_text.join(by_title, "source_file", "left").select(
+        "source_file", F.coalesce("title_cause", "predicted_cause").alias("predicted_cause"), "held_out"
+    )

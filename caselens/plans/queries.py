@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.operators import clean, documents, facts, ingest, listing, reports
+from caselens.operators import clean, documents, facts, graph, ingest, listing, reports, similarity
 from caselens.plans import jobs
 from caselens.session import scratch_dir
 from caselens.streaming import jobs as streams
@@ -351,3 +351,25 @@ def stream_listing_dedupe(spark, folder):
 
 def parse_cases_incremental(spark, folder):
     return streams.parse_cases_incremental(spark, folder, scratch_dir(spark, "parse-cases-incremental"))
+
+
+# -- similarity and families -----------------------------------------------------
+def near_duplicate_judgments(spark, folder):
+    return similarity.near_duplicate_pairs(_t(spark, folder, "corpus"))
+
+
+def near_duplicate_clusters(spark, folder):
+    return similarity.near_duplicate_clusters(_t(spark, folder, "corpus"))
+
+
+def appeal_lineage_groups(spark, folder):
+    return graph.docket_families(_t(spark, folder, "corpus"))
+
+
+# -- learned checks ----------------------------------------------------------
+def outcome_classifier(spark, folder):
+    return jobs.outcome_classifier(_t(spark, folder, "page_store"), _t(spark, folder, "review_labels"))
+
+
+def cause_classifier(spark, folder):
+    return jobs.cause_classifier(_t(spark, folder, "page_store"))
