@@ -88,3 +88,22 @@ def case_measures(case_export: DataFrame) -> DataFrame:
         F.when(is_blank(F.col("support_rate")), F.lit(None)).otherwise(read_number(F.col("support_rate"))).alias("rate"),
         F.when(is_blank(outcome), F.lit(None)).otherwise(score).alias("score"),
     )
+
+
+# Reference SQL (DuckDB) for the measures, shared by the report statements.
+_NA_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+_NUM_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+CASE_MEASURES_SQL = f"""
+SELECT source_file,
+  CASE WHEN cause IS NULL OR cause IN ({_NA_SQL}) THEN '(空)' ELSE cause END AS cause_key,
+  CASE WHEN province IS NULL OR province IN ({_NA_SQL}) THEN '(空)' ELSE province END AS province_key,
+  CASE WHEN outcome IS NULL OR outcome IN ({_NA_SQL}) THEN '' ELSE outcome END AS outcome,
+  CASE WHEN claim_amount IS NULL OR claim_amount IN ({_NA_SQL}) THEN NULL
+       WHEN regexp_matches(replace(claim_amount, ',', ''), {_NUM_SQL})
+       THEN CAST(replace(claim_amount, ',', '') AS DOUBLE) END AS claim,
+  CASE WHEN support_rate IS NULL OR support_rate IN ({_NA_SQL}) THEN NULL
+       WHEN regexp_matches(support_rate, {_NUM_SQL}) THEN CAST(support_rate AS DOUBLE) END AS rate,
+  CASE regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')
+       WHEN '原告胜诉' THEN 1.0 WHEN '部分胜诉' THEN 0.5 WHEN '败诉' THEN 0.0 END AS score
+FROM case_export
+"""

@@ -152,3 +152,66 @@ def search_corpus(
     return corpus.filter(cond).select(
         "source_file", "case_type", "doc_type", "judgment_date"
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+_MAIN_TEXT_SQL = (
+    "SELECT *, replace(replace(coalesce(text, ''), chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS t FROM corpus"
+)
+
+OUTCOME_LABELS_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL}), w AS (SELECT *, strpos(t, '驳回诉讼请求') AS p FROM c)
+SELECT source_file, CASE
+  WHEN contains(t, '驳回原告') AND contains(t, '全部诉讼请求') THEN '败诉'
+  WHEN p > 0 AND contains(substring(t, greatest(1, p - 20), p + 40 - greatest(1, p - 20)), '全部') THEN '败诉'
+  WHEN contains(t, '全部支持') OR contains(t, '全额支持') THEN '原告胜诉'
+  WHEN contains(t, '部分支持') OR contains(t, '部分予以支持') OR contains(t, '部分诉请') THEN '部分胜诉'
+  WHEN contains(t, '驳回') AND contains(t, '诉讼请求') THEN '败诉'
+  ELSE '无法判断' END AS outcome
+FROM w
+"""
+
+PUBLIC_NOTICE_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL})
+SELECT source_file, CASE WHEN contains(t, '公告送达') THEN '是' ELSE '否' END AS public_notice FROM c
+"""
+
+ESIGN_VALIDITY_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL}), w AS (
+  SELECT source_file, CASE WHEN strpos(t, '腾讯电子签') > 0 THEN
+    substring(t, greatest(1, strpos(t, '腾讯电子签') - 30),
+              strpos(t, '腾讯电子签') + 80 - greatest(1, strpos(t, '腾讯电子签') - 30)) END AS win FROM c)
+SELECT source_file, CASE WHEN win IS NOT NULL
+  AND regexp_matches(win, '效力|有效|合法|真实性|认可|认定')
+  AND NOT regexp_matches(win, '无效|不予认定|不认可|没有效力') THEN '是' ELSE '否' END AS esign_validity
+FROM w
+"""
+
+CLAIM_SNIPPETS_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL}), w AS (SELECT source_file, t, strpos(t, '诉讼请求') AS p FROM c)
+SELECT source_file, CASE WHEN p = 0 THEN NULL
+  WHEN length(t) - p + 1 > 200 THEN substring(t, p, 200) || '…'
+  ELSE substring(t, p, length(t) - p + 1) END AS claim_snippet
+FROM w
+"""
+
+MONTHLY_JUDGMENT_COUNTS_SQL = """
+SELECT CAST(date_trunc('month', judgment_date) AS DATE) AS month, doc_type, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE contains(text, '腾讯电子签')) AS BIGINT) AS n_keyword
+FROM corpus WHERE judgment_date IS NOT NULL GROUP BY 1, 2
+"""
+
+SEARCH_CORPUS_SQL = """
+SELECT source_file, case_type, doc_type, judgment_date FROM corpus
+WHERE contains(text, '腾讯电子签') AND case_type = '民事案件' AND doc_type = '判决书'
+  AND judgment_date BETWEEN DATE '2000-01-01' AND DATE '2026-03-28'
+"""
+
+DEFENDANT_ABSENCE_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL})
+SELECT source_file, CASE
+  WHEN regexp_matches(t, '被告[^。;；]{{0,50}}(缺席|未到庭)') OR contains(t, '缺席判决') THEN '是'
+  WHEN regexp_matches(t, '被告[^。;；]{{0,50}}到庭') OR contains(t, '未缺席') THEN '否'
+  ELSE '无法判断' END AS defendant_absent
+FROM c
+"""

@@ -232,3 +232,47 @@ def store_coverage_by_court(listing: DataFrame, page_store: DataFrame, base: str
         .agg(F.count("*").alias("n_linked"), F.count_if(F.coalesce("_covered", F.lit(False))).alias("n_covered"))
         .withColumn("coverage", F.col("n_covered") / F.col("n_linked"))
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+_ATTEMPTS_SQL = """
+SELECT DISTINCT ON (attempt_id) *,
+  (html IS NULL OR length(html) < 500) AS too_short,
+  coalesce(contains(final_url, 'waf_text_verify'), false) AS challenge_page
+FROM fetch_attempts ORDER BY attempt_id
+"""
+
+FETCH_RETRY_STATS_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL})
+SELECT attempt, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(*) FILTER (WHERE NOT too_short AND NOT challenge_page) AS BIGINT) AS n_accepted,
+  CAST(count(*) FILTER (WHERE challenge_page) AS BIGINT) AS n_challenge,
+  CAST(count(*) FILTER (WHERE html IS NULL AND NOT challenge_page) AS BIGINT) AS n_timeout,
+  CAST(count(*) FILTER (WHERE too_short AND html IS NOT NULL AND NOT challenge_page) AS BIGINT) AS n_short,
+  count(*) FILTER (WHERE NOT too_short AND NOT challenge_page) / count(*) AS accept_rate
+FROM a GROUP BY attempt
+"""
+
+CHALLENGE_RATE_BY_DAY_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL})
+SELECT CAST(fetched_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_attempts,
+  CAST(count(*) FILTER (WHERE challenge_page) AS BIGINT) AS n_challenge,
+  count(*) FILTER (WHERE challenge_page) / count(*) AS challenge_rate
+FROM a GROUP BY 1
+"""
+
+FETCH_LATENCY_BY_ENTRY_SQL = f"""
+WITH a AS ({_ATTEMPTS_SQL}),
+ok AS (SELECT ordinal, arg_min(attempt, attempt) AS attempts_needed, arg_min(fetched_at, attempt) AS ok_at
+       FROM a WHERE NOT too_short AND NOT challenge_page GROUP BY ordinal),
+f AS (SELECT ordinal, min(fetched_at) AS first_at FROM a GROUP BY ordinal)
+SELECT ok.ordinal, CAST(attempts_needed AS INTEGER) AS attempts_needed,
+       CAST(epoch(ok_at) - epoch(first_at) AS BIGINT) AS seconds_to_success
+FROM ok JOIN f USING (ordinal)
+"""
+
+STALE_STUB_FILES_SQL = """
+SELECT source_file, arg_min(url, (-epoch_us(stored_at), url)) AS url, CAST(count(*) AS BIGINT) AS n_rows,
+       max(size_bytes) AS max_size_bytes, max(stored_at) AS last_stored_at
+FROM page_store GROUP BY source_file HAVING max(size_bytes) <= 500
+"""

@@ -258,7 +258,7 @@ def court_level_mix(listing: DataFrame) -> DataFrame:
     return df.groupBy(court_level(F.col("court")).alias("level")).agg(F.count("*").alias("n_entries"))
 
 
-def approx_distinct_case_numbers(listing: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_case_numbers(listing: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct docket numbers (a fixed-size sketch
     per partition, merged once) and the exact count of numbered entries."""
     df = _stripped(listing, "case_no")
@@ -280,3 +280,61 @@ def approx_top_courts(listing: DataFrame, min_share: float = 0.01) -> DataFrame:
     return with_total(counts, "approx_n").filter(F.col("approx_n") >= F.col("_total") * min_share).select(
         "court", "approx_n"
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+_STRIP_SQL = "regexp_replace({c}, '^[\\s\\x1c-\\x1f\\p{{Z}}\\x85]+|[\\s\\x1c-\\x1f\\p{{Z}}\\x85]+$', '', 'g')"
+
+
+def _strip_sql(col: str) -> str:
+    return _STRIP_SQL.format(c=col)
+
+
+DUPLICATE_CASE_NUMBERS_SQL = f"""
+WITH e AS (SELECT ordinal, {_strip_sql('case_no')} AS case_no, {_strip_sql('link')} AS link FROM listing)
+SELECT case_no, CAST(count(*) AS BIGINT) AS n_entries,
+       CAST(count(DISTINCT CASE WHEN link <> '' THEN link END) AS BIGINT) AS n_links,
+       min(ordinal) AS first_ordinal
+FROM e WHERE case_no <> '' GROUP BY case_no HAVING count(*) >= 2
+"""
+
+COURT_LISTING_COUNTS_SQL = f"""
+WITH e AS (SELECT {_strip_sql('court')} AS court, {_strip_sql('case_no')} AS cn FROM listing),
+c AS (SELECT court, count(*) AS n_entries, count(DISTINCT CASE WHEN cn <> '' THEN cn END) AS n_cases
+      FROM e WHERE court <> '' GROUP BY court)
+SELECT court, CAST(n_entries AS BIGINT) AS n_entries, CAST(n_cases AS BIGINT) AS n_cases,
+       n_entries / (SELECT sum(n_entries) FROM c) AS share FROM c
+"""
+
+COURT_LEVEL_MIX_SQL = f"""
+WITH e AS (SELECT {_strip_sql('court')} AS court FROM listing)
+SELECT CASE WHEN contains(court, '最高人民法院') THEN 'supreme'
+            WHEN contains(court, '高级人民法院') THEN 'high'
+            WHEN contains(court, '中级人民法院') THEN 'intermediate'
+            WHEN ends_with(court, '人民法院') THEN 'basic' ELSE 'specialised' END AS level,
+       CAST(count(*) AS BIGINT) AS n_entries
+FROM e WHERE court <> '' GROUP BY 1
+"""
+
+DOCKET_TYPE_MIX_SQL = f"""
+WITH c AS (SELECT DISTINCT {_strip_sql('case_no')} AS cn FROM listing)
+SELECT CASE WHEN regexp_matches(cn, '民初\\p{{Nd}}+号$') THEN '民初'
+            WHEN regexp_matches(cn, '民终\\p{{Nd}}+号$') THEN '民终'
+            WHEN regexp_matches(cn, '民再\\p{{Nd}}+号$') THEN '民再'
+            WHEN regexp_matches(cn, '民特\\p{{Nd}}+号$') THEN '民特'
+            WHEN regexp_matches(cn, '执\\p{{Nd}}+号$') THEN '执' ELSE 'other' END AS docket_type,
+       CAST(count(*) AS BIGINT) AS n_cases
+FROM c WHERE cn <> '' GROUP BY 1
+"""
+
+_PROVINCE_SQL = " ".join(
+    f"WHEN contains(court, '{p}') THEN '{p}'" for p in R.PROVINCES
+)
+COURT_PROVINCES_SQL = f"""
+SELECT court, CASE {_PROVINCE_SQL} END AS province
+FROM (SELECT DISTINCT court FROM listing WHERE court IS NOT NULL AND court <> '')
+"""
+
+HEAD_LISTING_SQL = "SELECT ordinal, case_no, court, judgment_date, list_title, link FROM listing"
+
+LIMIT_RESULT_PAGES_SQL = "SELECT run_id, page_no, row_no, cells, link_text, href FROM hits WHERE page_no <= 1"

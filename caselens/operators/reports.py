@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselens.functions import rules as R
+from caselens.operators.clean import CASE_MEASURES_SQL as _M
 from caselens.operators.common import with_total
 
 # Claimed-amount bands, left-closed: (number, label, lower edge, upper edge).
@@ -245,3 +246,91 @@ def support_rate_outliers(cases: DataFrame, factor: float = 2.0) -> DataFrame:
     return cases.filter(F.col("support_rate") > factor).select(
         "source_file", "claim_amount", "judgment_amount", "support_rate", "claim_snippet"
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+_BANDS_SQL = """
+SELECT * FROM (VALUES (1, '0–1万', 0.0, 10000.0), (2, '1–5万', 10000.0, 50000.0),
+  (3, '5–10万', 50000.0, 100000.0), (4, '10–50万', 100000.0, 500000.0),
+  (5, '50万+', 500000.0, 'inf'::DOUBLE)) AS b(bucket_no, bucket, lo, hi)
+"""
+
+TOP_CAUSES_SQL = f"""
+WITH m AS ({_M}), c AS (SELECT cause_key AS cause, count(*) AS n FROM m GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, cause) AS INTEGER) AS rank, cause, CAST(n AS BIGINT) AS n
+FROM c ORDER BY n DESC, cause LIMIT 10
+"""
+
+PROVINCE_COUNTS_SQL = f"""
+WITH m AS ({_M})
+SELECT province_key AS province, CAST(count(*) AS BIGINT) AS n FROM m GROUP BY 1 ORDER BY n DESC, province
+"""
+
+CLAIM_BANDS_SQL = f"""
+WITH m AS ({_M}), b AS ({_BANDS_SQL})
+SELECT CAST(b.bucket_no AS INTEGER) AS bucket_no, b.bucket,
+       CAST(count(m.claim) AS BIGINT) AS n
+FROM b LEFT JOIN m ON m.claim >= b.lo AND (m.claim < b.hi OR (b.bucket_no = 5 AND m.claim < 'inf'::DOUBLE))
+GROUP BY 1, 2 ORDER BY 1
+"""
+
+CLAIM_BANDS_BY_CAUSE_SQL = f"""
+WITH m AS ({_M}), b AS ({_BANDS_SQL}),
+banded AS (SELECT m.cause_key AS cause, b.bucket_no FROM m JOIN b
+           ON m.claim >= b.lo AND (m.claim < b.hi OR (b.bucket_no = 5 AND m.claim < 'inf'::DOUBLE))),
+causes AS (SELECT DISTINCT cause FROM banded)
+SELECT c.cause, CAST(b.bucket_no AS INTEGER) AS bucket_no, b.bucket,
+       CAST((SELECT count(*) FROM banded x WHERE x.cause = c.cause AND x.bucket_no = b.bucket_no) AS BIGINT) AS n
+FROM causes c CROSS JOIN b
+"""
+
+OUTCOME_SHARE_SQL = f"""
+WITH m AS ({_M}), c AS (SELECT CASE WHEN outcome = '' THEN '(空)' ELSE outcome END AS outcome, count(*) AS n
+                        FROM m GROUP BY 1)
+SELECT outcome, CAST(n AS BIGINT) AS n,
+       CAST(printf('%.1f', 100.0 * n / (SELECT sum(n) FROM c)) AS DOUBLE) AS pct
+FROM c ORDER BY n DESC, outcome
+"""
+
+WIN_RATE_BY_CAUSE_SQL = f"""
+WITH m AS ({_M})
+SELECT cause_key AS cause, CAST(count(*) AS BIGINT) AS n, round_even(avg(score) * 1e4, 0) / 1e4 AS win_rate
+FROM m WHERE score IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+WIN_RATE_BY_PROVINCE_SQL = f"""
+WITH m AS ({_M})
+SELECT province_key AS province, CAST(count(*) AS BIGINT) AS n, round_even(avg(score) * 1e4, 0) / 1e4 AS win_rate
+FROM m WHERE score IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+WIN_RATE_BY_CAUSE_PROVINCE_SQL = f"""
+WITH m AS ({_M})
+SELECT cause_key AS cause, province_key AS province, CAST(count(*) AS BIGINT) AS n,
+       round_even(avg(score) * 1e4, 0) / 1e4 AS win_rate
+FROM m WHERE score IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SUPPORT_RATE_SUMMARY_SQL = f"""
+WITH m AS ({_M}), r AS (SELECT rate FROM m WHERE rate IS NOT NULL)
+SELECT * FROM (VALUES
+  ('有效条数', (SELECT CAST(count(*) AS DOUBLE) FROM r)),
+  ('均值', (SELECT avg(rate) FROM r)),
+  ('中位数', (SELECT median(rate) FROM r)),
+  ('最小', (SELECT min(rate) FROM r)),
+  ('最大', (SELECT max(rate) FROM r))) AS t(metric, value)
+"""
+
+SUPPORT_RATE_HISTOGRAM_SQL = f"""
+WITH m AS ({_M}), v AS (SELECT least(greatest(rate, 0.0), 2.0) AS x FROM m WHERE rate IS NOT NULL),
+s AS (SELECT CAST(least(count(*), 15) AS INTEGER) AS bins,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+      FROM v HAVING count(*) >= 2),
+e AS (SELECT j, s.lo + j * ((s.hi - s.lo) / s.bins) AS edge, s.bins, s.hi FROM s, range(0, 15) t(j) WHERE j < s.bins),
+binned AS (SELECT (SELECT count(*) FROM e WHERE e.edge <= v.x) AS bin_no FROM v, s)
+SELECT CAST(e.j + 1 AS INTEGER) AS bin_no, e.edge AS lo,
+       CASE WHEN e.j = e.bins - 1 THEN e.hi ELSE (SELECT e2.edge FROM e e2 WHERE e2.j = e.j + 1) END AS hi,
+       CAST((SELECT count(*) FROM binned b WHERE b.bin_no = e.j + 1) AS BIGINT) AS n
+FROM e ORDER BY 1
+"""
