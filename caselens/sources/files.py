@@ -68,11 +68,11 @@ def read_cases_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("nullValue", None)
         .option("emptyValue", "")
         .csv(path)
     )
-    return df.toDF(*[c.lstrip(BOM) for c in df.columns])
+    names = [c.lstrip(BOM) for c in df.columns]
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(n) for c, n in zip(df.columns, names)])
 
 
 # -- sinks -------------------------------------------------------------------
