@@ -27,6 +27,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     checkpoint_root(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    if both.isEmpty():
+        # No links: every node is its own component.
+        alone = nodes.select("node").distinct() if nodes is not None else spark.createDataFrame([], "node string")
+        return alone.select("node", F.col("node").alias("component"))
     all_nodes = both.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))

@@ -7,7 +7,7 @@ the advisory content-container check parses HTML.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.pages import page_has_content
@@ -140,28 +140,32 @@ def ingest_batch(
     already holds a full page for its file, or a lower ordinal with the same
     file is stored in this batch); stored (a usable attempt); failed
     (attempts, none usable); pending (not attempted).
+
+    Entries without a link never enter the joins: their NULL file key would
+    hash every one of them into the same partition.
     """
     entries = with_url_and_key(listing.filter(any_of([F.col(c).isNotNull() for c in LISTING_FIELDS])), base)
     entries = entries.select("ordinal", "url", "source_file", "list_title")
+    linked = entries.filter(F.col("url").isNotNull())
     in_store = stored_files(page_store).withColumn("_in_store", F.lit(True))
-    df = entries.join(accepted_pages(attempts), "ordinal", "left").join(in_store, "source_file", "left")
+    df = linked.join(accepted_pages(attempts), "ordinal", "left").join(in_store, "source_file", "left")
     usable = F.col("ok").isNotNull()
+    not_in_store = F.col("_in_store").isNull()
     # Of entries sharing a file not yet in the store, the lowest ordinal with
     # a usable page stores it; higher ordinals then find it existing.
-    first_stored = (
-        df.filter(usable & F.col("_in_store").isNull() & F.col("source_file").isNotNull())
-        .groupBy("source_file")
-        .agg(F.min("ordinal").alias("_first_stored"))
-    )
-    df = df.join(first_stored, "source_file", "left")
+    first_stored = F.min(F.when(usable & not_in_store, F.col("ordinal"))).over(Window.partitionBy("source_file"))
     status = (
-        F.when(F.col("url").isNull(), F.lit(NO_LINK))
-        .when(F.coalesce(F.col("_in_store"), F.lit(False)) | (F.col("ordinal") > F.col("_first_stored")), F.lit(EXISTING))
+        F.when(~not_in_store | (F.col("ordinal") > first_stored), F.lit(EXISTING))
         .when(usable, F.lit(STORED))
         .when(F.coalesce(F.col("_tried"), F.lit(False)), F.lit(FAILED))
         .otherwise(F.lit(PENDING))
     )
-    return df.select("ordinal", status.alias("status"), "source_file", "url", "list_title", "ok")
+    with_status = df.select("ordinal", status.alias("status"), "source_file", "url", "list_title", "ok")
+    no_link = entries.filter(F.col("url").isNull()).select(
+        "ordinal", F.lit(NO_LINK).alias("status"), "source_file", "url", "list_title",
+        F.lit(None).cast(with_status.schema["ok"].dataType).alias("ok"),
+    )
+    return with_status.unionByName(no_link)
 
 
 def ingest_status(

@@ -177,8 +177,10 @@ def resolve_links(listing: DataFrame, base: str = SEARCH_PAGE) -> DataFrame:
 
 
 def with_url_and_key(listing: DataFrame, base: str = SEARCH_PAGE) -> DataFrame:
-    """Entries with ``url`` and ``source_file`` (both NULL without a link)."""
-    df = listing.withColumn("url", resolve_url(F.col("link"), base))
+    """Entries with ``url`` and ``source_file`` (both NULL without a link).
+    A listing that arrives in fewer splits than cores is spread first, as
+    the link rules are the costly part of every fetch-planning query."""
+    df = spread(listing).withColumn("url", resolve_url(F.col("link"), base))
     return df.withColumn(
         "source_file", F.when(F.col("url").isNotNull(), file_key(F.col("case_no"), F.col("url"), F.col("ordinal")))
     )

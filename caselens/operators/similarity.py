@@ -37,14 +37,16 @@ def shingle_sets(corpus: DataFrame, k: int = SHINGLE) -> DataFrame:
 def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse identical sets: ``reps(rep, shingles, n)`` and
     ``members(source_file, rep)`` where ``rep`` is the smallest file name
-    with that set."""
+    with that set.  The shingle sets are built once and checkpointed, and
+    the representatives, read by both the candidate and the verification
+    step, are persisted."""
     digest = F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)
-    keyed = sets.withColumn("digest", digest)
+    keyed = sets.withColumn("digest", digest).checkpoint()
     reps = keyed.groupBy("digest").agg(
         F.min(F.struct("source_file", "shingles", "n")).alias("_r")
     ).select("digest", F.col("_r.source_file").alias("rep"), F.col("_r.shingles").alias("shingles"), F.col("_r.n").alias("n"))
     members = keyed.select("source_file", "digest").join(reps.select("digest", "rep"), "digest").drop("digest")
-    return reps.drop("digest"), members
+    return reps.drop("digest").persist(), members
 
 
 def _candidate_pairs(reps: DataFrame, t: float) -> DataFrame:
@@ -56,13 +58,21 @@ def _candidate_pairs(reps: DataFrame, t: float) -> DataFrame:
     # floor rather than ceil: a prefix one longer than needed is still exact,
     # and it absorbs rounding of n * t.
     prefix_len = F.col("n") - F.floor(F.col("n") * F.lit(t)) + 1
-    prefix = ranked.filter(F.col("pos") <= prefix_len).select("rep", "n", "tok")
+    prefix = ranked.filter(F.col("pos") <= prefix_len).select("rep", "n", "tok", "pos")
     a, b = prefix.alias("a"), prefix.alias("b")
     pairs = a.join(b, F.col("a.tok") == F.col("b.tok")).filter(F.col("a.rep") < F.col("b.rep"))
     # Length filter: J(A, B) <= min(|A|, |B|) / max(|A|, |B|).
     pairs = pairs.filter(
         F.least("a.n", "b.n") >= F.lit(t) * F.greatest("a.n", "b.n") - F.lit(1e-9)
     )
+    # Positional filter: sharing the shingle at positions i and j, the sets
+    # can share at most 1 + min(|A| - i, |B| - j) shingles, and Jaccard >= t
+    # needs an overlap of at least t / (1 + t) * (|A| + |B|).  The first
+    # shared shingle gives the largest bound, so keeping a pair when any
+    # shared prefix shingle passes loses no qualifying pair.
+    bound = F.lit(1) + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
+    needed = F.lit(t / (1 + t)) * (F.col("a.n") + F.col("b.n")) - F.lit(1e-9)
+    pairs = pairs.filter(bound >= needed)
     return pairs.select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct()
 
 
@@ -82,7 +92,6 @@ def near_duplicate_pairs(corpus: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """``(file_a, file_b, similarity)``, file_a < file_b, for every pair of
     texts whose 5-gram Jaccard similarity is at least ``t``."""
     reps, members = _representatives(shingle_sets(corpus))
-    reps = reps.checkpoint()
     rep_pairs = similar_representatives(reps, t)
     ma = members.select(F.col("source_file").alias("fa"), F.col("rep").alias("rep_a"))
     mb = members.select(F.col("source_file").alias("fb"), F.col("rep").alias("rep_b"))
@@ -102,7 +111,6 @@ def near_duplicate_clusters(corpus: DataFrame, t: float = THRESHOLD) -> DataFram
     two or more: connected components of the similarity >= ``t`` graph.
     Copies join their representative's cluster without forming pairs."""
     reps, members = _representatives(shingle_sets(corpus))
-    reps = reps.checkpoint()
     edges = similar_representatives(reps, t).select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst"))
     comp = connected_components(edges, reps.select(F.col("rep").alias("node")))
     files = members.join(comp, members.rep == comp.node).select("source_file", "component")
