@@ -26,22 +26,25 @@ THRESHOLD = 0.9
 
 
 def shingle_sets(corpus: DataFrame, k: int = SHINGLE) -> DataFrame:
-    """``(source_file, shingles, n)``: the set of k-character substrings of
-    each main text; texts shorter than k are left out."""
+    """``(source_file, digest, shingles, n)``: the set of k-character
+    substrings of each main text, and a digest of the text; texts shorter
+    than k are left out."""
     text = main_text("text")
     df = corpus.select("source_file", text.alias("t")).filter(F.length("t") >= k)
     grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("t") - (k - 1)), lambda i: F.substring("t", i, k)))
-    return df.select("source_file", grams.alias("shingles")).withColumn("n", F.size("shingles"))
+    return df.select("source_file", F.sha2("t", 256).alias("digest"), grams.alias("shingles")).withColumn(
+        "n", F.size("shingles")
+    )
 
 
 def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collapse identical sets: ``reps(rep, shingles, n)`` and
+    """Collapse identical texts: ``reps(rep, shingles, n)`` and
     ``members(source_file, rep)`` where ``rep`` is the smallest file name
-    with that set.  The shingle sets are built once and checkpointed, and
-    the representatives, read by both the candidate and the verification
-    step, are persisted."""
-    digest = F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)
-    keyed = sets.withColumn("digest", digest).checkpoint()
+    with that text.  Distinct texts that happen to share a shingle set stay
+    apart and are found as a pair of similarity 1.  The shingle sets are
+    built once and checkpointed, and the representatives, read by both the
+    candidate and the verification step, are persisted."""
+    keyed = sets.checkpoint()
     reps = keyed.groupBy("digest").agg(
         F.min(F.struct("source_file", "shingles", "n")).alias("_r")
     ).select("digest", F.col("_r.source_file").alias("rep"), F.col("_r.shingles").alias("shingles"), F.col("_r.n").alias("n"))
