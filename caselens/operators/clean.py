@@ -107,3 +107,37 @@ SELECT source_file,
        WHEN '原告胜诉' THEN 1.0 WHEN '部分胜诉' THEN 0.5 WHEN '败诉' THEN 0.0 END AS score
 FROM case_export
 """
+
+
+# -- single cleaning steps -----------------------------------------------------
+def clean_strings(df: DataFrame) -> DataFrame:
+    """Apply ``clean_value`` to every column."""
+    return df.select(*[clean_value(F.col(c)).alias(c) for c in df.columns])
+
+
+def stamp_export(df: DataFrame, at: str) -> DataFrame:
+    """One export time, ``yyyy-MM-dd HH:mm:ss``, on every row."""
+    return df.withColumn("exported_at", F.lit(at))
+
+
+def coerce_measures(df: DataFrame) -> DataFrame:
+    """Numeric claim (ASCII commas removed) and rate (commas kept)."""
+    claim = F.regexp_replace(F.col("claim_amount"), ",", "")
+    return df.withColumns({
+        "claim": F.when(is_blank(F.col("claim_amount")), F.lit(None)).otherwise(read_number(claim)),
+        "rate": F.when(is_blank(F.col("support_rate")), F.lit(None)).otherwise(read_number(F.col("support_rate"))),
+    })
+
+
+def label_blanks(df: DataFrame, cols=("cause", "province", "outcome")) -> DataFrame:
+    """Blank group keys become (空)."""
+    return df.withColumns({c: F.when(is_blank(F.col(c)), F.lit(BLANK_LABEL)).otherwise(F.col(c)) for c in cols})
+
+
+def score_outcomes(df: DataFrame, outcome: str = "outcome") -> DataFrame:
+    """Stripped outcome to 1.0 (win), 0.5 (partial) or 0.0 (loss)."""
+    stripped = strip(F.col(outcome))
+    score = F.lit(None).cast("double")
+    for label, value in OUTCOME_SCORES:
+        score = F.when(stripped == label, F.lit(value)).otherwise(score)
+    return df.withColumn("score", score)

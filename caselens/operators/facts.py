@@ -215,3 +215,52 @@ SELECT source_file, CASE
   ELSE '无法判断' END AS defendant_absent
 FROM c
 """
+
+
+# -- one fact per call, on any table with a text column --------------------------
+def with_claim_amount(docs: DataFrame, text: str = "main_text", keywords=R.CLAIM_KEYWORDS,
+                      size: int = R.CLAIM_WINDOW) -> DataFrame:
+    return docs.withColumn("claim_amount", R.claim_amount(F.col(text), keywords, size))
+
+
+def with_judgment_amount(docs: DataFrame, text: str = "main_text", keywords=R.JUDGMENT_KEYWORDS,
+                         size: int = R.JUDGMENT_WINDOW) -> DataFrame:
+    return docs.withColumn("judgment_amount", R.judgment_amount(F.col(text), keywords, size))
+
+
+def with_support_rate(cases: DataFrame) -> DataFrame:
+    return cases.withColumn("support_rate", R.support_rate(F.col("claim_amount"), F.col("judgment_amount")))
+
+
+def with_outcome(docs: DataFrame, text: str = "main_text") -> DataFrame:
+    return docs.withColumn("outcome", R.outcome(F.col(text)))
+
+
+def with_province(cases: DataFrame, court: str = "court", names=R.PROVINCES) -> DataFrame:
+    return cases.withColumn("province", R.province(F.col(court), names))
+
+
+def with_trial_days(docs: DataFrame, text: str = "main_text") -> DataFrame:
+    return docs.withColumn("trial_days", R.trial_days(F.col(text)))
+
+
+def with_defendant_absent(docs: DataFrame, text: str = "main_text") -> DataFrame:
+    return docs.withColumn("defendant_absent", R.defendant_absent(F.col(text)))
+
+
+def with_term_validity(docs: DataFrame, text: str = "main_text", term: str = R.ESIGN_TERM, before: int = 30,
+                       after: int = 80, out: str = "esign_validity") -> DataFrame:
+    return docs.withColumn(out, R.term_validity(F.col(text), term, before, after))
+
+
+def with_plaintiff_counsel(docs: DataFrame, text: str = "main_text") -> DataFrame:
+    return docs.withColumn("plaintiff_counsel", R.plaintiff_counsel(F.col(text)))
+
+
+def with_public_notice(docs: DataFrame, text: str = "main_text") -> DataFrame:
+    return docs.withColumn("public_notice", R.public_notice(F.col(text)))
+
+
+def with_snippet(docs: DataFrame, text: str = "main_text", keyword: str = R.SNIPPET_KEYWORD,
+                 length: int = R.SNIPPET_LENGTH) -> DataFrame:
+    return docs.withColumn("claim_snippet", R.claim_snippet(F.col(text), keyword, length))

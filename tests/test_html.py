@@ -121,3 +121,16 @@ def test_one_parse_per_page_in_plan(spark, sf01):
 
     plan = queries.parse_cases(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_single_fact_steps(spark):
+    from caselens.operators import facts
+
+    df = spark.createDataFrame([("诉讼请求：偿还１２，０００ 元。判决如下：给付8000元。被告未到庭。青海省海南藏族自治州法院",)], "main_text string")
+    for step in (facts.with_claim_amount, facts.with_judgment_amount, facts.with_support_rate, facts.with_outcome,
+                 facts.with_trial_days, facts.with_defendant_absent, facts.with_term_validity,
+                 facts.with_plaintiff_counsel, facts.with_public_notice, facts.with_snippet):
+        df = step(df)
+    r = facts.with_province(df, "main_text").first()
+    assert (r.claim_amount, r.judgment_amount, r.support_rate, r.defendant_absent, r.province) == (
+        12000.0, 8000.0, 0.67, "是", "海南")

@@ -123,3 +123,12 @@ def test_clean_strings(spark):
     df = spark.createDataFrame([("None",), (" None ",), (" nan ",), ("NaT",), (" x ",)], "v string")
     got = [r.v for r in df.select(clean.clean_value(F.col("v")).alias("v")).collect()]
     assert got == ["", "None", "", "", "x"]
+
+
+def test_single_steps_agree_with_measures(spark):
+    df = _export(spark, SAMPLE)
+    stepped = clean.score_outcomes(clean.label_blanks(clean.coerce_measures(df)))
+    m = clean.case_measures(df)
+    a = sorted((r.source_file, r.cause, r.province, r.claim, r.rate, r.score) for r in stepped.collect())
+    b = sorted((r.source_file, r.cause_key, r.province_key, r.claim, r.rate, r.score) for r in m.collect())
+    assert a == b
