@@ -334,3 +334,34 @@ SELECT CAST(e.j + 1 AS INTEGER) AS bin_no, e.edge AS lo,
        CAST((SELECT count(*) FROM binned b WHERE b.bin_no = e.j + 1) AS BIGINT) AS n
 FROM e ORDER BY 1
 """
+
+
+def export_batch_summary(case_export: DataFrame) -> DataFrame:
+    """Quality of each export batch: rows, distinct files, rows whose
+    thirteen fields are all blank (pages that failed to parse) and rows that
+    repeat another row of the batch exactly."""
+    from caselens.operators.clean import CASE_FIELDS, EXPORT_COLUMNS, clean_value
+
+    blank = F.lit(True)
+    for c in CASE_FIELDS:
+        blank = blank & (clean_value(F.col(c)) == "")
+    per_row = case_export.groupBy(*EXPORT_COLUMNS).agg(F.count("*").alias("_copies"))
+    return per_row.groupBy("exported_at").agg(
+        F.sum("_copies").alias("n_rows"),
+        F.count_distinct("source_file").alias("n_files"),
+        F.sum(F.when(blank, F.col("_copies")).otherwise(0)).alias("n_blank_rows"),
+        F.sum(F.col("_copies") - 1).alias("n_repeated_rows"),
+    )
+
+
+def win_rate_by_court_level(case_export: DataFrame) -> DataFrame:
+    """Scored cases and mean plaintiff-win score per court level (supreme,
+    high, intermediate, basic, specialised; blank courts as (空))."""
+    from caselens.functions.text import strip
+    from caselens.operators.clean import BLANK_LABEL, is_blank, score_outcomes
+    from caselens.operators.listing import court_level
+
+    court = strip(F.col("court"))
+    level = F.when(is_blank(F.col("court")) | (court == ""), F.lit(BLANK_LABEL)).otherwise(court_level(court))
+    scored = score_outcomes(case_export.withColumn("court_level", level))
+    return win_rate_by(scored, {"court_level": "court_level"})

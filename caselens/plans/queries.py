@@ -373,3 +373,12 @@ def outcome_classifier(spark, folder):
 
 def cause_classifier(spark, folder):
     return jobs.cause_classifier(_t(spark, folder, "page_store"))
+
+
+# -- export quality ------------------------------------------------------------
+def export_batch_summary(spark, folder):
+    return reports.export_batch_summary(_t(spark, folder, "case_export"))
+
+
+def win_rate_by_court_level(spark, folder):
+    return reports.win_rate_by_court_level(_t(spark, folder, "case_export"))

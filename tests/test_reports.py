@@ -132,3 +132,39 @@ def test_single_steps_agree_with_measures(spark):
     a = sorted((r.source_file, r.cause, r.province, r.claim, r.rate, r.score) for r in stepped.collect())
     b = sorted((r.source_file, r.cause_key, r.province_key, r.claim, r.rate, r.score) for r in m.collect())
     assert a == b
+
+
+def test_export_batch_summary_and_court_levels(spark, sf01):
+    import os
+
+    import pandas as pd
+
+    from caselens.plans import queries
+
+    ce = pd.read_parquet(os.path.join(sf01, "case_export.parquet"))
+    got = {r.exported_at: (r.n_rows, r.n_files, r.n_repeated_rows) for r in queries.export_batch_summary(spark, sf01).collect()}
+    want = {}
+    for at, g in ce.groupby("exported_at"):
+        want[at] = (len(g), g.source_file.nunique(), len(g) - len(g.drop_duplicates()))
+    assert got == want
+
+    def level(c):
+        c = c.strip() if isinstance(c, str) else ""
+        if c in clean.NA_TOKENS or c == "":
+            return "(空)"
+        if "最高人民法院" in c:
+            return "supreme"
+        if "高级人民法院" in c:
+            return "high"
+        if "中级人民法院" in c:
+            return "intermediate"
+        return "basic" if c.endswith("人民法院") else "specialised"
+
+    score = {"原告胜诉": 1.0, "部分胜诉": 0.5, "败诉": 0.0}
+    ce["level"] = [level(c) if c not in clean.NA_TOKENS else "(空)" for c in ce.court]
+    ce["score"] = [score.get(o.strip()) if isinstance(o, str) else None for o in ce.outcome]
+    s = ce.dropna(subset=["score"]).groupby("level").score.agg(["count", "mean"])
+    got = {r.court_level: (r.n, r.win_rate) for r in queries.win_rate_by_court_level(spark, sf01).collect()}
+    assert set(got) == set(s.index)
+    for k, row in s.iterrows():
+        assert got[k][0] == row["count"] and abs(got[k][1] - row["mean"]) <= 5e-5
