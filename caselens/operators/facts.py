@@ -264,3 +264,62 @@ def with_public_notice(docs: DataFrame, text: str = "main_text") -> DataFrame:
 def with_snippet(docs: DataFrame, text: str = "main_text", keyword: str = R.SNIPPET_KEYWORD,
                  length: int = R.SNIPPET_LENGTH) -> DataFrame:
     return docs.withColumn("claim_snippet", R.claim_snippet(F.col(text), keyword, length))
+
+# Amounts: every match in a keyword window, commas dropped, full-width digits
+# folded, the first value above zero.  RE2 needs explicit Unicode white space.
+_AMOUNT_RE = r"([0-9０-９,，]+\.?[0-9０-９]*)[\s\p{Z}\x{85}\x{1c}-\x{1f}]*元"
+
+
+def _first_amount_sql(window: str) -> str:
+    values = (
+        f"list_transform(regexp_extract_all({window}, '{_AMOUNT_RE}', 1), "
+        "lambda x: TRY_CAST(translate(replace(replace(x, ',', ''), '，', ''), '０１２３４５６７８９', '0123456789') AS DOUBLE))"
+    )
+    return f"list_filter({values}, lambda v: v > 0)[1]"
+
+
+def _keyword_amount_sql(keywords, size: int) -> str:
+    parts = [
+        f"CASE WHEN strpos(t, '{kw}') > 0 THEN {_first_amount_sql(f'substring(t, strpos(t, {chr(39)}{kw}{chr(39)}), {size})')} END"
+        for kw in keywords
+    ]
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+_CLAIM_SQL = _keyword_amount_sql(R.CLAIM_KEYWORDS, R.CLAIM_WINDOW)
+_JUDGMENT_SQL = _keyword_amount_sql((*R.JUDGMENT_KEYWORDS, R.PAYMENT_KEYWORD), R.JUDGMENT_WINDOW).replace(
+    f"substring(t, strpos(t, '{R.PAYMENT_KEYWORD}'), {R.JUDGMENT_WINDOW})",
+    f"substring(t, strpos(t, '{R.PAYMENT_KEYWORD}'), {R.PAYMENT_WINDOW})",
+)
+
+CLAIM_AMOUNTS_SQL = f"WITH c AS ({_MAIN_TEXT_SQL}) SELECT source_file, {_CLAIM_SQL} AS claim_amount FROM c"
+
+JUDGMENT_AMOUNTS_SQL = f"WITH c AS ({_MAIN_TEXT_SQL}) SELECT source_file, {_JUDGMENT_SQL} AS judgment_amount FROM c"
+
+SUPPORT_RATES_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL}), a AS (SELECT source_file, {_CLAIM_SQL} AS claim_amount, {_JUDGMENT_SQL} AS judgment_amount FROM c)
+SELECT source_file, claim_amount, judgment_amount,
+  CASE WHEN claim_amount > 0 AND judgment_amount IS NOT NULL
+       THEN CAST(printf('%.2f', judgment_amount / claim_amount) AS DOUBLE) END AS support_rate
+FROM a
+"""
+
+_DATE_RE = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]*(\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2})"
+TRIAL_DAYS_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL}), d AS (
+  SELECT source_file,
+    TRY_STRPTIME(nullif(regexp_extract(t, '立案日期[：:]{_DATE_RE}', 1), ''), '%Y-%m-%d') AS filed,
+    TRY_STRPTIME(nullif(regexp_extract(t, '(?:裁判日期|判决日期)[：:]{_DATE_RE}', 1), ''), '%Y-%m-%d') AS decided
+  FROM c)
+SELECT source_file, CAST(datediff('day', filed, decided) AS INTEGER) AS trial_days FROM d
+"""
+
+PLAINTIFF_COUNSEL_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL})
+SELECT source_file, CASE
+  WHEN regexp_matches(t, '原告.*律师') THEN '律师'
+  WHEN contains(t, '公民代理') AND contains(t, '原告') THEN '公民代理'
+  WHEN regexp_matches(t, '原告.*未到庭') OR contains(t, '无诉讼代理人') THEN '无'
+  ELSE '无法判断' END AS plaintiff_counsel
+FROM c
+"""

@@ -35,4 +35,9 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_judgment_counts": facts.MONTHLY_JUDGMENT_COUNTS_SQL,
     "search_corpus": facts.SEARCH_CORPUS_SQL,
     "defendant_absence": facts.DEFENDANT_ABSENCE_SQL,
+    "claim_amounts": facts.CLAIM_AMOUNTS_SQL,
+    "judgment_amounts": facts.JUDGMENT_AMOUNTS_SQL,
+    "support_rates": facts.SUPPORT_RATES_SQL,
+    "trial_days": facts.TRIAL_DAYS_SQL,
+    "plaintiff_counsel": facts.PLAINTIFF_COUNSEL_SQL,
 }
