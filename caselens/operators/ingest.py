@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from caselens.functions.pages import page_has_content
 from caselens.functions.urls import SEARCH_PAGE
-from caselens.operators.common import any_of
-from caselens.operators.listing import LISTING_FIELDS, with_url_and_key
+from caselens.operators.listing import is_entry, with_url_and_key
 from caselens.session import spread
 
 MIN_PAGE_CHARS = 500  # a fetched page needs at least this many characters
@@ -112,7 +111,7 @@ def plan_page_fetches(
     Entries already stored are removed by a left anti join on the file key,
     and of several entries sharing a file the lowest ordinal is kept."""
     entries = listing.filter(F.col("ordinal") <= max_items) if max_items > 0 else listing
-    entries = entries.filter(any_of([F.col(c).isNotNull() for c in LISTING_FIELDS]))
+    entries = entries.filter(is_entry())
     keyed = with_url_and_key(entries, base).filter(F.col("url").isNotNull())
     if skip_existing:
         keyed = keyed.join(stored_files(page_store), "source_file", "left_anti")
@@ -144,7 +143,7 @@ def ingest_batch(
     Entries without a link never enter the joins: their NULL file key would
     hash every one of them into the same partition.
     """
-    entries = with_url_and_key(listing.filter(any_of([F.col(c).isNotNull() for c in LISTING_FIELDS])), base)
+    entries = with_url_and_key(listing.filter(is_entry()), base)
     entries = entries.select("ordinal", "url", "source_file", "list_title")
     linked = entries.filter(F.col("url").isNotNull())
     in_store = stored_files(page_store).withColumn("_in_store", F.lit(True))

@@ -161,7 +161,7 @@ def build_listing_from_result_pages(
 
 
 # -- saved listings --------------------------------------------------------
-def is_entry(listing: DataFrame) -> F.Column:
+def is_entry() -> F.Column:
     """A listing element that was an object (not all five strings NULL)."""
     return any_of([F.col(c).isNotNull() for c in LISTING_FIELDS])
 
