@@ -31,7 +31,10 @@ def shingle_sets(corpus: DataFrame, k: int = SHINGLE) -> DataFrame:
     than k are left out."""
     text = main_text("text")
     df = corpus.select("source_file", text.alias("t")).filter(F.length("t") >= k)
-    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("t") - (k - 1)), lambda i: F.substring("t", i, k)))
+    # A zero-width lookahead matches at every position and captures the next
+    # k characters, so one linear regex pass yields every k-gram in order
+    # (a substring per position would rescan the UTF-8 text each time).
+    grams = F.array_distinct(F.regexp_extract_all(F.col("t"), F.lit(f"(?s)(?=(.{{{k}}}))"), 1))
     return df.select("source_file", F.sha2("t", 256).alias("digest"), grams.alias("shingles")).withColumn(
         "n", F.size("shingles")
     )

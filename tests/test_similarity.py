@@ -18,6 +18,8 @@ def _texts():
     other = "".join(rng.choice(alphabet) for _ in range(300))
     rows = [("a", base), ("b", base), ("c", base + "甲"), ("d", other), ("e", other[:290] + "乙乙"),
             ("f", "短"), ("g", None), ("h", base[:200] + "丙" + base[201:]), ("i", "".join(rng.choice(alphabet) for _ in range(350)))]
+    rows += [("k", base[:100] + "\r\n" + base[100:]), ("l", base[:100] + "\n" + base[100:]),
+             ("m", other[:150] + "\n\n" + other[150:])]
     chain = base
     for k in range(4):
         pos = 50 + 80 * k
