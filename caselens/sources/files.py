@@ -60,6 +60,16 @@ def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A large listing saved as JSON lines, one entry per line with its
+    ordinal stored, so it splits across executors instead of being one
+    document.  Lines that do not parse give NULL fields and keep no ordinal
+    and are dropped."""
+    schema = f"ordinal bigint, {LISTING_SCHEMA}"
+    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return df.filter(F.col("ordinal").isNotNull())
+
+
 def read_cases_csv(spark: SparkSession, path: str) -> DataFrame:
     """An exported case table: all strings, header row, multi-line quoted
     cells, blanks kept as empty strings."""

@@ -161,3 +161,13 @@ def test_read_listing_json(spark, tmp_out):
     assert sorted(rows) == [1, 2, 3]
     assert rows[2].case_no == "A" and rows[2].link == "../d"
     assert rows[3].case_no is None and rows[3].link is None
+
+
+def test_listing_lines_round_trip(spark, sf01, tmp_out):
+    from caselens.sources.files import read_listing_lines, write_json
+
+    src = queries.head_listing(spark, sf01)
+    path = os.path.join(tmp_out, "listing_lines")
+    write_json(src, path)
+    back = read_listing_lines(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
