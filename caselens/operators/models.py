@@ -10,7 +10,7 @@ is never trained on, so quality can be measured on it.
   rule outcome as an extra feature, so the model starts from the rules and
   learns where reviewers disagree with them.
 * Cause of action: fills in a missing or furniture cause from the title and
-  the opening of the main text.
+  the main text.
 """
 
 from __future__ import annotations
@@ -100,9 +100,9 @@ def predict_outcomes(fitted, docs: DataFrame) -> DataFrame:
 # -- cause of action -----------------------------------------------------------
 def cause_features(docs: DataFrame) -> DataFrame:
     """``docs`` has source_file, title and text; the model reads the title
-    and the opening of the main text, never the cause element."""
-    opening = F.substring(F.coalesce(F.col("text"), F.lit("")), 1, 400)
-    return docs.withColumn("cause_text", F.concat_ws("\n", F.coalesce(F.col("title"), F.lit("")), opening))
+    and the whole main text, never the cause element."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.withColumn("cause_text", F.concat_ws("\n", F.coalesce(F.col("title"), F.lit("")), text))
 
 
 def train_cause_model(train: DataFrame):
