@@ -45,14 +45,14 @@ def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``members(source_file, rep)`` where ``rep`` is the smallest file name
     with that text.  Distinct texts that happen to share a shingle set stay
     apart and are found as a pair of similarity 1.  The shingle sets are
-    built once and checkpointed, and the representatives, read by both the
-    candidate and the verification step, are persisted."""
+    built once and checkpointed, so the representatives, read by both the
+    candidate and the verification step, are one aggregation over it."""
     keyed = sets.checkpoint()
     reps = keyed.groupBy("digest").agg(
         F.min(F.struct("source_file", "shingles", "n")).alias("_r")
     ).select("digest", F.col("_r.source_file").alias("rep"), F.col("_r.shingles").alias("shingles"), F.col("_r.n").alias("n"))
     members = keyed.select("source_file", "digest").join(reps.select("digest", "rep"), "digest").drop("digest")
-    return reps.drop("digest").persist(), members
+    return reps.drop("digest"), members
 
 
 def _candidate_pairs(reps: DataFrame, t: float) -> DataFrame:

@@ -100,10 +100,10 @@ REPORT_FILES = {
 }
 
 
-def analyze_cases(case_export: DataFrame) -> dict[str, DataFrame]:
-    """The eight result tables of the report job over one measures table.
-    The narrow measures table is cached: eight aggregations read it."""
-    m = clean.case_measures(case_export).cache()
+def analyze_cases(case_export: DataFrame, measures: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight result tables of the report job over one measures table
+    (``measures`` lets a caller pass a persisted one)."""
+    m = measures if measures is not None else clean.case_measures(case_export)
     return {
         "top_causes": reports.top_causes(m),
         "province_counts": reports.province_counts(m),
@@ -117,10 +117,16 @@ def analyze_cases(case_export: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_analysis(case_export: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    results = analyze_cases(case_export)
-    for name, df in results.items():
-        files.write_csv(df, f"{out_dir.rstrip('/')}/{REPORT_FILES[name]}", single_file=True)
-    return results
+    """Write the eight result tables.  The narrow measures table is
+    persisted while the eight aggregations read it, then released."""
+    measures = clean.case_measures(case_export).persist()
+    try:
+        results = analyze_cases(case_export, measures)
+        for name, df in results.items():
+            files.write_csv(df, f"{out_dir.rstrip('/')}/{REPORT_FILES[name]}", single_file=True)
+    finally:
+        measures.unpersist()
+    return analyze_cases(case_export)
 
 
 def analysis_overview(case_export: DataFrame) -> DataFrame:
@@ -331,9 +337,13 @@ def outcome_classifier(page_store: DataFrame, review_labels: DataFrame) -> DataF
     train = feats.join(reviewed, "source_file").filter(~models.held_out("source_file", "012")).persist()
     if train.select("label_text").distinct().limit(2).count() < 2:
         # Too few reviews to learn from: fall back to the rules.
+        train.unpersist()
+        feats.unpersist()
         return feats.select("source_file", F.col("rule_outcome").alias("predicted_outcome"),
                             F.lit(1.0).alias("confidence"))
     model = models.train_outcome_model(train)
+    train.unpersist()
+    feats.unpersist()
     return models.predict_outcomes(model, feats)
 
 
@@ -352,10 +362,13 @@ def cause_classifier(page_store: DataFrame) -> DataFrame:
     if train.select("cause").distinct().limit(2).count() < 2:
         fallback = train.select(F.first("cause", ignorenulls=True).alias("c")).first()
         guess = fallback.c if fallback is not None else None
+        docs.unpersist()
         return targets.select("source_file", F.lit(guess).cast("string").alias("predicted_cause"), "held_out")
     train = train.persist()
     by_title = models.match_titles(targets, models.cause_vocabulary(train))
     model = models.train_cause_model(train)
+    train.unpersist()
+    docs.unpersist()
     by_text = models.predict_causes(model, targets).select("source_file", "predicted_cause", "held_out")
     return by_text.join(by_title, "source_file", "left").select(
         "source_file", F.coalesce("title_cause", "predicted_cause").alias("predicted_cause"), "held_out"
