@@ -68,3 +68,12 @@ def has_any(text: Column, words) -> Column:
     for w in words:
         cond = cond | text.contains(w)
     return cond
+
+
+def wall_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock, for ordering and
+    subtracting stored times.  Collection times are stored without a time
+    zone; going through the session zone would shift differences across a
+    daylight-saving change."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col_of(c).cast("timestamp_ntz"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselens.functions.pages import parse_page
-from caselens.functions.text import DOCKET_PATTERN
+from caselens.functions.text import DOCKET_PATTERN, wall_micros
 from caselens.session import spread
 
 
@@ -20,7 +20,7 @@ def copy_rank(size_bytes="size_bytes", stored_at="stored_at"):
     largest size, then latest storage time."""
     return F.struct(
         (-F.col(size_bytes)).alias("neg_size"),
-        (-F.unix_micros(F.col(stored_at).cast("timestamp"))).alias("neg_time"),
+        (-wall_micros(stored_at)).alias("neg_time"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.pages import page_has_content
+from caselens.functions.text import wall_micros
 from caselens.functions.urls import SEARCH_PAGE
 from caselens.operators.listing import is_entry, with_url_and_key
 from caselens.session import spread
@@ -86,9 +87,7 @@ def fetch_latency_by_entry(attempts: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_at"),
         F.min(F.when(F.col("accepted"), F.struct("attempt", "fetched_at"))).alias("ok"),
     )
-    seconds = F.unix_seconds(F.col("ok.fetched_at").cast("timestamp")) - F.unix_seconds(
-        F.col("first_at").cast("timestamp")
-    )
+    seconds = F.floor((wall_micros("ok.fetched_at") - wall_micros("first_at")) / 1_000_000)
     return per_entry.filter(F.col("ok").isNotNull()).select(
         "ordinal", F.col("ok.attempt").alias("attempts_needed"), seconds.cast("bigint").alias("seconds_to_success")
     )
@@ -208,7 +207,7 @@ def new_store_rows(batch: DataFrame) -> DataFrame:
 def stale_stub_files(page_store: DataFrame) -> DataFrame:
     """Files whose every stored copy is a stub (500 bytes or less), so their
     pages must be fetched again."""
-    latest = F.min(F.struct((-F.unix_micros(F.col("stored_at").cast("timestamp"))).alias("t"), "url"))
+    latest = F.min(F.struct((-wall_micros("stored_at")).alias("t"), "url"))
     return (
         page_store.groupBy("source_file")
         .agg(

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.functions.text import blank_to_null
+from caselens.functions.text import blank_to_null, wall_micros
 from caselens.operators import clean, ingest, listing, reports
 from caselens.operators.documents import parse_documents, readable_pages
 from caselens.operators.facts import with_case_facts
@@ -303,7 +303,7 @@ def listing_page_mismatch(listing_df: DataFrame, page_store: DataFrame, base: st
     pages = page_store.groupBy("url").agg(
         F.min(F.struct(
             (-F.col("size_bytes")).alias("s"),
-            (-F.unix_micros(F.col("stored_at").cast("timestamp"))).alias("t"),
+            (-wall_micros("stored_at")).alias("t"),
             "html",
         )).alias("_p")
     ).select("url", F.col("_p.html").alias("html"))

@@ -111,3 +111,22 @@ def test_stub_sizes(spark):
     assert planned == ["A_1.html"]
     stale = sorted(r.source_file for r in stale_stub_files(store).collect())
     assert stale == ["A_1.html", "C_1.html"]
+
+
+def test_latency_uses_wall_clock_across_daylight_saving(spark):
+    import datetime as dt
+
+    from caselens.operators.ingest import fetch_latency_by_entry
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        page = "<div id='content'>" + "x" * 600 + "</div>"
+        rows = [(1, 7, 1, "u", None, dt.datetime(2026, 3, 8, 1, 30), None),
+                (2, 7, 2, "u", "https://x", dt.datetime(2026, 3, 8, 3, 30), page)]
+        df = spark.createDataFrame(
+            rows, "attempt_id long, ordinal long, attempt int, url string, final_url string, fetched_at timestamp_ntz, html string")
+        r = fetch_latency_by_entry(df).first()
+        assert (r.attempts_needed, r.seconds_to_success) == (2, 7200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
