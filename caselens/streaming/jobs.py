@@ -65,20 +65,72 @@ def run_update_log(updates: DataFrame, out_dir: str, checkpoint: str | None = No
     query.awaitTermination()
 
 
-def has_batches(spark: SparkSession, out_dir: str) -> bool:
+SNAPSHOTS = "_snapshots"  # ignored by partition discovery of the log folder
+SNAPSHOT_EVERY = 20  # batches logged after the newest snapshot before a new one
+
+
+def _batch_ids(spark: SparkSession, out_dir: str) -> list[int]:
     fs, jout = hadoop_fs(spark, out_dir.rstrip("/"))
-    return fs.exists(jout) and any(s.getPath().getName().startswith(f"{BATCH_COL}=") for s in fs.listStatus(jout))
+    if not fs.exists(jout):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jout)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COL}="))
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    fs, jsnap = hadoop_fs(spark, f"{out_dir.rstrip('/')}/{SNAPSHOTS}")
+    if not fs.exists(jsnap):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(jsnap)]
+    ids = [int(n) for n in done if n.isdigit() and fs.exists(hadoop_fs(spark, f"{out_dir.rstrip('/')}/{SNAPSHOTS}/{n}/_SUCCESS")[1])]
+    return max(ids) if ids else None
+
+
+def has_batches(spark: SparkSession, out_dir: str) -> bool:
+    return bool(_batch_ids(spark, out_dir))
+
+
+def _log_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of the newest snapshot and of every batch logged after it."""
+    out = out_dir.rstrip("/")
+    log = spark.read.parquet(out)
+    snap = _latest_snapshot(spark, out)
+    if snap is None:
+        return log
+    later = log.filter(F.col(BATCH_COL) > snap)
+    return spark.read.parquet(f"{out}/{SNAPSHOTS}/{snap}").select(*later.columns).unionByName(later)
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
+    return latest.select(*keys, F.col(f"_v.{BATCH_COL}").alias(BATCH_COL), *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_update_log(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
+    """Write the current row per key as a snapshot labelled with the newest
+    batch id.  Readers then read that snapshot and only the batches after
+    it; no logged batch is removed."""
+    ids = _batch_ids(spark, out_dir)
+    if not ids:
+        return None
+    newest = ids[-1]
+    rows = _log_rows(spark, out_dir).filter(F.col(BATCH_COL) <= newest)
+    _latest_per_key(rows, keys).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOTS}/{newest}")
+    return newest
 
 
 def read_update_log(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The current value per key: the row from the latest batch.  ``schema``
-    describes the log rows for a run that saw no input."""
-    if not has_batches(spark, out_dir):
+    describes the log rows for a run that saw no input.  Once more than
+    SNAPSHOT_EVERY batches follow the newest snapshot, a new one is taken."""
+    ids = _batch_ids(spark, out_dir)
+    if not ids:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(out_dir)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COL)]
-    latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    snap = _latest_snapshot(spark, out_dir)
+    if len([b for b in ids if snap is None or b > snap]) > SNAPSHOT_EVERY:
+        compact_update_log(spark, out_dir, keys)
+    return _latest_per_key(_log_rows(spark, out_dir), keys).drop(BATCH_COL)
 
 
 # -- running outcome counts ----------------------------------------------------

@@ -89,3 +89,13 @@ def test_parse_cases_incremental(spark, split_dir, tmp_out):
     assert got_rows == _rows(want)
     rerun = streams.parse_cases_incremental(spark, split_dir, out, max_files_per_trigger=1)
     assert rerun.count() == len(got_rows)
+
+
+def test_update_log_snapshot_keeps_results(spark, split_dir, tmp_out):
+    out = os.path.join(tmp_out, "snap")
+    first = streams.stream_outcome_counts(spark, split_dir, out, max_files_per_trigger=1)
+    want = _rows(first)
+    assert streams.compact_update_log(spark, out, ["outcome"]) is not None
+    after = streams.read_update_log(spark, out, ["outcome"], "outcome string, n bigint")
+    assert _rows(after) == want
+    assert os.path.isdir(os.path.join(out, "_snapshots"))
