@@ -171,3 +171,17 @@ def test_listing_lines_round_trip(spark, sf01, tmp_out):
     write_json(src, path)
     back = read_listing_lines(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
+
+
+def test_file_key_examples(spark):
+    from caselens.functions.urls import file_key
+    from pyspark.sql import functions as F
+
+    rows = [(1, " A/1:2 ", "https://x/d?docId=z"), (3, "", "https://x/d?docId=a+b&docId=c"),
+            (12, None, "https://x/d?q=1"), (4, "", "https://x/d?docId=&docId=k%2Fm")]
+    df = spark.createDataFrame(rows, "ordinal long, case_no string, url string")
+    got = [r.k for r in df.select(file_key(F.col("case_no"), F.col("url"), F.col("ordinal")).alias("k")).collect()]
+    assert got[0] == "A_1_2.html"
+    assert got[1] == "doc_" + hashlib.sha256("3:a b".encode()).hexdigest()[:24] + ".html"
+    assert got[2] == "item_0012_" + hashlib.sha256(b"https://x/d?q=1").hexdigest()[:24] + ".html"
+    assert got[3] == "doc_" + hashlib.sha256("4:k/m".encode()).hexdigest()[:24] + ".html"

@@ -96,7 +96,7 @@ def test_histogram_edges(spark):
     assert reports.support_rate_histogram(clean.case_measures(one)).count() == 0
     two = _export(spark, [("c", "p", "败诉", "1", "1", "1"), ("c", "p", "败诉", "1", "1", "1")])
     rows = reports.support_rate_histogram(clean.case_measures(two)).collect()
-    assert [(r.lo, r.hi, r.n) for r in rows] == [(0.5, 1.5, 0), (1.5, 1.5, 2)] or [r.n for r in rows] == [0, 2]
+    assert [(r.bin_no, r.lo, r.hi, r.n) for r in rows] == [(1, 0.5, 1.0, 0), (2, 1.0, 1.5, 2)]
 
 
 def test_empty_table(spark):
@@ -168,3 +168,9 @@ def test_export_batch_summary_and_court_levels(spark, sf01):
     assert set(got) == set(s.index)
     for k, row in s.iterrows():
         assert got[k][0] == row["count"] and abs(got[k][1] - row["mean"]) <= 5e-5
+
+
+def test_claim_band_edges(spark):
+    rows = [("c", "p", "败诉", v, "", "") for v in ("0", "10000", "500000", "-1", "9999.99", "inf")]
+    got = [r.n for r in reports.claim_bands(clean.case_measures(_export(spark, rows))).collect()]
+    assert got == [2, 1, 0, 0, 1]
