@@ -1,0 +1,54 @@
+"""Randomised differential test of the rule expressions against the plain
+Python reading of the rules, on texts assembled from the rules' own
+keywords, ASCII and full-width digits, both kinds of comma, Unicode spaces
+and line breaks.  The texts are made up for the test."""
+
+from __future__ import annotations
+
+import random
+
+import pandas as pd
+
+from caselens.plans import queries
+from tests import test_facts_python as py
+
+PIECES = [
+    "诉讼请求", "诉请", "要求被告", "请求判令", "请求法院", "判决如下", "判令", "支持原告", "支持.*诉讼请求", "驳回原告",
+    "给付", "元", "万元", "元", "１２", "3,4", "，", ",", ".", "5", "０", "0", "12.50", " ", "　", " ", "\n",
+    "\r\n", "\r", "甲", "全部", "全部诉讼请求", "部分支持", "全额支持", "驳回", "驳回诉讼请求", "被告", "未到庭", "到庭",
+    "缺席", "缺席判决", "未缺席", "。", "；", ";", "原告", "律师", "公民代理", "无诉讼代理人", "立案日期：", "立案日期:",
+    "判决日期：", "裁判日期:", "2025-02-28", "2025-02-30", "２０２５-01-03", "2024-12-31", "腾讯电子签", "腾讯 电子签",
+    "有效", "无效", "合法", "认可", "不认可", "公告送达", "（2024）浙01民初1号", "(2023)京民终2号", "北京市人民法院",
+]
+
+
+def _texts(n: int = 400, seed: int = 11) -> list[tuple[str, str | None]]:
+    rng = random.Random(seed)
+    out = [("empty", ""), ("null", None)]
+    for i in range(n):
+        k = rng.randint(1, 60)
+        out.append((f"t{i:04d}", "".join(rng.choice(PIECES) for _ in range(k))))
+    return out
+
+
+def test_rules_match_python_on_random_texts(spark, tmp_out):
+    import os
+
+    rows = _texts()
+    corpus = pd.DataFrame(rows, columns=["source_file", "text"])
+    corpus["case_type"] = "民事案件"
+    corpus["doc_type"] = "判决书"
+    corpus["judgment_date"] = pd.Timestamp("2025-01-01").date()
+    folder = os.path.join(tmp_out, "random")
+    os.makedirs(folder)
+    corpus.to_parquet(os.path.join(folder, "corpus.parquet"), index=False)
+    want = py.expected(corpus)
+    got = queries.parse_corpus_cases(spark, folder).toPandas().set_index("source_file")
+    outcome = queries.outcome_labels(spark, folder).toPandas().set_index("source_file")
+    for f in want.index:
+        for col in want.columns:
+            a, b = got.at[f, col], want.at[f, col]
+            a = None if a is None or (isinstance(a, float) and pd.isna(a)) else a
+            b = None if b is None or (isinstance(b, float) and pd.isna(b)) else b
+            assert a == b, (col, repr(corpus.set_index("source_file").at[f, "text"]), a, b)
+    assert set(outcome.outcome) <= {"原告胜诉", "部分胜诉", "败诉", "无法判断"}
