@@ -185,3 +185,32 @@ def test_file_key_examples(spark):
     assert got[1] == "doc_" + hashlib.sha256("3:a b".encode()).hexdigest()[:24] + ".html"
     assert got[2] == "item_0012_" + hashlib.sha256(b"https://x/d?q=1").hexdigest()[:24] + ".html"
     assert got[3] == "doc_" + hashlib.sha256("4:k/m".encode()).hexdigest()[:24] + ".html"
+
+
+def test_resolve_random_links(spark):
+    """Against Python's urljoin, which agrees with RFC 3986 except that it
+    drops empty path segments ("a//b"); those are left out here."""
+    import random
+
+    rng = random.Random(5)
+    parts = ["..", ".", "doc", "a", "b.html", "index.html"]
+    tails = ["", "?docId=a+b/c", "?x=1&docId=%2F", "#f", "?q=../x"]
+    links = []
+    for _ in range(400):
+        segs = [rng.choice(parts) for _ in range(rng.randint(1, 6))]
+        lead = rng.choice(["", "/", "./", "../", "../../", "//host.example/"])
+        links.append(lead + "/".join(segs) + rng.choice(tails))
+    df = spark.createDataFrame(list(enumerate(links)), "ordinal long, link string")
+    got = {r.ordinal: r.url for r in listing.resolve_links(df).collect()}
+    for i, s in enumerate(links):
+        t = s.strip()
+        if not t:
+            assert i not in got
+            continue
+        assert got[i] == (t if t.startswith("http") else urljoin(BASE, t)), s
+
+
+def test_resolve_keeps_empty_segments(spark):
+    # RFC 3986 section 5.2.4 keeps empty segments: ..//. resolves to /website//.
+    df = spark.createDataFrame([(1, "..//.?x=1")], "ordinal long, link string")
+    assert listing.resolve_links(df).first().url == "https://judgments.example.org/website//?x=1"
