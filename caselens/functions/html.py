@@ -116,6 +116,7 @@ class _TreeBuilder(HTMLParser):
         self.html5 = html5
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self._in_text = False  # the last event was text
 
     # Close open elements down to (and including) the nearest ``names``,
     # without crossing any of ``boundary``.
@@ -130,6 +131,7 @@ class _TreeBuilder(HTMLParser):
         return False
 
     def handle_starttag(self, tag, attrs):
+        self._in_text = False
         if self.html5:
             if tag in ("td", "th"):
                 self._close_to(("td", "th"), boundary=("tr", "table"))
@@ -153,19 +155,38 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self._in_text = False
         if self.html5 and tag == "table":
             self._close_to(("table",))
             return
         self._close_to((tag,))
 
     def handle_data(self, data):
+        # The parser may deliver one run of text in several pieces (around a
+        # bare "<", for instance); pieces with no tag or comment between them
+        # form one text node.  Any tag event, even an ignored end tag, ends it.
         parent = self.stack[-1]
-        node = RawText(data) if parent.tag in RAW_TEXT_ELEMENTS else data
-        parent.children.append(node)
+        kind = RawText if parent.tag in RAW_TEXT_ELEMENTS else str
+        last = parent.children[-1] if parent.children else None
+        if self._in_text and last is not None and type(last) is kind:
+            parent.children[-1] = kind(last + data)
+        else:
+            parent.children.append(kind(data))
+        self._in_text = True
 
     def handle_comment(self, data):
+        self._in_text = False
         self.stack[-1].children.append(Comment(data))
 
+    def handle_decl(self, decl):
+        self._in_text = False
+
+    def handle_pi(self, data):
+        self._in_text = False
+
+    def unknown_decl(self, data):
+        self._in_text = False
+
 
 def parse(html: str | None, html5: bool = False) -> Element:
     builder = _TreeBuilder(html5)

@@ -134,3 +134,7 @@ def test_single_fact_steps(spark):
     r = facts.with_province(df, "main_text").first()
     assert (r.claim_amount, r.judgment_amount, r.support_rate, r.defendant_absent, r.province) == (
         12000.0, 8000.0, 0.67, "是", "海南")
+
+
+def test_split_text_runs_form_one_node():
+    assert html.page_fields("<body><p>a < b &amp; c</p><p>x<!--c-->y</p></body>")["text"] == "a < b & c\nx\ny"
