@@ -34,16 +34,24 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}{sep}{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# An input arriving in fewer splits than this is small enough to reshuffle.
+SMALL_INPUT_SPLITS = 16
+# Upper bound on the partitions a small input is spread over.
+SPREAD_MAX_PARTITIONS = 256
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Split a small input over the cores before expensive per-row work.
 
-    A large input already arrives in many file splits and is left alone, so
-    this never adds a shuffle at scale; it only helps when a few files feed
-    Python or regex-heavy stages.
+    Only inputs that arrive in a handful of splits (a single small Parquet
+    file, a filtered sliver of a table) are repartitioned; anything larger
+    already has many file splits and is left alone, so this never reshuffles
+    a large table on a large cluster.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    n = df.rdd.getNumPartitions()
+    want = min_partitions or min(spark.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
+    if n < SMALL_INPUT_SPLITS and n < want:
         return df.repartition(want)
     return df
 
