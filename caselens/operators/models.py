@@ -48,12 +48,18 @@ def _ngram_stages(text_col: str, prefix: str, sizes=(2, 3)):
 
 
 # -- outcome -----------------------------------------------------------------
-CLAIM_SENTENCE = r"[^。\n]*(支持|驳回|诉请|诉讼请求)[^。\n]*"
+# Words that mark a sentence as ruling on the claims.
+CLAIM_WORDS = ("支持", "驳回", "诉请", "诉讼请求")
 
 
 def claim_sentences(text: F.Column) -> F.Column:
-    """The sentences of a judgment that rule on the claims."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(CLAIM_SENTENCE), 0), "。")
+    """The sentences of a judgment that rule on the claims.  Splitting at
+    full stops and line breaks and keeping sentences with a claim word is
+    linear in the text; a single unanchored pattern would rescan long
+    sentences from every position."""
+    sentences = F.split(text, "[。\n]", -1)
+    keep = F.filter(sentences, lambda x: F.exists(F.array(*[F.lit(w) for w in CLAIM_WORDS]), lambda w: x.contains(w)))
+    return F.array_join(keep, "。")
 
 
 def outcome_features(docs: DataFrame) -> DataFrame:
