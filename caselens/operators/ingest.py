@@ -278,3 +278,16 @@ SELECT source_file, arg_min(url, (-epoch_us(stored_at), url)) AS url, CAST(count
        max(size_bytes) AS max_size_bytes, max(stored_at) AS last_stored_at
 FROM page_store GROUP BY source_file HAVING max(size_bytes) <= 500
 """
+
+
+def fetch_backlog_by_court(listing: DataFrame, page_store: DataFrame, base: str = SEARCH_PAGE) -> DataFrame:
+    """Per stripped court (blank courts as (空)), the judgment pages still to
+    fetch according to the fetch plan, to decide where fetching effort goes.
+    The plan keeps one entry per file, so a judgment listed twice counts
+    once."""
+    from caselens.functions.text import strip
+
+    plan = plan_page_fetches(listing, page_store, base)
+    court = strip(F.col("court"))
+    courts = listing.select("ordinal", F.when(court.isNull() | (court == ""), F.lit("(空)")).otherwise(court).alias("court"))
+    return plan.join(courts, "ordinal").groupBy("court").agg(F.count("*").alias("n_to_fetch"))

@@ -316,6 +316,10 @@ def failure_log(spark, folder):
     return ingest.failure_log(_batch(spark, folder))
 
 
+def fetch_backlog_by_court(spark, folder):
+    return ingest.fetch_backlog_by_court(_t(spark, folder, "listing"), _t(spark, folder, "page_store"))
+
+
 def store_coverage_by_court(spark, folder):
     return ingest.store_coverage_by_court(_t(spark, folder, "listing"), _t(spark, folder, "page_store"))
 

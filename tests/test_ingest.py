@@ -130,3 +130,17 @@ def test_latency_uses_wall_clock_across_daylight_saving(spark):
         assert (r.attempts_needed, r.seconds_to_success) == (2, 7200)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_fetch_backlog_by_court(spark, sf01):
+    lst = pd.read_parquet(os.path.join(sf01, "listing.parquet"))
+    plan = {r.ordinal for r in queries.plan_page_fetches(spark, sf01).collect()}
+    courts = lst.set_index("ordinal").court
+    want = {}
+    for o in plan:
+        c = courts[o]
+        c = c.strip() if isinstance(c, str) else ""
+        c = c or "(空)"
+        want[c] = want.get(c, 0) + 1
+    got = {r.court: r.n_to_fetch for r in queries.fetch_backlog_by_court(spark, sf01).collect()}
+    assert got == want
