@@ -323,3 +323,58 @@ SELECT source_file, CASE
   ELSE '无法判断' END AS plaintiff_counsel
 FROM c
 """
+
+_OUTCOME_CASE_SQL = """CASE
+  WHEN contains(t, '驳回原告') AND contains(t, '全部诉讼请求') THEN '败诉'
+  WHEN strpos(t, '驳回诉讼请求') > 0 AND contains(substring(t, greatest(1, strpos(t, '驳回诉讼请求') - 20),
+       strpos(t, '驳回诉讼请求') + 40 - greatest(1, strpos(t, '驳回诉讼请求') - 20)), '全部') THEN '败诉'
+  WHEN contains(t, '全部支持') OR contains(t, '全额支持') THEN '原告胜诉'
+  WHEN contains(t, '部分支持') OR contains(t, '部分予以支持') OR contains(t, '部分诉请') THEN '部分胜诉'
+  WHEN contains(t, '驳回') AND contains(t, '诉讼请求') THEN '败诉'
+  ELSE '无法判断' END"""
+_ABSENT_CASE_SQL = """CASE
+  WHEN regexp_matches(t, '被告[^。;；]{0,50}(缺席|未到庭)') OR contains(t, '缺席判决') THEN '是'
+  WHEN regexp_matches(t, '被告[^。;；]{0,50}到庭') OR contains(t, '未缺席') THEN '否'
+  ELSE '无法判断' END"""
+_COUNSEL_CASE_SQL = """CASE
+  WHEN regexp_matches(t, '原告.*律师') THEN '律师'
+  WHEN contains(t, '公民代理') AND contains(t, '原告') THEN '公民代理'
+  WHEN regexp_matches(t, '原告.*未到庭') OR contains(t, '无诉讼代理人') THEN '无'
+  ELSE '无法判断' END"""
+_PROVINCE_OF_COURT_SQL = "CASE " + " ".join(f"WHEN contains(court, '{p}') THEN '{p}'" for p in R.PROVINCES) + " END"
+_CORPUS_CASES_SQL = f"""
+SELECT *, {_PROVINCE_OF_COURT_SQL} AS province FROM (
+  SELECT *, CASE WHEN contains(split_part(t, chr(10), 1), '法院') THEN split_part(t, chr(10), 1) END AS court
+  FROM ({_MAIN_TEXT_SQL}))
+"""
+
+ABSENCE_OUTCOME_MATRIX_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL})
+SELECT {_ABSENT_CASE_SQL} AS defendant_absent, {_OUTCOME_CASE_SQL} AS outcome, CAST(count(*) AS BIGINT) AS n
+FROM c GROUP BY 1, 2
+"""
+
+COUNSEL_OUTCOME_MATRIX_SQL = f"""
+WITH c AS ({_MAIN_TEXT_SQL})
+SELECT {_COUNSEL_CASE_SQL} AS plaintiff_counsel, {_OUTCOME_CASE_SQL} AS outcome, CAST(count(*) AS BIGINT) AS n
+FROM c GROUP BY 1, 2
+"""
+
+PUBLIC_NOTICE_RATE_BY_PROVINCE_SQL = f"""
+WITH c AS ({_CORPUS_CASES_SQL})
+SELECT province, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE contains(t, '公告送达')) AS BIGINT) AS n_notice,
+       count(*) FILTER (WHERE contains(t, '公告送达')) / count(*) AS notice_rate
+FROM c WHERE province IS NOT NULL GROUP BY 1
+"""
+
+TRIAL_DAYS_BY_PROVINCE_SQL = f"""
+WITH c AS ({_CORPUS_CASES_SQL}), d AS (
+  SELECT province,
+    datediff('day',
+      TRY_STRPTIME(nullif(regexp_extract(t, '立案日期[：:]{_DATE_RE}', 1), ''), '%Y-%m-%d'),
+      TRY_STRPTIME(nullif(regexp_extract(t, '(?:裁判日期|判决日期)[：:]{_DATE_RE}', 1), ''), '%Y-%m-%d')) AS days
+  FROM c)
+SELECT province, CAST(count(*) AS BIGINT) AS n, avg(days) AS mean_days, CAST(median(days) AS DOUBLE) AS median_days,
+       CAST(count(*) FILTER (WHERE days < 0) AS BIGINT) AS n_negative
+FROM d WHERE province IS NOT NULL AND days IS NOT NULL GROUP BY 1
+"""

@@ -40,4 +40,8 @@ ORACLE_SQL: dict[str, str] = {
     "support_rates": facts.SUPPORT_RATES_SQL,
     "trial_days": facts.TRIAL_DAYS_SQL,
     "plaintiff_counsel": facts.PLAINTIFF_COUNSEL_SQL,
+    "absence_outcome_matrix": facts.ABSENCE_OUTCOME_MATRIX_SQL,
+    "counsel_outcome_matrix": facts.COUNSEL_OUTCOME_MATRIX_SQL,
+    "public_notice_rate_by_province": facts.PUBLIC_NOTICE_RATE_BY_PROVINCE_SQL,
+    "trial_days_by_province": facts.TRIAL_DAYS_BY_PROVINCE_SQL,
 }
