@@ -378,3 +378,14 @@ SELECT province, CAST(count(*) AS BIGINT) AS n, avg(days) AS mean_days, CAST(med
        CAST(count(*) FILTER (WHERE days < 0) AS BIGINT) AS n_negative
 FROM d WHERE province IS NOT NULL AND days IS NOT NULL GROUP BY 1
 """
+
+ESIGN_VALIDITY_BY_YEAR_SQL = f"""
+WITH v AS ({ESIGN_VALIDITY_SQL}), c AS (SELECT source_file, judgment_date, coalesce(text, '') AS text FROM corpus)
+SELECT CAST(year(c.judgment_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE contains(c.text, '腾讯电子签')) AS BIGINT) AS n_mention,
+       CAST(count(*) FILTER (WHERE v.esign_validity = '是') AS BIGINT) AS n_valid,
+       CASE WHEN count(*) FILTER (WHERE contains(c.text, '腾讯电子签')) > 0
+            THEN count(*) FILTER (WHERE v.esign_validity = '是') / count(*) FILTER (WHERE contains(c.text, '腾讯电子签'))
+       END AS valid_share
+FROM c JOIN v USING (source_file) WHERE c.judgment_date IS NOT NULL GROUP BY 1
+"""

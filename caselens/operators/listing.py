@@ -340,3 +340,8 @@ FROM (SELECT DISTINCT court FROM listing WHERE court IS NOT NULL AND court <> ''
 HEAD_LISTING_SQL = "SELECT ordinal, case_no, court, judgment_date, list_title, link FROM listing"
 
 LIMIT_RESULT_PAGES_SQL = "SELECT run_id, page_no, row_no, cells, link_text, href FROM hits WHERE page_no <= 1"
+
+APPROX_TOP_COURTS_SQL = f"""
+WITH e AS (SELECT {_strip_sql('court')} AS court FROM listing), c AS (SELECT court, count(*) AS n FROM e WHERE court <> '' GROUP BY 1)
+SELECT court, CAST(n AS BIGINT) AS approx_n FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""

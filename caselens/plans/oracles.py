@@ -44,4 +44,6 @@ ORACLE_SQL: dict[str, str] = {
     "counsel_outcome_matrix": facts.COUNSEL_OUTCOME_MATRIX_SQL,
     "public_notice_rate_by_province": facts.PUBLIC_NOTICE_RATE_BY_PROVINCE_SQL,
     "trial_days_by_province": facts.TRIAL_DAYS_BY_PROVINCE_SQL,
+    "esign_validity_by_year": facts.ESIGN_VALIDITY_BY_YEAR_SQL,
+    "approx_top_courts": listing.APPROX_TOP_COURTS_SQL,
 }
