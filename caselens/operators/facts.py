@@ -389,3 +389,9 @@ SELECT CAST(year(c.judgment_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT)
        END AS valid_share
 FROM c JOIN v USING (source_file) WHERE c.judgment_date IS NOT NULL GROUP BY 1
 """
+
+SUPPORT_RATE_OUTLIERS_SQL = f"""
+WITH r AS ({SUPPORT_RATES_SQL}), s AS ({CLAIM_SNIPPETS_SQL})
+SELECT r.source_file, r.claim_amount, r.judgment_amount, r.support_rate, s.claim_snippet
+FROM r JOIN s USING (source_file) WHERE r.support_rate > 2
+"""

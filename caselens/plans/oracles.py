@@ -46,4 +46,5 @@ ORACLE_SQL: dict[str, str] = {
     "trial_days_by_province": facts.TRIAL_DAYS_BY_PROVINCE_SQL,
     "esign_validity_by_year": facts.ESIGN_VALIDITY_BY_YEAR_SQL,
     "approx_top_courts": listing.APPROX_TOP_COURTS_SQL,
+    "support_rate_outliers": facts.SUPPORT_RATE_OUTLIERS_SQL,
 }
