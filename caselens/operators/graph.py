@@ -1,12 +1,16 @@
 """Connected components of an undirected graph held as an edge table.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Pointer jumping halves the remaining distance to the root each round, so a
-long chain converges in a logarithmic number of rounds instead of one round
-per hop.  Each round is a few joins and aggregates; the labels are
-checkpointed to the shared checkpoint folder every round, which cuts the
-lineage and lets a lost executor's work be recomputed from the last round.
+Every round has two steps, each an aggregate and a join on the edge table:
+
+* large star: a node points its larger neighbours at the smallest node it
+  knows;
+* small star: a node points its smaller neighbours, and itself, at the
+  smallest of them.
+
+The rounds end when every edge leads straight to the smallest node of its
+component, after a number of rounds that grows with the logarithm of the
+longest chain.  Each round is written to the shared checkpoint folder and
+read back, so plans stay short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,59 +18,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselens.session import checkpoint_root
+from caselens.session import stored
+
+
+def _smallest_neighbour(directed: DataFrame) -> DataFrame:
+    return directed.groupBy("src").agg(F.min("dst").alias("low"))
 
-MAX_ROUNDS = 64
 
+def _round(edges: DataFrame) -> DataFrame:
+    """One large star and one small star over edges with ``src > dst``."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = _smallest_neighbour(both).select("src", F.least("src", "low").alias("low"))
+    larger = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    large = larger.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+    low = _smallest_neighbour(large)
+    moved = large.join(low, "src").filter(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct()
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node, where ``component`` is the
     smallest node id in its component.  ``edges`` has columns ``src`` and
-    ``dst``; ``nodes`` (column ``node``) adds isolated nodes."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    if both.isEmpty():
-        # No links: every node is its own component.
-        alone = nodes.select("node").distinct() if nodes is not None else spark.createDataFrame([], "node string")
-        return alone.select("node", F.col("node").alias("component"))
-    all_nodes = both.select(F.col("src").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = (
-        all_nodes.unionByName(both.select(F.col("dst").alias("node")))
-        .groupBy("node")
-        .agg(F.min("node").alias("label"))
+    ``dst``; ``nodes`` (column ``node``) adds isolated nodes.  Loops and
+    repeated edges are harmless; edges with a null end are ignored."""
+    now = stored(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
+        "components",
     )
-    first = both.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = (
-        labels.join(first, labels.node == first.src, "left")
-        .select("node", F.least("label", F.coalesce("m", "label")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        # Neighbours' labels.
-        via_edges = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("nl")
-        )
-        stepped = labels.join(via_edges, labels.node == via_edges.src, "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the label.
-        parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    seen = None
+    while True:
+        # Equal counts and equal sums of row hashes: the edges stand still.
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        seen = state
+        now = stored(_round(now), "components")
+    stars = now.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    centres = now.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    every = stars.unionByName(centres)
+    if nodes is not None:
+        every = every.unionByName(nodes.select("node", F.col("node").alias("component")))
+    return every.groupBy("node").agg(F.min("component").alias("component"))
 
 
 def docket_families(corpus: DataFrame) -> DataFrame:

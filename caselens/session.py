@@ -34,6 +34,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}{sep}{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return
+    the written table: lineage ends there, and later steps read it again."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # An input arriving in fewer splits than this is small enough to reshuffle.
 SMALL_INPUT_SPLITS = 16
 # Upper bound on the partitions a small input is spread over.
@@ -69,4 +77,4 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["checkpoint_root", "scratch_dir", "spread", "hadoop_fs", "local_path"]
+__all__ = ["checkpoint_root", "scratch_dir", "stored", "spread", "hadoop_fs", "local_path"]
