@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm import language, near_duplicates
+from caselens.llm import decontamination, language, near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.filter(_fold(4) != 2))
     found = language.identify(docs, model)
     return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is verbatim benchmark text, of which items,
+    and whether that is enough to remove it; the items' ids as a digest."""
+    found = decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))

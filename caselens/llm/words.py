@@ -129,11 +129,6 @@ def shingles(words: Words, size: int = 2) -> tuple[np.ndarray, np.ndarray]:
     return run[new], owner[new]
 
 
-def list_column(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """A list column whose row i holds the next ``counts[i]`` values."""
-    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), pa.array(values))
-
-
 def binary_column(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """A binary column whose row i holds the bytes of the next ``counts[i]``
     values; ``np.frombuffer`` reads them back."""
