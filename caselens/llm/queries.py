@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm import decontamination, language, near_duplicates
+from caselens.llm import decontamination, language, mixing, near_duplicates, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources by
+    weight, with no source more than three times over."""
+    mix = mixing.mixed_amounts(_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near equal bytes, with every document's shard and its
+    place in it."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", shards.byte_size("text").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "text", "source", "lang")
+    placed = shards.with_shards(rows, shards.fit_tree(docs, shards=8))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
