@@ -11,10 +11,11 @@
    threshold is below ``MISS``.  Survivors are confirmed on their full sets.
 4. Links become connected components.
 
-A bucket is never expanded into all its pairs: its members are compared with
-one centre, and again with other centres while that joins components.  Only
-members that are still in different components are then compared pairwise,
-so no link between components is lost.
+A bucket is never expanded into all its pairs.  Its members are compared with
+one centre first, which joins most copies.  Members that are still in
+different components are then compared with each other: as pairs in a small
+bucket, in blocks inside a task in a large one, where only links that join
+components come out.  So no link between components is lost.
 """
 
 from __future__ import annotations
@@ -35,9 +36,8 @@ BANDS, ROWS = 40, 6
 HASHES = BANDS * ROWS
 BATCH = 24
 MISS = 1e-6
-# Pairs for each text in a shared bucket up to which pairwise comparison
-# follows at once; above it, more centres are tried first.
-PAIRS_A_TEXT = 8
+# Buckets with more texts are compared in blocks of up to so many.
+SMALL, BLOCK = 32, 2000
 
 _rng = np.random.default_rng(11)
 _FACTOR = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,7 +98,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
             for i in range(ROWS):
                 key = mixed(key * np.uint64(65537) + bands[:, :, i])
-            yield pa.record_batch({"bucket": pa.array(key.ravel().view(np.int64)),
+            yield pa.record_batch({"bucket": pa.array(key.ravel().view(np.int64)), "band": pa.array(np.tile(np.arange(BANDS, dtype=np.int16), part.num_rows)),
                                    "id": part.column("id").take(pa.array(np.repeat(np.arange(part.num_rows), BANDS)))})
 
 
@@ -147,6 +147,48 @@ def _confirmed(percent: int):
     return run
 
 
+def _between(threshold: float, percent: int):
+    """Links between components among the texts of one bucket, or between two
+    parts of a large one.  A pair that shares an earlier band is left to that
+    band's bucket."""
+    steps = fewest_matches(threshold)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
+        bands = signature.reshape(-1, BANDS, ROWS)[:, : table["band"][0].as_py()]
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        size, every = np.array([len(x) for x in sets]), np.concatenate(sets)
+        start = np.concatenate(([0], np.cumsum(size)))
+        part = table["part"].to_numpy()
+        apart = table["one"][0].as_py() != table["two"][0].as_py()
+        _, group = np.unique(table["component"].to_numpy(), return_inverse=True)
+        src, dst = [], []
+        for i in np.flatnonzero(group != np.bincount(group).argmax()):
+            other = np.flatnonzero((group != group[i]) & ((part != part[i]) | (not apart)))
+            other = other[100 * np.minimum(size[other], size[i]) >= percent * np.maximum(size[other], size[i])]
+            other = other[~(bands[other] == bands[i]).all(axis=2).any(axis=1)]
+            found, done = np.zeros(len(other), np.int64), 0
+            for n, least in steps:
+                found += (signature[other, done:n] == signature[i, done:n]).sum(axis=1)
+                other, found, done = other[found >= least], found[found >= least], n
+            if not len(other):
+                continue
+            count = size[other]
+            first = np.concatenate(([0], np.cumsum(count)[:-1]))
+            theirs = every[np.repeat(start[other] - first, count) + np.arange(count.sum())]
+            place = np.minimum(np.searchsorted(sets[i], theirs), size[i] - 1)
+            shared = np.add.reduceat((sets[i][place] == theirs).astype(np.int64), first)
+            for j in other[100 * shared >= percent * (count + size[i] - shared)]:
+                if group[j] != group[i]:
+                    src.append(i)
+                    dst.append(j)
+                    group[group == group[j]] = group[i]
+        return pa.table({"src": table["id"].take(pa.array(src, pa.int64())), "dst": table["id"].take(pa.array(dst, pa.int64()))})
+
+    return run
+
+
 def _both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """``pairs`` with the value of either end as ``one`` and ``two``."""
     one = table.select(F.col("id").alias("src"), F.col(value).alias("one"), F.col("n").alias("n_one"))
@@ -164,7 +206,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words is alone in its group.  Rows that repeat an id stand for
     one document and share its group.  A row without an id never counts as
     the kept one.  Other columns are ignored."""
-    spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(narrow.mapInArrow(_sketches(size), f"id {kind}, n long, d1 long, d2 long, signature binary"), "sketches")
@@ -172,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = filled.groupBy("d1", "d2").agg(F.min("id").alias("head"))
     # Equal digests have equal signatures, so the head's own row serves all.
     texts = filled.join(heads.select(F.col("head").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    buckets = texts.select("id", "signature").mapInArrow(_buckets, f"bucket long, id {kind}")
+    buckets = texts.select("id", "signature").mapInArrow(_buckets, f"bucket long, band short, id {kind}")
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high")
     shared = stored(buckets.join(crowded.select("bucket"), "bucket", "left_semi"), "buckets")
     near = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "signature"), "near")
@@ -185,30 +226,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         likely = possible.select("src", "dst", "one", "two").mapInArrow(_likely(percent / 100), f"src {kind}, dst {kind}")
         return _both(likely, sets, "shingles").select("src", "dst", "one", "two").mapInArrow(_confirmed(percent), f"src {kind}, dst {kind}")
 
-    links = spark.createDataFrame([], f"src {kind}, dst {kind}")
-    groups = near.select(F.col("id").alias("node"), F.col("id").alias("component"))
-    n_texts, n_groups, turn = near.count(), None, 0
-    while True:
-        placed = shared.join(groups, shared.id == groups.node).select("bucket", "id", "component")
-        per_group = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        open_pairs = per_group.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.count("*").alias("groups")).filter("groups > 1")
-        left = open_pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
-        if not left:
-            break
-        placed = placed.join(open_pairs.select("bucket"), "bucket", "left_semi")
-        now = groups.select("component").distinct().count()
-        last = left <= PAIRS_A_TEXT * n_texts or now == n_groups
-        if last:
-            other = placed.select("bucket", F.col("id").alias("dst"), F.col("component").alias("there"))
-            pairs = placed.withColumnRenamed("id", "src").join(other, "bucket").filter("component < there").select("src", "dst")
-        else:
-            centre = placed.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
-            pairs = placed.join(centre, "bucket").filter("component != centre.component").select(F.col("id").alias("src"), F.col("centre.id").alias("dst"))
-        links = stored(links.unionByName(linked(pairs)), "links")
-        groups = stored(connected_components(links, near.select(F.col("id").alias("node"))), "groups")
-        n_groups, turn = now, turn + 1
-        if last:
-            break
+    # One centre for each bucket.
+    centres = shared.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id")).alias("dst"))
+    links = stored(linked(shared.join(centres, "bucket").filter("id != dst").select(F.col("id").alias("src"), "dst")), "links")
+    placed = shared.join(connected_components(links, near.select(F.col("id").alias("node"))).withColumnRenamed("node", "id"), "id")
+    open_ = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    placed = stored(placed.join(open_.select("bucket", "n"), "bucket"), "open")
+
+    # What is still apart in a small bucket, as pairs.
+    few = placed.filter(F.col("n") <= SMALL)
+    other = few.select("bucket", F.col("id").alias("dst"), F.col("component").alias("there"))
+    pairs = few.select("bucket", F.col("id").alias("src"), "component").join(other, "bucket").filter("component < there")
+    # And in a large one: each part of it with itself and with every other part.
+    parts = F.ceil(F.col("n") / BLOCK)
+    many = placed.filter(F.col("n") > SMALL).withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    many = many.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    many = many.withColumns({"one": F.least("part", "with"), "two": F.greatest("part", "with")})
+    many = many.join(near.select("id", "signature"), "id").join(sets.select("id", "shingles"), "id")
+    between = many.groupBy("bucket", "one", "two").applyInArrow(_between(percent / 100, percent), f"src {kind}, dst {kind}")
+    links = links.unionByName(linked(pairs.select("src", "dst"))).unionByName(between)
+    groups = stored(connected_components(links), "groups")
 
     groups = groups.filter("component != node").select(F.col("node").alias("head"), "component")
     named = heads.join(groups, "head", "left").select("d1", "d2", F.coalesce("component", "head").alias("component"))
