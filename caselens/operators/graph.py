@@ -15,7 +15,7 @@ read back, so plans stay short and a lost executor costs one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caselens.session import stored
@@ -41,20 +41,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     smallest node id in its component.  ``edges`` has columns ``src`` and
     ``dst``; ``nodes`` (column ``node``) adds isolated nodes.  Loops and
     repeated edges are harmless; edges with a null end are ignored."""
-    now = stored(
+    now = (
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        .distinct(),
-        "components",
+        .distinct()
     )
     seen = None
     while True:
         # Equal counts and equal sums of row hashes: the edges stand still.
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if state == seen or state[0] == 0:
+        state = Observation()
+        total = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+        now = stored(now.observe(state, F.count(F.lit(1)).alias("n"), total.alias("total")), "components")
+        if state.get == seen or not state.get["n"]:
             break
-        seen = state
-        now = stored(_round(now), "components")
+        seen, now = state.get, _round(now)
     stars = now.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = now.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     every = stars.unionByName(centres)
