@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm import decontamination, language, mixing, near_duplicates, shards
+from caselens.llm import decontamination, language, mixing, near_duplicates, quality_model, quality_rules, secrets, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("doc_id", shards.byte_size("text").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "text", "source", "lang")
     placed = shards.with_shards(rows, shards.fit_tree(docs, shards=8))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a reader finds a document good, learned from four
+    fifths of the labelled ones; the others are marked as held out."""
+    docs = _table(spark, folder, "documents")
+    rows = quality_model.measured(docs)
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("label"))
+    found = quality_model.scored(rows, quality_model.fit(rows.filter(~held_out).join(labels, "id")))
+    return found.select(F.col("id").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep: long enough, not mostly repetition, and good
+    by the combined votes of the quality rules."""
+    found = quality_rules.judged(_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                        (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each pattern, all spans, and a
+    digest of those found by pattern."""
+    found = secrets.secrets(_table(spark, folder, "documents"))
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    plain = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")], F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
