@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm import decontamination, language, mixing, near_duplicates, quality_model, quality_rules, secrets, shards
+from caselens.llm import decontamination, language, main_text, mixing, near_duplicates, quality_model, quality_rules, scoring, secrets, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     plain = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")], F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a language model and to plain word
+    counts, both learned from four fifths of the documents."""
+    docs = _table(spark, folder, "documents")
+    training = docs.filter(F.coalesce(_fold(5) != 1, F.lit(True)))
+    counts = scoring.token_counts(training)
+    words = scoring.frequent_words(counts)
+    found = scoring.scored(docs, counts, words, scoring.fit_network(training, words))
+    return found.select("doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                        F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extracted(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
