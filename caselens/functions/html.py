@@ -118,6 +118,10 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
         self._in_text = False  # the last event was text
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # "<![...]>" outside foreign content is a comment.
+        return self.parse_bogus_comment(i)
+
     # Close open elements down to (and including) the nearest ``names``,
     # without crossing any of ``boundary``.
     def _close_to(self, names, boundary=()):
@@ -223,45 +227,43 @@ def main_container(root: Element, selectors=(".PDF_box", "#content", "body")) ->
 _CAUSE_LABEL = re.compile(r"案\s*由")
 
 
+def _parts(el: Element):
+    """The parts of a judgment page that an element may stand for."""
+    el_id, tag, css = el.attrs.get("id"), el.tag, el.attrs.get("class") or ""
+    yield {"ahdiv": "docket", "aydiv": "cause"}.get(el_id)
+    yield "title" if "PDF_title" in el.classes else None
+    if tag == "td" and _CAUSE_LABEL.search(el.single_string() or ""):
+        yield "cause label"
+    if tag == "h4" and "clearfix" in css:
+        label = el.find(lambda x: x.tag == "span")
+        yield "court" if label is not None and "审理法院" in label.text_content() else None
+
+
 def page_fields(html: str | None) -> dict:
     """Main text and labelled metadata of one stored judgment page.
 
-    ``case_no`` is the raw docket element text; the fallback to the first
-    docket number in the main text is applied by the caller.
+    One walk over the page notes the first element for each part; the fields
+    are read from those.  ``case_no`` is the raw docket element text; the
+    fallback to the first docket number in the main text is applied by the
+    caller.
     """
-    root = parse(html)
-    text = main_container(root).text_lines()
-
-    docket = root.find(_has_id("ahdiv"))
-    case_no = docket.joined_text() if docket is not None else ""
-
-    cause_el = root.find(_has_id("aydiv"))
-    cause = cause_el.joined_text() if cause_el is not None else ""
-    if not cause:
-        label = root.find(
-            lambda el: el.tag == "td"
-            and (s := el.single_string()) is not None
-            and _CAUSE_LABEL.search(s) is not None
-        )
-        if label is not None:
-            value = label.next_sibling_element("td")
-            if value is not None:
-                cause = value.joined_text()
-
-    court = ""
-    for h4 in root.iter_elements():
-        if h4.tag != "h4" or "clearfix" not in (h4.attrs.get("class") or ""):
-            continue
-        span = h4.find(lambda el: el.tag == "span")
-        if span is None or "审理法院" not in span.text_content():
-            continue
-        link = h4.find(lambda el: el.tag == "a")
-        court = link.joined_text() if link is not None else h4.joined_text(" ")
-        break
-
-    title_el = root.find(_has_class("PDF_title"))
-    title = title_el.joined_text() if title_el is not None else ""
-    return {"text": text, "case_no": case_no, "cause": cause, "court": court, "title": title}
+    root, first = parse(html), {}
+    for el in root.iter_elements():
+        for part in _parts(el):
+            first.setdefault(part, el)
+
+    def read(el: Element | None, sep: str = "") -> str:
+        return "" if el is None else el.joined_text(sep)
+
+    cause, court = first.get("cause label"), first.get("court")
+    link = court and court.find(lambda x: x.tag == "a")
+    return {
+        "text": main_container(root).text_lines(),
+        "case_no": read(first.get("docket")),
+        "cause": read(first.get("cause")) or read(cause and cause.next_sibling_element("td")),
+        "court": read(link) if link else read(court, " "),
+        "title": read(first.get("title")),
+    }
 
 
 # Containers that mark a fetched page as carrying judgment content.

@@ -46,12 +46,23 @@ def _parse_batch(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[*PAGE_FIELDS, "parse_error"])
 
 
+def _each(read, pages: pd.Series, failed) -> list:
+    """``read`` applied to every page; one that can't be parsed gives ``failed``."""
+    out = []
+    for page in pages:
+        try:
+            out.append(read(page))
+        except Exception:  # a bad page must not fail the job
+            out.append(failed)
+    return out
+
+
 def _has_content_batch(pages: pd.Series) -> pd.Series:
-    return pd.Series([_html.has_content(p) for p in pages], dtype=bool)
+    return pd.Series(_each(_html.has_content, pages, False), dtype=bool)
 
 
 def _links_batch(pages: pd.Series) -> pd.Series:
-    return pd.Series([_html.case_links(p) for p in pages], dtype=object)
+    return pd.Series(_each(_html.case_links, pages, []), dtype=object)
 
 
 parse_page = F.pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from caselens.functions.pages import parse_page
 from caselens.functions.text import DOCKET_PATTERN, wall_micros
-from caselens.session import spread
 
 
 def copy_rank(size_bytes="size_bytes", stored_at="stored_at"):
@@ -49,7 +48,7 @@ def parse_documents(pages: DataFrame, keep=("source_file",)) -> DataFrame:
     """Parse each page once: ``keep`` columns plus text, case_no (with the
     fallback to the first docket number in the main text), cause, court,
     title and parse_error.  Absent values are empty strings."""
-    parsed = spread(pages).select(*keep, parse_page(F.col("html")).alias("doc"))
+    parsed = pages.select(*keep, parse_page(F.col("html")).alias("doc"))
     doc_no = F.col("doc.case_no")
     fallback = F.regexp_extract(F.col("doc.text"), DOCKET_PATTERN, 0)
     return parsed.select(

@@ -14,7 +14,6 @@ from caselens.functions.pages import page_has_content
 from caselens.functions.text import wall_micros
 from caselens.functions.urls import SEARCH_PAGE
 from caselens.operators.listing import is_entry, with_url_and_key
-from caselens.session import spread
 
 MIN_PAGE_CHARS = 500  # a fetched page needs at least this many characters
 STUB_BYTES = 500  # a stored page of at most this many bytes is a stub
@@ -41,7 +40,7 @@ def flag_fetched_pages(attempts: DataFrame, min_chars: int = MIN_PAGE_CHARS) ->
     """Per attempt: too short, a verification challenge, carrying a content
     container (advisory), and whether the page may be stored."""
     flagged = attempt_flags(unique_attempts(attempts), min_chars)
-    return spread(flagged).select(
+    return flagged.select(
         "attempt_id",
         "ordinal",
         "too_short",

@@ -16,7 +16,6 @@ from caselens.functions.pages import result_page_links
 from caselens.functions.text import strip
 from caselens.functions.urls import SEARCH_PAGE, SITE_ORIGIN, file_key, resolve_url
 from caselens.operators.common import any_of, with_total
-from caselens.session import spread
 
 LISTING_FIELDS = ("case_no", "court", "judgment_date", "list_title", "link")
 
@@ -139,7 +138,7 @@ def latest_result_pages(result_pages: DataFrame) -> DataFrame:
 def explode_result_hits(result_pages: DataFrame) -> DataFrame:
     """One raw hit per case link of each saved result page: href, link text
     and the texts of its table row's cells."""
-    pages = spread(latest_result_pages(result_pages))
+    pages = latest_result_pages(result_pages)
     links = pages.select("run_id", "page_no", result_page_links(F.col("html")).alias("links"))
     return links.select("run_id", "page_no", F.posexplode("links").alias("row_no", "hit")).select(
         "run_id",
@@ -180,7 +179,7 @@ def with_url_and_key(listing: DataFrame, base: str = SEARCH_PAGE) -> DataFrame:
     """Entries with ``url`` and ``source_file`` (both NULL without a link).
     A listing that arrives in fewer splits than cores is spread first, as
     the link rules are the costly part of every fetch-planning query."""
-    df = spread(listing).withColumn("url", resolve_url(F.col("link"), base))
+    df = listing.withColumn("url", resolve_url(F.col("link"), base))
     return df.withColumn(
         "source_file", F.when(F.col("url").isNotNull(), file_key(F.col("case_no"), F.col("url"), F.col("ordinal")))
     )

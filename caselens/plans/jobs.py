@@ -188,9 +188,12 @@ def cases_as_export_strings(cases: DataFrame, at: str) -> DataFrame:
 
 
 def upsert_case_table(case_export: DataFrame, page_store: DataFrame, at: str) -> DataFrame:
-    """Re-parse the stored pages and merge them into the exported table."""
+    """Re-parse the stored pages and merge them into the exported table.  A
+    page that can't be parsed leaves the row that its file already has."""
     existing = case_table_from_export(case_export)
-    fresh = cases_as_export_strings(parse_cases(page_store), at)
+    known = existing.select("source_file", F.lit(True).alias("known")).distinct()
+    parsed = parse_cases(page_store).join(known, "source_file", "left")
+    fresh = cases_as_export_strings(parsed.filter(F.col("parse_error").isNull() | F.col("known").isNull()), at)
     return upsert_cases(existing, fresh)
 
 

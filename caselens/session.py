@@ -42,28 +42,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# An input arriving in fewer splits than this is small enough to reshuffle.
-SMALL_INPUT_SPLITS = 16
-# Upper bound on the partitions a small input is spread over.
-SPREAD_MAX_PARTITIONS = 256
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Split a small input over the cores before expensive per-row work.
-
-    Only inputs that arrive in a handful of splits (a single small Parquet
-    file, a filtered sliver of a table) are repartitioned; anything larger
-    already has many file splits and is left alone, so this never reshuffles
-    a large table on a large cluster.
-    """
-    spark = df.sparkSession
-    n = df.rdd.getNumPartitions()
-    want = min_partitions or min(spark.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-    if n < SMALL_INPUT_SPLITS and n < want:
-        return df.repartition(want)
-    return df
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem that holds ``path`` and the JVM Path object."""
     jvm = spark.sparkContext._jvm
@@ -72,9 +50,4 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["checkpoint_root", "scratch_dir", "stored", "spread", "hadoop_fs", "local_path"]
+__all__ = ["checkpoint_root", "scratch_dir", "stored", "hadoop_fs"]

@@ -138,3 +138,14 @@ def test_single_fact_steps(spark):
 
 def test_split_text_runs_form_one_node():
     assert html.page_fields("<body><p>a < b &amp; c</p><p>x<!--c-->y</p></body>")["text"] == "a < b & c\nx\ny"
+
+
+def test_marked_sections_are_comments(spark):
+    # Office declarations, made up for the test, in an otherwise plain page.
+    from caselens.functions.pages import page_has_content, parse_page, result_page_links
+    from pyspark.sql import functions as F
+
+    page = "<![foo[x]]><div id='content'>甲<![if !supportLists]>乙</div><table><tr><td>1</td><td><a class='caseName' href='/d'>t</a></td></tr></table>"
+    row = spark.createDataFrame([(page,)], "html string").select(
+        parse_page("html").alias("p"), page_has_content("html").alias("c"), result_page_links("html").alias("l")).first()
+    assert row.p.parse_error is None and row.p.text == "甲\n乙" and row.c and row.l[0].href == "/d"

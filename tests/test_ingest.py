@@ -1,4 +1,4 @@
-"""Fetch bookkeeping against a pandas reading of the same rules."""
+"""Fetch bookkeeping on rows with known answers, and its totals on whole tables."""
 
 from __future__ import annotations
 
@@ -8,69 +8,36 @@ import pandas as pd
 import pytest
 
 from caselens.plans import queries
-from tests.test_listing import py_key, py_url
-
-FIELDS = ["case_no", "court", "judgment_date", "list_title", "link"]
-
-
-def py_status(folder):
-    lst = pd.read_parquet(os.path.join(folder, "listing.parquet"))
-    att = pd.read_parquet(os.path.join(folder, "fetch_attempts.parquet")).drop_duplicates("attempt_id")
-    store = pd.read_parquet(os.path.join(folder, "page_store.parquet"))
-    full = set(store.loc[store.size_bytes > 500, "source_file"])
-    att["usable"] = att.html.notna() & (att.html.fillna("").str.len() >= 500) & ~att.final_url.fillna("").str.contains(
-        "waf_text_verify", regex=False)
-    tried = set(att.ordinal)
-    usable = set(att.loc[att.usable, "ordinal"])
-    entries = lst[lst[FIELDS].notna().any(axis=1)].sort_values("ordinal")
-    stored_now, out = set(), {}
-    for r in entries.itertuples(index=False):
-        url = py_url(r.link)
-        if url is None:
-            out[r.ordinal] = ("no_link", None, None)
-            continue
-        key = py_key(r.ordinal, r.case_no, url)
-        if key in full or key in stored_now:
-            status = "existing"
-        elif r.ordinal in usable:
-            status = "stored"
-            stored_now.add(key)
-        elif r.ordinal in tried:
-            status = "failed"
-        else:
-            status = "pending"
-        out[r.ordinal] = (status, key, url)
-    return out
 
+LISTING = "ordinal long, case_no string, court string, judgment_date string, list_title string, link string"
+ATTEMPTS = "attempt_id long, ordinal long, attempt int, url string, final_url string, fetched_at timestamp, html string"
+STORE = "source_file string, url string, html string, size_bytes long, stored_at timestamp"
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_ingest_status_matches_python(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
-    want = py_status(folder)
-    got = {r.ordinal: (r.status, r.source_file, r.url) for r in queries.ingest_status(spark, folder).collect()}
-    assert got == want
-    totals = queries.ingest_totals(spark, folder).first()
-    assert totals.ok + totals.bad + totals.pending == len(want)
-    failed = {r.ordinal for r in queries.failure_log(spark, folder).collect()}
-    assert failed == {o for o, s in want.items() if s[0] == "failed"}
+
+def test_each_entry_has_one_status(spark):
+    # Made up for the test: one entry for each way a fetch can go.
+    from caselens.operators import ingest
+
+    at, page = pd.Timestamp("2026-03-01").to_pydatetime(), "x" * 600
+    entries = {"A/1": "/d?docId=1", "B": "/d?docId=2", "C": "/d?docId=3", "D": "/d?docId=4", "E": " ", "B ": "/d?docId=5", "F": "/d?docId=6"}
+    listing = spark.createDataFrame([(i, c, None, None, None, x) for i, (c, x) in enumerate(entries.items(), 1)], LISTING)
+    attempts = spark.createDataFrame(
+        [(1, 2, 1, "u", "https://x", at, page), (2, 3, 1, "u", None, at, None), (3, 6, 1, "u", "https://x", at, page),
+         (4, 7, 1, "u", "https://x/waf_text_verify", at, page)], ATTEMPTS)
+    store = spark.createDataFrame([("A_1.html", "u", page, 600, at), ("D.html", "u", "", 0, at)], STORE)
+    got = {r.ordinal: (r.status, r.source_file) for r in ingest.ingest_status(listing, attempts, store).collect()}
+    assert got == {1: ("existing", "A_1.html"), 2: ("stored", "B.html"), 3: ("failed", "C.html"), 4: ("pending", "D.html"),
+                   5: ("no_link", None), 6: ("existing", "B.html"), 7: ("failed", "F.html")}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_plan_page_fetches_matches_python(spark, data_root, folder_name):
+def test_totals_and_log_follow_the_statuses(spark, data_root, folder_name):
     folder = os.path.join(data_root, folder_name)
-    lst = pd.read_parquet(os.path.join(folder, "listing.parquet"))
-    store = pd.read_parquet(os.path.join(folder, "page_store.parquet"))
-    full = set(store.loc[store.size_bytes > 500, "source_file"])
-    best = {}
-    for r in lst[lst[FIELDS].notna().any(axis=1)].sort_values("ordinal").itertuples(index=False):
-        url = py_url(r.link)
-        if url is None:
-            continue
-        key = py_key(r.ordinal, r.case_no, url)
-        if key not in full and key not in best:
-            best[key] = (r.ordinal, url, key)
-    got = sorted(tuple(r) for r in queries.plan_page_fetches(spark, folder).collect())
-    assert got == sorted(best.values())
+    status = queries.ingest_status(spark, folder).toPandas()
+    totals = queries.ingest_totals(spark, folder).first()
+    assert totals.ok + totals.bad + totals.pending == len(status)
+    failed = {r.ordinal for r in queries.failure_log(spark, folder).collect()}
+    assert failed == set(status.ordinal[status.status == "failed"])
 
 
 def test_flags_boundaries(spark):

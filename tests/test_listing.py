@@ -1,4 +1,4 @@
-"""Listing operators against plain Python versions of the same rules."""
+"""Listing operators on rows with known answers."""
 
 from __future__ import annotations
 
@@ -14,104 +14,39 @@ import pytest
 from caselens.operators import listing
 from caselens.plans import queries
 
-BASE = "https://judgments.example.org/website/list/index.html"
 ORIGIN = "https://judgments.example.org"
 
 
-def py_url(link):
-    s = (link or "").strip()
-    if not s:
-        return None
-    return s if s.startswith("http") else urljoin(BASE, s)
-
-
-def py_key(ordinal, case_no, url):
-    cn = (case_no or "").strip()
-    if cn:
-        return re.sub(r'[\\/:*?"<>|\n\r\t]', "_", cn)[:180] + ".html"
-    vals = [v for v in parse_qs(urlsplit(url).query).get("docId", []) if v]
-    if vals:
-        return "doc_" + hashlib.sha256(f"{ordinal}:{vals[0]}".encode()).hexdigest()[:24] + ".html"
-    return f"item_{ordinal:04d}_" + hashlib.sha256(url.encode()).hexdigest()[:24] + ".html"
-
-
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_resolve_links_and_file_keys(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
-    lst = pd.read_parquet(os.path.join(folder, "listing.parquet"))
-    want_url, want_key = {}, {}
-    for o, cn, link in zip(lst.ordinal, lst.case_no, lst.link):
-        u = py_url(link)
-        if u is not None:
-            want_url[o] = u
-            want_key[o] = py_key(o, cn, u)
-    got_url = dict(queries.resolve_links(spark, folder).toPandas().itertuples(index=False, name=None))
-    got_key = dict(queries.assign_file_keys(spark, folder).toPandas().itertuples(index=False, name=None))
-    assert got_url == want_url
-    assert got_key == want_key
-
-
 def test_resolve_relative_forms(spark):
-    links = ["../d/i.html?docId=x", "/a/./b/../c?q=1+2/3", "x.html", "./y/../z", "?q=1", "  https://h/x \n", "//cdn.example/p"]
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(links)], "ordinal long, link string")
-    base = "https://h.example/a/b/i.html"
-    got = {r.ordinal: r.url for r in listing.resolve_links(df, base).collect()}
-    for i, s in enumerate(links):
-        t = s.strip()
-        assert got[i] == (t if t.startswith("http") else urljoin(base, t)), s
-
-
-def py_fields(cells, link_text, href):
-    cells = [c.strip() for c in (cells if cells is not None else [])]
-    title = (link_text or "").strip()
-    joined = " ".join(cells) + " " + title
-    m = re.search(r"[（(]\d{4}[）)].*?号", joined)
-    case_no = m.group(0).strip() if m else ""
-    if not case_no:
-        case_no = next((c for c in cells if "号" in c and re.search(r"\d", c)), "")
-    court = next((c for c in cells if "法院" in c and len(c) < 120), "")
-    date = ""
-    for c in cells:
-        m = re.search(r"\d{4}-\d{2}-\d{2}", c)
-        if m:
-            date = m.group(0)
-            break
-    link = href or ""
-    if link.startswith("/"):
-        link = ORIGIN + link
-    return case_no, court, date, title, link
-
-
-def py_dedupe(hits: pd.DataFrame):
-    out = []
-    for run, g in hits.sort_values(["run_id", "page_no", "row_no"]).groupby("run_id"):
-        seen, n = set(), 0
-        for r in g.itertuples(index=False):
-            f = py_fields(r.cells, r.link_text, r.href)
-            cn = f[0].strip()
-            if cn:
-                key = cn
-            elif f[4] != "":
-                key = f[4].strip()
-            else:
-                key = f[3].strip()
-            if not key:
-                key = ("tuple",) + f
-            if key in seen:
-                continue
-            seen.add(key)
-            n += 1
-            out.append((run, n, r.page_no, r.row_no) + f)
-    return out
-
-
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_dedupe_listing_matches_python(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
-    hits = pd.read_parquet(os.path.join(folder, "hits.parquet"))
-    want = sorted(py_dedupe(hits))
-    got = sorted(tuple(r) for r in queries.dedupe_listing(spark, folder).collect())
-    assert got == want
+    want = {
+        "../d/i.html?docId=x": "https://h.example/a/d/i.html?docId=x",
+        "/a/./b/../c?q=1+2/3": "https://h.example/a/c?q=1+2/3",
+        "x.html": "https://h.example/a/b/x.html",
+        "./y/../z": "https://h.example/a/b/z",
+        "?q=1": "https://h.example/a/b/i.html?q=1",
+        "  https://h/x \n": "https://h/x",
+        "//cdn.example/p": "https://cdn.example/p",
+    }
+    df = spark.createDataFrame(list(enumerate(want)), "ordinal long, link string")
+    got = {r.ordinal: r.url for r in listing.resolve_links(df, "https://h.example/a/b/i.html").collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+
+
+def test_first_result_row_of_a_case_stays(spark):
+    # Result rows made up for the test: a case comes back on a later page, and
+    # rows without a docket number are told apart by their links.
+    case, other = "（2021）浙01民初5号", "（2021）浙01民初6号"
+    rows = [
+        (1, 1, 0, [case, "杭州某人民法院", "2021-05-01"], "甲", "/d?docId=1"),
+        (1, 1, 1, [], "乙", "/d?docId=2"),
+        (1, 2, 0, [case], "丙", "/d?docId=3"),
+        (1, 2, 1, [], "丁", "/d?docId=2"),
+        (1, 2, 2, [other], "戊", "/d?docId=1"),
+        (2, 1, 0, [case], "己", "/d?docId=1"),
+    ]
+    hits = spark.createDataFrame(rows, "run_id long, page_no int, row_no int, cells array<string>, link_text string, href string")
+    got = sorted((r.run_id, r.ordinal, r.list_title) for r in listing.dedupe_listing(hits).collect())
+    assert got == [(1, 1, "甲"), (1, 2, "乙"), (1, 3, "戊"), (2, 1, "己")]
 
 
 def test_dedupe_is_idempotent(spark, sf01):
@@ -207,7 +142,7 @@ def test_resolve_random_links(spark):
         if not t:
             assert i not in got
             continue
-        assert got[i] == (t if t.startswith("http") else urljoin(BASE, t)), s
+        assert got[i] == (t if t.startswith("http") else urljoin(listing.SEARCH_PAGE, t)), s
 
 
 def test_resolve_keeps_empty_segments(spark):

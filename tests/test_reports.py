@@ -1,4 +1,4 @@
-"""Report tables on a twenty-row case table with known answers, plus the
+"""Report tables on a small case table with known answers, plus the
 edge cases of each report."""
 
 from __future__ import annotations
@@ -8,28 +8,16 @@ import pytest
 from caselens.operators import clean, reports
 from caselens.plans import jobs
 
-# A made-up exported case table: cause, province, outcome, claim, judgment, rate.
+# An exported case table made up for the test: cause, province, outcome, claim, judgment, rate.
 SAMPLE = [
-    ("合同纠纷", "河南", "败诉", "126000", "2820", "0.02"),
+    ("租赁合同纠纷", "浙江", "原告胜诉", "8000", "8000", "1.00"),
+    ("租赁合同纠纷", "浙江", "部分胜诉", "20000", "5000", "0.25"),
+    ("租赁合同纠纷", "四川", "败诉", "60000", "0", "0.00"),
+    ("劳动争议", "四川", "原告胜诉", "100000", "150000", "1.50"),
     ("", "", "无法判断", "", "", ""),
-    ("民间借贷纠纷", "广东", "败诉", "3610", "4953.34", "1.37"),
-    ("民间借贷纠纷", "湖北", "败诉", "4376", "2912", "0.67"),
-    ("民间借贷纠纷", "陕西", "败诉", "12170", "9733.12", "0.80"),
-    ("点击了解更多", "陕西", "无法判断", "16989", "16989", "1.00"),
-    ("民间借贷纠纷", "浙江", "败诉", "200000", "2541", "0.01"),
-    ("民间借贷纠纷", "重庆", "败诉", "34000", "32000", "0.94"),
-    ("侵害外观设计专利权纠纷", "福建", "败诉", "20000", "2000", "0.10"),
-    ("民间借贷纠纷", "黑龙江", "败诉", "9066", "415000", "45.78"),
-    ("点击了解更多", "江苏", "无法判断", "", "", ""),
-    ("买卖合同纠纷", "贵州", "败诉", "1400", "1030", "0.74"),
-    ("著作权权属、侵权纠纷", "海南", "败诉", "5377526.9", "5415.71", "0.00"),
-    ("民间借贷纠纷", "湖北", "败诉", "840", "4300", "5.12"),
-    ("侵害外观设计专利权纠纷", "山东", "部分胜诉", "14.4", "2000", "138.89"),
-    ("申请确认仲裁协议效力", "广东", "无法判断", "16800", "", ""),
-    ("民间借贷纠纷", "安徽", "败诉", "90000", "90000", "1.00"),
-    ("追偿权纠纷", "湖北", "无法判断", "", "5250.01", ""),
-    ("国内非涉外仲裁裁决", "海南", "无法判断", "", "", ""),
-    ("民间借贷纠纷", "山东", "败诉", "55000", "1176", "0.02"),
+    ("服务合同纠纷", "浙江", "败诉", "700000", "70000", "0.10"),
+    ("服务合同纠纷", "辽宁", "部分胜诉", "9999", "6000", "0.60"),
+    ("租赁合同纠纷", "辽宁", "无法判断", "12000", "36000", "3.00"),
 ]
 
 
@@ -48,46 +36,40 @@ def results(spark):
 
 
 def test_top_causes(results):
-    rows = results["top_causes"]
-    assert [(r.rank, r.cause, r.n) for r in rows[:3]] == [(1, "民间借贷纠纷", 9), (2, "侵害外观设计专利权纠纷", 2), (3, "点击了解更多", 2)]
-    assert len(rows) == 10 and all(r.n == 1 for r in rows[3:])
-    assert "(空)" in {r.cause for r in rows}
+    rows = [(r.rank, r.cause, r.n) for r in results["top_causes"]]
+    assert rows[:2] == [(1, "租赁合同纠纷", 4), (2, "服务合同纠纷", 2)]
+    assert {r[1:] for r in rows[2:]} == {("劳动争议", 1), ("(空)", 1)}
 
 
 def test_province_counts(results):
-    rows = results["province_counts"]
-    assert (rows[0].province, rows[0].n) == ("湖北", 3)
-    assert {r.province for r in rows[1:5]} == {"山东", "广东", "海南", "陕西"} and all(r.n == 2 for r in rows[1:5])
-    assert len(rows) == 14 and "(空)" in {r.province for r in rows}
+    assert {r.province: r.n for r in results["province_counts"]} == {"浙江": 3, "四川": 2, "辽宁": 2, "(空)": 1}
 
 
 def test_claim_bands(results):
-    assert [r.n for r in results["claim_bands"]] == [6, 5, 2, 2, 1]
+    assert [r.n for r in results["claim_bands"]] == [2, 2, 1, 1, 1]
     assert [r.bucket for r in results["claim_bands"]] == ["0–1万", "1–5万", "5–10万", "10–50万", "50万+"]
 
 
 def test_outcome_share(results):
-    assert [(r.outcome, r.n, r.pct) for r in results["outcome_share"]] == [
-        ("败诉", 13, 65.0), ("无法判断", 6, 30.0), ("部分胜诉", 1, 5.0)]
+    assert {r.outcome: (r.n, r.pct) for r in results["outcome_share"]} == dict.fromkeys(["原告胜诉", "部分胜诉", "败诉", "无法判断"], (2, 25.0))
 
 
 def test_win_rates(results):
     by_cause = {r.cause: (r.n, r.win_rate) for r in results["win_rate_by_cause"]}
-    assert by_cause == {"民间借贷纠纷": (9, 0.0), "侵害外观设计专利权纠纷": (2, 0.25), "买卖合同纠纷": (1, 0.0),
-                        "合同纠纷": (1, 0.0), "著作权权属、侵权纠纷": (1, 0.0)}
-    by_prov = {r.province: (r.n, r.win_rate) for r in results["win_rate_by_province"]}
-    assert by_prov["山东"] == (2, 0.25) and by_prov["湖北"] == (2, 0.0) and len(by_prov) == 12
+    assert by_cause == {"租赁合同纠纷": (3, 0.5), "劳动争议": (1, 1.0), "服务合同纠纷": (2, 0.25)}
+    by_province = {r.province: (r.n, r.win_rate) for r in results["win_rate_by_province"]}
+    assert by_province == {"浙江": (3, 0.5), "四川": (2, 0.5), "辽宁": (1, 0.5)}
 
 
 def test_summary(results):
     got = {r.metric: r.value for r in results["support_rate_summary"]}
-    assert got["有效条数"] == 15 and got["中位数"] == pytest.approx(0.80)
-    assert got["均值"] == pytest.approx(196.46 / 15) and got["最小"] == 0.0 and got["最大"] == 138.89
+    assert got["有效条数"] == 7 and got["中位数"] == pytest.approx(0.60)
+    assert got["均值"] == pytest.approx(6.45 / 7) and got["最小"] == 0.0 and got["最大"] == 3.0
 
 
 def test_histogram(results):
     rows = results["support_rate_histogram"]
-    assert [r.n for r in rows] == [5, 0, 0, 0, 0, 2, 1, 3, 0, 0, 1, 0, 0, 0, 3]
+    assert [r.n for r in rows] == [3, 0, 1, 1, 0, 1, 1]
     assert rows[0].lo == 0.0 and rows[-1].hi == 2.0
 
 

@@ -76,6 +76,27 @@ def test_connected_components_on_a_chain(spark):
     assert len(got) == 41 + 3 + 1
 
 
+def test_connected_components_of_long_chains_and_random_graphs(spark):
+    import random
+
+    rng = random.Random(3)
+    chain = [(i, i + 1) for i in range(1000, 1499)] + [(1499, 1)]
+    edges = chain + [(rng.randrange(2000, 2900), rng.randrange(2000, 2900)) for _ in range(420)]
+    parent = {x: x for e in edges for x in e if e[0] != e[1]}
+
+    def top(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a != b:
+            low, high = sorted((top(a), top(b)))
+            parent[high] = low
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert {r.node: r.component for r in graph.connected_components(df).collect()} == {x: top(x) for x in parent}
+
+
 def test_docket_families(spark):
     # Made-up texts citing docket numbers.
     rows = [("t1", "（2020）浙01民初1号 上诉 （2021）浙民终2号"), ("t2", "（2021）浙民终2号 再审 （2022）浙民再3号"),
