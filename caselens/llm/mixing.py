@@ -27,7 +27,7 @@ CAP = 3
 BLOCK_BITS = 10
 BLOCKS = 1 << BLOCK_BITS
 SHARDS = 64
-# Documents added to a source, each the longest that still fits.
+# Documents added to a source, each the one that comes closest to its target.
 FILLERS = 3
 # Up to this many bytes the plan of all sources is sent to every executor.
 SENT_BYTES = 32 << 20
@@ -114,8 +114,8 @@ def plan_mixture(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int
     until = {r.s: [r.until, r.open, []] for r in cuts.collect()}
     for _ in range(FILLERS):
         table = sized.sparkSession.createDataFrame([(s, u, o, e) for s, (u, o, e) in until.items()], "s string, until long, open double, extra array<long>")
-        fits = sized.join(table, sized.source.eqNullSafe(table.s)).filter((F.col("order") > F.col("until")) & (F.col("size") > 0) & (F.col("size") <= F.col("open")) & ~F.array_contains("extra", F.col("order")))
-        for r in fits.groupBy("s").agg(F.max(F.struct("size", "order")).alias("best")).collect():
+        fits = sized.join(table, sized.source.eqNullSafe(table.s)).filter((F.col("order") > F.col("until")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("open")) & ~F.array_contains("extra", F.col("order")))
+        for r in fits.groupBy("s").agg(F.min(F.struct(F.abs(F.col("open") - F.col("size")).alias("off"), "order", "size")).alias("best")).collect():
             until[r.s][1] -= r.best["size"]
             until[r.s][2].append(r.best.order)
 
