@@ -55,9 +55,11 @@ def resolve_url(link: Column, base: str = SEARCH_PAGE) -> Column:
     rest = s.substr(F.length(path) + 1, F.length(s))
     has_scheme = s.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
     network = s.startswith("//")
+    host = F.regexp_extract(path, "^//[^/]*", 0)
+    below = path.substr(F.length(host) + 1, F.length(path))
     resolved = (
         F.when(has_scheme, s)
-        .when(network, F.concat(F.lit(f"{b.scheme}:"), s))
+        .when(network, F.concat(F.lit(f"{b.scheme}:"), host, F.when(below == "", below).otherwise(remove_dot_segments(below)), rest))
         .when(path == "", F.concat(F.lit(origin + base_path), F.when(rest.startswith("?"), rest)
                                    .otherwise(F.concat(F.lit(base_query), rest))))
         .when(path.startswith("/"), F.concat(F.lit(origin), remove_dot_segments(path), rest))

@@ -7,7 +7,7 @@ the advisory content-container check parses HTML.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.pages import page_has_content
@@ -22,11 +22,6 @@ CHALLENGE_MARK = "waf_text_verify"  # verification pages redirect here
 NO_LINK, EXISTING, STORED, FAILED, PENDING = "no_link", "existing", "stored", "failed", "pending"
 
 
-def unique_attempts(attempts: DataFrame) -> DataFrame:
-    """An attempt record delivered twice counts once."""
-    return attempts.dropDuplicates(["attempt_id"])
-
-
 def attempt_flags(attempts: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
     """Add too_short, challenge_page and accepted to each attempt row."""
     too_short = F.col("html").isNull() | (F.length("html") < min_chars)
@@ -36,24 +31,32 @@ def attempt_flags(attempts: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataF
     )
 
 
+def checked_attempts(attempts: DataFrame, min_chars: int = MIN_PAGE_CHARS, **more: Column) -> DataFrame:
+    """One row per attempt with its flags, and ``more`` columns, but without
+    the page: flags are read off where the page is scanned, so no page body is
+    shuffled.  An attempt record delivered twice counts once."""
+    flagged = attempt_flags(attempts.withColumn("timed_out", F.col("html").isNull()), min_chars)
+    return flagged.withColumns(more).drop("html").dropDuplicates(["attempt_id"])
+
+
 def flag_fetched_pages(attempts: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
     """Per attempt: too short, a verification challenge, carrying a content
     container (advisory), and whether the page may be stored."""
-    flagged = attempt_flags(unique_attempts(attempts), min_chars)
-    return flagged.select(
+    content = F.coalesce(page_has_content(F.col("html")), F.lit(False))
+    return checked_attempts(attempts, min_chars, has_content=content).select(
         "attempt_id",
         "ordinal",
         "too_short",
         "challenge_page",
-        F.coalesce(page_has_content(F.col("html")), F.lit(False)).alias("has_content"),
+        "has_content",
         "accepted",
     )
 
 
 def fetch_retry_stats(attempts: DataFrame) -> DataFrame:
     """How attempts fare by attempt number."""
-    a = attempt_flags(unique_attempts(attempts))
-    timeout = F.col("html").isNull()
+    a = checked_attempts(attempts)
+    timeout = F.col("timed_out")
     return (
         a.groupBy("attempt")
         .agg(
@@ -70,7 +73,7 @@ def fetch_retry_stats(attempts: DataFrame) -> DataFrame:
 def challenge_rate_by_day(attempts: DataFrame) -> DataFrame:
     """Attempts per calendar day of fetching and the share that hit a
     verification challenge; a skewed clock counts on its own day."""
-    a = attempt_flags(unique_attempts(attempts))
+    a = checked_attempts(attempts)
     return (
         a.groupBy(F.to_date("fetched_at").alias("day"))
         .agg(F.count("*").alias("n_attempts"), F.count_if("challenge_page").alias("n_challenge"))
@@ -81,7 +84,7 @@ def challenge_rate_by_day(attempts: DataFrame) -> DataFrame:
 def fetch_latency_by_entry(attempts: DataFrame) -> DataFrame:
     """Per entry fetched successfully: the attempt number of the first
     accepted attempt and seconds from the earliest attempt to it."""
-    a = attempt_flags(unique_attempts(attempts))
+    a = checked_attempts(attempts)
     per_entry = a.groupBy("ordinal").agg(
         F.min("fetched_at").alias("first_at"),
         F.min(F.when(F.col("accepted"), F.struct("attempt", "fetched_at"))).alias("ok"),
@@ -120,9 +123,9 @@ def plan_page_fetches(
 def accepted_pages(attempts: DataFrame) -> DataFrame:
     """Per ordinal with attempts: the usable attempt with the lowest attempt
     number (ties: lowest attempt_id) as ``ok``, NULL when none was usable."""
-    a = attempt_flags(unique_attempts(attempts))
+    a = checked_attempts(attempts)
     return a.groupBy("ordinal").agg(
-        F.min(F.when(F.col("accepted"), F.struct("attempt", "attempt_id", "fetched_at", "html"))).alias("ok"),
+        F.min(F.when(F.col("accepted"), F.struct("attempt", "attempt_id", "fetched_at"))).alias("ok"),
         F.lit(True).alias("_tried"),
     )
 
@@ -191,15 +194,16 @@ def failure_log(batch: DataFrame) -> DataFrame:
     )
 
 
-def new_store_rows(batch: DataFrame) -> DataFrame:
+def new_store_rows(batch: DataFrame, attempts: DataFrame) -> DataFrame:
     """Page-store rows for the entries stored in this batch: the accepted
-    page, its UTF-8 size and the time it was fetched."""
-    return batch.filter(F.col("status") == STORED).select(
-        "source_file",
-        "url",
-        F.col("ok.html").alias("html"),
-        F.octet_length(F.col("ok.html")).cast("bigint").alias("size_bytes"),
-        F.col("ok.fetched_at").alias("stored_at"),
+    page, its UTF-8 size and the time it was fetched.  Only here are page
+    bodies joined to the batch."""
+    stored = batch.filter(F.col("status") == STORED).select(
+        "source_file", "url", F.col("ok.attempt_id").alias("attempt_id"), F.col("ok.fetched_at").alias("stored_at")
+    )
+    pages = attempt_flags(attempts).filter("accepted").select("attempt_id", "html").dropDuplicates(["attempt_id"])
+    return stored.join(pages, "attempt_id").select(
+        "source_file", "url", "html", F.octet_length("html").cast("bigint").alias("size_bytes"), "stored_at"
     )
 
 

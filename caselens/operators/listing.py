@@ -16,6 +16,7 @@ from caselens.functions.pages import result_page_links
 from caselens.functions.text import strip
 from caselens.functions.urls import SEARCH_PAGE, SITE_ORIGIN, file_key, resolve_url
 from caselens.operators.common import any_of, with_total
+from caselens.session import stored
 
 LISTING_FIELDS = ("case_no", "court", "judgment_date", "list_title", "link")
 
@@ -112,7 +113,8 @@ def number_in_crawl_order(rows: DataFrame) -> DataFrame:
 
 def dedupe_listing(hits: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """Every run's hits, all pages, first occurrence per key, numbered."""
-    survivors = first_per_key(listing_fields(hits, origin))
+    # Numbering reads the survivors twice, so they are written once.
+    survivors = stored(first_per_key(listing_fields(hits, origin)), "listing")
     return number_in_crawl_order(survivors).select(
         "run_id", "ordinal", "page_no", "row_no", *LISTING_FIELDS
     )

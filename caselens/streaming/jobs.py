@@ -150,7 +150,7 @@ def fetch_status_updates(attempt_stream: DataFrame) -> DataFrame:
     success time.  A re-delivered record is dropped by the dedupe state on
     attempt_id whenever it arrives; late records still count because every
     aggregate is order-free."""
-    a = ingest.attempt_flags(attempt_stream.dropDuplicates(["attempt_id"]))
+    a = ingest.checked_attempts(attempt_stream)
     return a.groupBy("ordinal").agg(
         F.count("*").alias("n_attempts"),
         F.max(F.col("accepted").cast("int")).alias("_ok"),

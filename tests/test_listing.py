@@ -142,6 +142,11 @@ def test_resolve_random_links(spark):
         if not t:
             assert i not in got
             continue
+        if t.startswith("//"):
+            # urljoin keeps dot segments behind a host, so it gets the path alone.
+            host, _, path = t[2:].partition("/")
+            assert got[i] == urljoin(f"https://{host}/", f"/{path}"), s
+            continue
         assert got[i] == (t if t.startswith("http") else urljoin(listing.SEARCH_PAGE, t)), s
 
 

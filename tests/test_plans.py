@@ -44,3 +44,16 @@ def test_reports_read_only_needed_columns(spark, sf01):
 def test_reports_aggregate_before_the_shuffle(spark, sf01):
     plan = _plan(queries.court_level_mix(spark, sf01))
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("name", ["ingest_status", "ingest_totals", "failure_log", "fetch_retry_stats", "fetch_latency_by_entry"])
+def test_page_bodies_stay_out_of_fetch_aggregates(spark, sf01, name):
+    plan = _plan(getattr(queries, name)(spark, sf01))
+    assert not [x for x in plan.splitlines() if ("Aggregate" in x or "Sort " in x) and "html" in x]
+
+
+def test_report_overview_scans_once_per_report(spark, sf01):
+    from caselens.plans import queries
+
+    initial = _plan(queries.analyze_cases(spark, sf01)).split("== Initial Plan ==")[-1]
+    assert initial.count("FileScan") <= 11
