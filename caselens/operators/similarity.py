@@ -3,9 +3,10 @@
 Exact all-pairs similarity join with prefix filtering: order every shingle
 by how many texts contain it (rarest first).  Two sets with Jaccard at least
 ``t`` must share one of the first ``|A| - ceil(t * |A|) + 1`` shingles of
-each set, so joining texts on those prefix shingles yields every qualifying
+each set, so joining texts on (hashes of) those prefix shingles yields every qualifying
 pair without comparing all pairs, and the rare shingles chosen as prefixes
-keep each join key's group small.  Candidates are then checked exactly.
+keep each join key's group small.  Candidates are then checked exactly, on
+the shingles themselves.
 
 Texts with identical shingle sets are collapsed to one representative first,
 so a text copied many times costs one row in the join; its copies are added
@@ -15,48 +16,43 @@ cluster).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.text import main_text
 from caselens.operators.graph import connected_components
+from caselens.session import stored
 
 SHINGLE = 5
 THRESHOLD = 0.9
 
 
-def shingle_sets(corpus: DataFrame, k: int = SHINGLE) -> DataFrame:
-    """``(source_file, digest, shingles, n)``: the set of k-character
-    substrings of each main text, and a digest of the text; texts shorter
-    than k are left out."""
-    text = main_text("text")
-    df = corpus.select("source_file", text.alias("t")).filter(F.length("t") >= k)
-    # A zero-width lookahead matches at every position and captures the next
-    # k characters, so one linear regex pass yields every k-gram in order
-    # (a substring per position would rescan the UTF-8 text each time).
-    grams = F.array_distinct(F.regexp_extract_all(F.col("t"), F.lit(f"(?s)(?=(.{{{k}}}))"), 1))
-    return df.select("source_file", F.sha2("t", 256).alias("digest"), grams.alias("shingles")).withColumn(
-        "n", F.size("shingles")
-    )
-
-
-def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collapse identical texts: ``reps(rep, shingles, n)`` and
-    ``members(source_file, rep)`` where ``rep`` is the smallest file name
-    with that text.  Distinct texts that happen to share a shingle set stay
-    apart and are found as a pair of similarity 1.  The shingle sets are
-    built once and checkpointed, so the representatives, read by both the
-    candidate and the verification step, are one aggregation over it."""
-    keyed = sets.checkpoint()
-    reps = keyed.groupBy("digest").agg(
-        F.min(F.struct("source_file", "shingles", "n")).alias("_r")
-    ).select("digest", F.col("_r.source_file").alias("rep"), F.col("_r.shingles").alias("shingles"), F.col("_r.n").alias("n"))
-    members = keyed.select("source_file", "digest").join(reps.select("digest", "rep"), "digest").drop("digest")
+def shingles(text: Column, k: int = SHINGLE) -> Column:
+    """The distinct k-character substrings of a text.  The lookahead captures
+    the next k characters and the dot then moves on by one whole character,
+    so one linear pass finds them all, also beyond the basic plane (a substring
+    per position would rescan the UTF-8 text each time)."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{k}}}))."), 1))
+
+
+def _representatives(corpus: DataFrame, k: int = SHINGLE) -> tuple[DataFrame, DataFrame]:
+    """Collapse identical texts: ``reps(rep, text, hashes, n)``, with the
+    hashes of the text's ``n`` shingles, and ``members(source_file, rep)``,
+    where ``rep`` is the smallest file name with that text.  Texts shorter
+    than k are left out.  Distinct texts that happen to share a shingle set
+    stay apart and are found as a pair of similarity 1."""
+    texts = corpus.select("source_file", main_text("text").alias("text")).filter(F.length("text") >= k)
+    texts = texts.withColumn("digest", F.sha2("text", 256))
+    one = texts.groupBy("digest").agg(F.min(F.struct("source_file", "text")).alias("_r"))
+    one = one.select("digest", F.col("_r.source_file").alias("rep"), F.col("_r.text").alias("text"))
+    hashed = one.withColumn("hashes", F.transform(shingles(F.col("text"), k), lambda x: F.xxhash64(x)))
+    reps = stored(hashed.withColumn("n", F.size("hashes")), "texts")
+    members = texts.select("source_file", "digest").join(reps.select("digest", "rep"), "digest").drop("digest")
     return reps.drop("digest"), members
 
 
 def _candidate_pairs(reps: DataFrame, t: float) -> DataFrame:
-    tokens = reps.select("rep", "n", F.explode("shingles").alias("tok"))
+    tokens = reps.select("rep", "n", F.explode("hashes").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count("*").alias("df"))
     ranked = tokens.join(freq, "tok").withColumn(
         "pos", F.row_number().over(Window.partitionBy("rep").orderBy("df", "tok"))
@@ -86,18 +82,18 @@ def similar_representatives(reps: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """``(rep_a, rep_b, similarity)`` for representative pairs with exact
     Jaccard similarity at least ``t``."""
     cands = _candidate_pairs(reps, t)
-    sa = reps.select(F.col("rep").alias("rep_a"), F.col("shingles").alias("sa"), F.col("n").alias("na"))
-    sb = reps.select(F.col("rep").alias("rep_b"), F.col("shingles").alias("sb"), F.col("n").alias("nb"))
-    joined = cands.join(sa, "rep_a").join(sb, "rep_b")
-    inter = F.size(F.array_intersect("sa", "sb"))
-    sim = inter / (F.col("na") + F.col("nb") - inter)
+    a = reps.select(F.col("rep").alias("rep_a"), F.col("text").alias("text_a"), F.col("n").alias("na"))
+    b = reps.select(F.col("rep").alias("rep_b"), F.col("text").alias("text_b"), F.col("n").alias("nb"))
+    both = F.size(F.array_intersect(shingles(F.col("text_a")), shingles(F.col("text_b"))))
+    joined = cands.join(a, "rep_a").join(b, "rep_b").select("rep_a", "rep_b", "na", "nb", both.alias("both"))
+    sim = F.col("both") / (F.col("na") + F.col("nb") - F.col("both"))
     return joined.select("rep_a", "rep_b", sim.alias("similarity")).filter(F.col("similarity") >= t)
 
 
 def near_duplicate_pairs(corpus: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """``(file_a, file_b, similarity)``, file_a < file_b, for every pair of
     texts whose 5-gram Jaccard similarity is at least ``t``."""
-    reps, members = _representatives(shingle_sets(corpus))
+    reps, members = _representatives(corpus)
     rep_pairs = similar_representatives(reps, t)
     ma = members.select(F.col("source_file").alias("fa"), F.col("rep").alias("rep_a"))
     mb = members.select(F.col("source_file").alias("fb"), F.col("rep").alias("rep_b"))
@@ -116,7 +112,7 @@ def near_duplicate_clusters(corpus: DataFrame, t: float = THRESHOLD) -> DataFram
     """``(source_file, cluster_id, cluster_size)`` for texts in a cluster of
     two or more: connected components of the similarity >= ``t`` graph.
     Copies join their representative's cluster without forming pairs."""
-    reps, members = _representatives(shingle_sets(corpus))
+    reps, members = _representatives(corpus)
     edges = similar_representatives(reps, t).select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst"))
     comp = connected_components(edges, reps.select(F.col("rep").alias("node")))
     files = members.join(comp, members.rep == comp.node).select("source_file", "component")

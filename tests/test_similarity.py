@@ -20,6 +20,8 @@ def _texts():
             ("f", "短"), ("g", None), ("h", base[:200] + "丙" + base[201:]), ("i", "".join(rng.choice(alphabet) for _ in range(350)))]
     rows += [("k", base[:100] + "\r\n" + base[100:]), ("l", base[:100] + "\n" + base[100:]),
              ("m", other[:150] + "\n\n" + other[150:])]
+    # Characters outside the basic plane count as one.
+    rows += [("r1", "𠮷" + other[:60]), ("r2", "𠮷" + other[:60] + "甲𠮷")]
     chain = base
     for k in range(4):
         pos = 50 + 80 * k
