@@ -5,9 +5,9 @@ width is fixed however large the corpus grows) and train a distributed
 linear model.  A fixed slice of files, chosen by a hash of the file name,
 is never trained on, so quality can be measured on it.
 
-* Outcome: predicts the reviewed outcome from the sentences of the main
-  text that speak about the claims (支持, 驳回, 诉请, 诉讼请求), with the
-  rule outcome as an extra feature, so the model starts from the rules and
+* Outcome: predicts the reviewed outcome from the whole main text, with the
+  sentences that speak about the claims (支持, 驳回, 诉请, 诉讼请求) and the
+  rule outcome as extra features, so the model starts from the rules and
   learns where reviewers disagree with them.
 * Cause of action: fills in a missing or furniture cause from the title and
   the main text.
@@ -26,8 +26,6 @@ from caselens.functions import rules as R
 
 FURNITURE_CAUSE = "点击了解更多"  # "click for more": page furniture, not a cause
 HASH_FEATURES = 1 << 12
-# A learned cause vocabulary larger than this is not broadcast.
-MAX_BROADCAST_CAUSES = 100_000
 
 
 def held_out(file_col: str, digits: str) -> F.Column:
@@ -64,9 +62,9 @@ def claim_sentences(text: F.Column) -> F.Column:
 
 def outcome_features(docs: DataFrame) -> DataFrame:
     """``docs`` has source_file and text; adds the rule outcome and the
-    claim sentences."""
+    claim sentences to the text."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("source_file", R.outcome(text).alias("rule_outcome"), claim_sentences(text).alias("ruling"))
+    return docs.select("source_file", R.outcome(text).alias("rule_outcome"), claim_sentences(text).alias("ruling"), text.alias("text"))
 
 
 def _indexed(train: DataFrame, col: str):
@@ -79,12 +77,14 @@ def train_outcome_model(train: DataFrame):
     fitted pipeline and its class labels."""
     train, labels = _indexed(train, "label_text")
     gram_stages, gram_cols = _ngram_stages("ruling", "r")
+    text_stages, text_cols = _ngram_stages("text", "t")
     stages = [
         StringIndexer(inputCol="rule_outcome", outputCol="rule_idx", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=["rule_idx"], outputCols=["rule_vec"], handleInvalid="keep"),
         *gram_stages,
-        VectorAssembler(inputCols=["rule_vec", *gram_cols], outputCol="features"),
+        *text_stages,
+        VectorAssembler(inputCols=["rule_vec", *gram_cols, *text_cols], outputCol="features"),
         LogisticRegression(maxIter=40, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
     ]
     return Pipeline(stages=stages).fit(train), labels
@@ -139,14 +139,12 @@ def match_titles(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     most often, then the smaller name); NULL when the title names none.
 
     Titles of judgments name their cause ("甲与乙<cause>一审民事判决书"), and
-    longest-match keeps 买卖合同纠纷 from being read as 合同纠纷.  The
-    vocabulary is a small table of distinct causes; it is broadcast only
-    when its size is checked to be below MAX_BROADCAST_CAUSES."""
-    n_causes = vocab.count()
-    side = F.broadcast(vocab) if n_causes <= MAX_BROADCAST_CAUSES else vocab
-    hits = docs.select("source_file", "title").join(
-        side, F.coalesce(F.col("title"), F.lit("")).contains(F.col("cause"))
-    )
+    longest-match keeps 买卖合同纠纷 from being read as 合同纠纷.  Every part
+    of a title that is as long as some cause is looked up by equality."""
+    lengths = [r.n for r in vocab.select(F.length("cause").alias("n")).distinct().collect()]
+    at = docs.select("source_file", "title", F.explode(F.sequence(F.lit(1), F.greatest(F.length("title"), F.lit(1)))).alias("at"))
+    parts = at.select("source_file", F.explode(F.array(*[F.col("title").substr(F.col("at"), F.lit(n)) for n in sorted(lengths)])).alias("cause"))
+    hits = parts.distinct().join(vocab, "cause")
     best = hits.groupBy("source_file").agg(
         F.max(F.struct(F.length("cause").alias("len"), F.col("seen"), (-F.hash("cause")).alias("h"), "cause")).alias("_b")
     )

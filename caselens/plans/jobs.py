@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from caselens.functions.text import blank_to_null, wall_micros
 from caselens.operators import clean, ingest, listing, reports
 from caselens.operators.documents import parse_documents, readable_pages
-from caselens.operators.facts import with_case_facts
-from caselens.session import scratch_dir
+from caselens.operators.facts import parse_corpus_cases, with_case_facts
+from caselens.session import stored
 from caselens.sources import files
 
 CASE_COLUMNS = (
@@ -57,19 +57,27 @@ def parse_cases(page_store: DataFrame) -> DataFrame:
     return cases_from_documents(parse_documents(readable_pages(page_store)))
 
 
-def write_cases(cases: DataFrame, csv_path: str, json_path: str) -> None:
-    """Write the case table as UTF-8 CSV (ordered by file) and JSON lines.
-    Fails when there is nothing to write."""
+def write_cases(cases: DataFrame, csv_path: str, json_path: str) -> DataFrame:
+    """Write the case table as UTF-8 CSV (ordered by file) and JSON lines,
+    with the published Chinese column names and plain amounts.  Pages are
+    parsed once, into an intermediate table that both files are written from
+    and that is returned.  Fails when there is nothing to write."""
+    cases = stored(cases, "cases")
     if cases.isEmpty():
         raise ValueError("no pages to parse")
-    files.write_csv(cases, csv_path, order_by="source_file")
-    files.write_json(cases, json_path)
+    published = files.with_published_names(case_strings(cases, *clean.CASE_FIELDS, "source_file", "title", "claim_snippet", "parse_error"))
+    files.write_csv(published, csv_path, order_by="source_file")
+    files.write_json(published, json_path)
+    return cases
 
 
 def run_parse_cases(spark: SparkSession, store_path: str, csv_path: str, json_path: str) -> DataFrame:
-    cases = parse_cases(spark.read.parquet(store_path))
-    write_cases(cases, csv_path, json_path)
-    return cases
+    return write_cases(parse_cases(spark.read.parquet(store_path)), csv_path, json_path)
+
+
+def run_parse_corpus(corpus: DataFrame, path: str) -> None:
+    """Write the case table of a plain-text corpus as Parquet."""
+    parse_corpus_cases(corpus).write.parquet(path)
 
 
 # -- J2: export ----------------------------------------------------------------
@@ -83,7 +91,7 @@ def run_export_cases(spark: SparkSession, case_export: DataFrame, csv_path: str,
     CSV file (opened directly by spreadsheet tools thanks to the BOM); no
     separate binary workbook writer is bundled."""
     out = clean.export_cases(case_export, export_time(at))
-    files.write_csv(out, csv_path)
+    files.write_csv(files.with_published_names(out), csv_path)
     return out
 
 
@@ -130,15 +138,15 @@ def run_analysis(case_export: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
 
 def analysis_overview(case_export: DataFrame) -> DataFrame:
-    """All eight result tables as one long table (report, key, value)."""
+    """All eight result tables as one long table (report, key, measure,
+    value), one branch for each table."""
     parts = []
     for name, df in analyze_cases(case_export).items():
         key_cols = [c for c in df.columns if c not in ("n", "pct", "win_rate", "value", "lo", "hi")]
         val_cols = [c for c in df.columns if c not in key_cols]
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
-        for v in val_cols:
-            parts.append(df.select(F.lit(name).alias("report"), key.alias("key"), F.lit(v).alias("measure"),
-                                   F.col(v).cast("double").alias("value")))
+        values = F.array(*[F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("value")) for v in val_cols])
+        parts.append(df.select(F.lit(name).alias("report"), key.alias("key"), F.inline(values)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -165,8 +173,8 @@ def case_table_from_export(case_export: DataFrame) -> DataFrame:
     )
 
 
-def cases_as_export_strings(cases: DataFrame, at: str) -> DataFrame:
-    """Typed case rows in the exported string form: blank for missing,
+def case_strings(cases: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of typed case rows as published strings: blank for missing,
     amounts without a trailing .0, the rate with two decimals."""
     def amount(c):
         d = F.col(c).cast("decimal(38,10)").cast("string")
@@ -181,10 +189,7 @@ def cases_as_export_strings(cases: DataFrame, at: str) -> DataFrame:
         "judgment_amount": amount("judgment_amount"),
         "support_rate": F.coalesce(F.regexp_replace(F.format_number("support_rate", 2), ",", ""), F.lit("")),
     }
-    return cases.select(
-        *[cols.get(c, text(c)).alias(c) for c in clean.CASE_FIELDS], text("source_file").alias("source_file"),
-        text("title").alias("title"), F.lit(at).alias("exported_at"),
-    )
+    return cases.select(*[cols[c].alias(c) if c in cols else text(c).alias(c) for c in columns])
 
 
 def upsert_case_table(case_export: DataFrame, page_store: DataFrame, at: str) -> DataFrame:
@@ -193,8 +198,8 @@ def upsert_case_table(case_export: DataFrame, page_store: DataFrame, at: str) ->
     existing = case_table_from_export(case_export)
     known = existing.select("source_file", F.lit(True).alias("known")).distinct()
     parsed = parse_cases(page_store).join(known, "source_file", "left")
-    fresh = cases_as_export_strings(parsed.filter(F.col("parse_error").isNull() | F.col("known").isNull()), at)
-    return upsert_cases(existing, fresh)
+    fresh = case_strings(parsed.filter(F.col("parse_error").isNull() | F.col("known").isNull()), *clean.CASE_FIELDS, "source_file", "title")
+    return upsert_cases(existing, clean.stamp_export(fresh, at))
 
 
 # -- fetch batches -------------------------------------------------------------
@@ -214,10 +219,8 @@ def run_ingest_batch(
     back into the statuses."""
     store = spark.read.parquet(store_path)
     batch = ingest.ingest_batch(listing_df, attempts, store, base)
-    frozen_path = scratch_dir(spark, "ingest-batch")
-    batch.write.parquet(frozen_path)
-    frozen = spark.read.parquet(frozen_path)
-    files.append_pages(ingest.new_store_rows(frozen), store_path)
+    frozen = stored(batch, "ingest-batch")
+    files.append_pages(ingest.new_store_rows(frozen, attempts), store_path)
     files.append_failures(ingest.failure_log(frozen), failure_log)
     totals = ingest.ingest_totals(frozen).first().asDict()
     return frozen.select("ordinal", "status", "source_file", "url"), totals
@@ -247,9 +250,11 @@ def write_listings(listings: DataFrame, out_dir: str, preview: int = PREVIEW_ENT
     files.write_json(listing.head_listing(listings, preview), f"{out}/preview", partition_by="run_id")
 
 
-def outcome_rule_labels(page_store: DataFrame) -> DataFrame:
-    """source_file and outcome as the case parser gives it."""
-    return parse_cases(page_store).select("source_file", "outcome", "claim_amount")
+def outcome_rule_labels(page_store: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """source_file, outcome and claim as the case parser gives them, for the
+    files of ``reviewed``; no other page is parsed."""
+    pages = page_store.join(reviewed.select("source_file").distinct(), "source_file", "left_semi")
+    return parse_cases(pages).select("source_file", "outcome", "claim_amount")
 
 
 def reviewed_value(review_labels: DataFrame, col: str) -> DataFrame:
@@ -267,7 +272,7 @@ def reviewed_value(review_labels: DataFrame, col: str) -> DataFrame:
 def rule_accuracy_vs_review(page_store: DataFrame, review_labels: DataFrame) -> DataFrame:
     """Confusion matrix of the outcome rules against reviewed outcomes."""
     checked = reviewed_value(review_labels, "checked_outcome")
-    rules = outcome_rule_labels(page_store)
+    rules = outcome_rule_labels(page_store, checked)
     both = rules.join(checked, "source_file")
     return both.groupBy(F.col("outcome").alias("rule_outcome"), "checked_outcome").agg(F.count("*").alias("n"))
 
@@ -276,7 +281,7 @@ def claim_extraction_error(page_store: DataFrame, review_labels: DataFrame) -> D
     """How often the extracted claim equals, misses or differs from the
     reviewed amount."""
     checked = reviewed_value(review_labels, "checked_claim_amount")
-    both = outcome_rule_labels(page_store).join(checked, "source_file")
+    both = outcome_rule_labels(page_store, checked).join(checked, "source_file")
     got, want = F.col("claim_amount"), F.col("checked_claim_amount")
     return both.agg(
         F.count("*").alias("n_checked"),
@@ -290,7 +295,7 @@ def reviewer_agreement(page_store: DataFrame, review_labels: DataFrame) -> DataF
     """Per reviewer: outcome reviews of stored pages and agreement with the
     rules."""
     reviews = review_labels.filter(F.col("checked_outcome").isNotNull()).dropDuplicates()
-    both = reviews.join(outcome_rule_labels(page_store), "source_file")
+    both = reviews.join(outcome_rule_labels(page_store, reviews), "source_file")
     return (
         both.groupBy("reviewer")
         .agg(F.count("*").alias("n_reviews"), F.count_if(F.col("checked_outcome") == F.col("outcome")).alias("n_agree"))
@@ -303,7 +308,13 @@ def listing_page_mismatch(listing_df: DataFrame, page_store: DataFrame, base: st
     the same URL."""
     from caselens.functions.text import strip
 
-    pages = page_store.groupBy("url").agg(
+    entries = listing_df.select(
+        "ordinal",
+        listing.resolve_url(F.col("link"), base).alias("url"),
+        blank_to_null(strip(F.col("case_no"))).alias("listing_case_no"),
+        blank_to_null(strip(F.col("court"))).alias("listing_court"),
+    ).filter(F.col("url").isNotNull())
+    pages = page_store.join(entries.select("url").distinct(), "url", "left_semi").groupBy("url").agg(
         F.min(F.struct(
             (-F.col("size_bytes")).alias("s"),
             (-wall_micros("stored_at")).alias("t"),
@@ -313,12 +324,6 @@ def listing_page_mismatch(listing_df: DataFrame, page_store: DataFrame, base: st
     meta = parse_documents(pages, keep=("url",)).select(
         "url", blank_to_null(F.col("case_no")).alias("page_case_no"), blank_to_null(F.col("court")).alias("page_court")
     )
-    entries = listing_df.select(
-        "ordinal",
-        listing.resolve_url(F.col("link"), base).alias("url"),
-        blank_to_null(strip(F.col("case_no"))).alias("listing_case_no"),
-        blank_to_null(strip(F.col("court"))).alias("listing_court"),
-    ).filter(F.col("url").isNotNull())
     both = entries.join(meta, "url")
     return both.select(
         "ordinal", "url", "listing_case_no", "page_case_no", "listing_court", "page_court",
@@ -335,18 +340,14 @@ def outcome_classifier(page_store: DataFrame, review_labels: DataFrame) -> DataF
     from caselens.operators import models
 
     docs = parse_documents(readable_pages(page_store)).select("source_file", "text")
-    feats = models.outcome_features(docs).persist()
+    feats = stored(models.outcome_features(docs), "features")
     reviewed = reviewed_value(review_labels, "checked_outcome").withColumnRenamed("checked_outcome", "label_text")
-    train = feats.join(reviewed, "source_file").filter(~models.held_out("source_file", "012")).persist()
+    train = feats.join(reviewed, "source_file").filter(~models.held_out("source_file", "012"))
     if train.select("label_text").distinct().limit(2).count() < 2:
         # Too few reviews to learn from: fall back to the rules.
-        train.unpersist()
-        feats.unpersist()
         return feats.select("source_file", F.col("rule_outcome").alias("predicted_outcome"),
                             F.lit(1.0).alias("confidence"))
     model = models.train_outcome_model(train)
-    train.unpersist()
-    feats.unpersist()
     return models.predict_outcomes(model, feats)
 
 
@@ -356,7 +357,7 @@ def cause_classifier(page_store: DataFrame) -> DataFrame:
     measure accuracy."""
     from caselens.operators import models
 
-    docs = parse_documents(readable_pages(page_store)).select("source_file", "text", "title", "cause").persist()
+    docs = stored(parse_documents(readable_pages(page_store)).select("source_file", "text", "title", "cause"), "documents")
     labelled = (F.col("cause") != "") & (F.col("cause") != models.FURNITURE_CAUSE)
     ho = models.held_out("source_file", "01")
     feats = models.cause_features(docs)
@@ -365,13 +366,9 @@ def cause_classifier(page_store: DataFrame) -> DataFrame:
     if train.select("cause").distinct().limit(2).count() < 2:
         fallback = train.select(F.first("cause", ignorenulls=True).alias("c")).first()
         guess = fallback.c if fallback is not None else None
-        docs.unpersist()
         return targets.select("source_file", F.lit(guess).cast("string").alias("predicted_cause"), "held_out")
-    train = train.persist()
     by_title = models.match_titles(targets, models.cause_vocabulary(train))
     model = models.train_cause_model(train)
-    train.unpersist()
-    docs.unpersist()
     by_text = models.predict_causes(model, targets).select("source_file", "predicted_cause", "held_out")
     return by_text.join(by_title, "source_file", "left").select(
         "source_file", F.coalesce("title_cause", "predicted_cause").alias("predicted_cause"), "held_out"

@@ -10,16 +10,37 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.session import hadoop_fs
 
 BOM = "\ufeff"  # UTF-8 byte-order mark
 
-LISTING_SCHEMA = (
-    "case_no string, court string, judgment_date string, list_title string, link string"
-)
+# Names that saved listings use for their fields.
+LISTING_NAMES = {"case_no": "案号", "court": "受理法院", "judgment_date": "裁判日期", "list_title": "列表标题", "link": "链接"}
+
+# Column names of the published case table.
+CASE_NAMES = {
+    "case_no": "案号", "cause": "案由", "claim_amount": "诉请标的额", "judgment_amount": "判决标的额",
+    "support_rate": "标的支持率", "outcome": "是否胜诉", "court": "受理法院", "province": "所在省份",
+    "trial_days": "审理天数", "defendant_absent": "被告是否缺席", "esign_validity": "是否明确论述腾讯电子签效力",
+    "plaintiff_counsel": "原告有无代理", "public_notice": "法院有无公告送达", "title": "文书标题",
+    "claim_snippet": "raw_标的片段", "exported_at": "导出时间",
+}
+
+LISTING_SCHEMA = ", ".join(f"{c} string" for c in LISTING_NAMES)
+SAVED_SCHEMA = ", ".join(f"`{c}` string" for c in (*LISTING_NAMES, *LISTING_NAMES.values()))
+
+
+def with_published_names(cases: DataFrame) -> DataFrame:
+    """A case table under its published Chinese column names."""
+    return cases.withColumnsRenamed(CASE_NAMES)
+
+
+def _listing_fields(entry: str) -> list[Column]:
+    """The fields of a saved entry, under either kind of name."""
+    return [F.coalesce(F.col(f"{entry}.{c}"), F.col(f"{entry}.{saved}")).alias(c) for c, saved in LISTING_NAMES.items()]
 
 
 # -- sources -----------------------------------------------------------------
@@ -46,17 +67,18 @@ def read_pages(spark: SparkSession, folder: str, glob: str = "*.html") -> DataFr
 
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
     """A listing saved as one JSON array.  Every element uses up a 1-based
-    ordinal; an element that is not an object gives a row of NULLs.  Anything
-    but an array fails the read."""
+    ordinal; an element that is not an object gives a row of NULLs.  Fields may
+    have English names or those of ``LISTING_NAMES``.  Anything but an array
+    fails the read."""
     whole = spark.read.option("wholetext", "true").text(path)
     arr = F.from_json(F.col("value"), "array<string>")
     checked = whole.select(
         F.when(arr.isNull(), F.raise_error(F.lit(f"listing {path} is not a JSON array"))).otherwise(arr).alias("a")
     )
     elems = checked.select(F.posexplode("a").alias("i", "e"))
-    obj = F.when(F.trim(F.col("e")).startswith("{"), F.from_json(F.col("e"), LISTING_SCHEMA))
+    obj = F.when(F.trim(F.col("e")).startswith("{"), F.from_json(F.col("e"), SAVED_SCHEMA))
     return elems.select((F.col("i") + 1).cast("bigint").alias("ordinal"), obj.alias("o")).select(
-        "ordinal", "o.*"
+        "ordinal", *_listing_fields("o")
     )
 
 
@@ -72,7 +94,8 @@ def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_cases_csv(spark: SparkSession, path: str) -> DataFrame:
     """An exported case table: all strings, header row, multi-line quoted
-    cells, blanks kept as empty strings."""
+    cells, blanks kept as empty strings.  Published Chinese column names become
+    the English ones that the reports read."""
     df = (
         spark.read.option("header", "true")
         .option("multiLine", "true")
@@ -81,7 +104,8 @@ def read_cases_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
-    names = [c.lstrip(BOM) for c in df.columns]
+    english = {published: c for c, published in CASE_NAMES.items()}
+    names = [english.get(c.lstrip(BOM), c.lstrip(BOM)) for c in df.columns]
     return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(n) for c, n in zip(df.columns, names)])
 
 

@@ -56,3 +56,26 @@ def test_read_pages_folder(spark, tmp_out):
     rows = files.read_pages(spark, folder).collect()
     assert [r.source_file for r in rows] == ["a.html"]
     assert rows[0].html.startswith("<p>x\ny</p>") and rows[0].size_bytes == 12
+
+
+def test_case_table_is_published_with_chinese_names_and_plain_amounts(spark, tmp_out):
+    from caselens.plans import jobs
+
+    row = {"case_no": "（2024）浙01民初1号", "claim_amount": 12000000.0, "judgment_amount": 0.5, "support_rate": 0.1, "trial_days": 31, "source_file": "a.html"}
+    cases = spark.createDataFrame([row], jobs.CASE_SCHEMA)
+    csv_path, json_path = os.path.join(tmp_out, "csv"), os.path.join(tmp_out, "json")
+    jobs.write_cases(cases, csv_path, json_path)
+    header = "".join(open(p, encoding="utf-8-sig").readline() for p in glob.glob(os.path.join(csv_path, "part-*.csv")))
+    assert header.startswith("案号,案由,诉请标的额,判决标的额,标的支持率,")
+    back = files.read_cases_csv(spark, csv_path).first()
+    assert (back.claim_amount, back.judgment_amount, back.support_rate, back.trial_days, back.cause) == ("12000000", "0.5", "0.10", "31", "")
+    assert spark.read.json(json_path).first()["诉请标的额"] == "12000000"
+
+
+def test_saved_listing_with_chinese_names(spark, tmp_out):
+    # A made-up listing: one entry under each kind of name, and one that is no object.
+    path = os.path.join(tmp_out, "listing.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('[{"案号": "一号", "受理法院": "甲法院", "裁判日期": "2024-01-02", "列表标题": "标题", "链接": "/a"}, 7, {"case_no": "二号", "link": "/b"}]')
+    rows = [tuple(r) for r in files.read_listing_json(spark, path).orderBy("ordinal").collect()]
+    assert rows == [(1, "一号", "甲法院", "2024-01-02", "标题", "/a"), (2, None, None, None, None, None), (3, "二号", None, None, None, "/b")]
