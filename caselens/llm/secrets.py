@@ -12,7 +12,7 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +26,8 @@ NAMED = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
+# The last line of a key may be of any length.
+LAST_LINE = re.compile(r"\r?\n[A-Za-z0-9+/]{1,15}={0,2}(?![A-Za-z0-9+/=])")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 HEX_KEY = re.compile(r"[0-9A-Fa-f]{48,}")
 # In the order in which spans with one start are listed.
@@ -101,6 +103,14 @@ def is_signed_token(text: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str)
 
 
+def _key_end(text: str, found: re.Match, is_key: Callable[[bytes], bool]) -> int | None:
+    """Where the key ends that begins with ``found``, with or without a short
+    last line; None if it is no key."""
+    last = LAST_LINE.match(text, found.end())
+    ends = [last.end(), found.end()] if last else [found.end()]
+    return next((end for end in ends if is_key(_decoded(text[found.start() : end]))), None)
+
+
 def find_secrets(text: str) -> list[Span]:
     """All spans of a text in code points, by start, then kind."""
     found = []
@@ -113,10 +123,10 @@ def find_secrets(text: str) -> list[Span]:
         found += [Span(m.start(), 3, m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     for m in ENCODED.finditer(text):
         # DER opens with a sequence ("M"), SSH with a length ("AAAA") or its name.
-        if m[0][0] == "M" and is_der_key(_decoded(m[0])):
-            found.append(Span(m.start(), 4, m.end()))
-        elif m[0].startswith(("AAAA", "b3BlbnNzaC1rZXktdjE")) and is_ssh_key(_decoded(m[0])):
-            found.append(Span(m.start(), 5, m.end()))
+        if m[0][0] == "M" and (end := _key_end(text, m, is_der_key)):
+            found.append(Span(m.start(), 4, end))
+        elif m[0].startswith(("AAAA", "b3BlbnNzaC1rZXktdjE")) and (end := _key_end(text, m, is_ssh_key)):
+            found.append(Span(m.start(), 5, end))
     for m in HEX_KEY.finditer(text):
         if m[0].startswith("30"):
             if is_der_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
