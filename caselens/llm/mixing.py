@@ -134,24 +134,29 @@ def _planned(docs: DataFrame, mixture: Mixture, columns: list[str]) -> DataFrame
     return docs.join(F.broadcast(plan) if mixture.sent else plan, docs["_source"].eqNullSafe(plan["_s"])).drop("_s")
 
 
-def _copies() -> Column:
+def _dealt(cap: int, shards: int) -> Column:
+    """The copies that the mix takes of a document, each with its shard."""
     more = (F.col("_order") <= F.col("_until")) | F.array_contains("_extra", F.col("_order"))
-    return F.col("_passes") + more.cast("int")
+    copies, block = F.col("_passes") + more.cast("int"), _block("_order").cast("int")
+    # An added document lies beyond the blocks dealt out and goes anywhere.
+    shard = lambda k: F.coalesce(F.get("_shards", k * BLOCKS + block), F.pmod("_order", F.lit(shards)).cast("int"))
+    return F.transform(F.filter(F.sequence(F.lit(0), F.lit(cap)), lambda k: k < copies), lambda k: F.struct(k.alias("copy"), shard(k).alias("shard")))
 
 
-def mixed_amounts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, cap: int = CAP, seed: int = 0) -> DataFrame:
+def mixed_amounts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, cap: int = CAP, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """What the mix takes of each document: ``id_col``, ``size`` in words,
-    ``source_size``, ``target`` (its source's), ``copies`` and ``taken`` (words).
+    ``source_size``, ``target`` (its source's), ``taken`` (words) and
+    ``shards``, the output shard of each copy that ``mixed`` makes of it.
 
     Sources are weighed in code point order, null last.  A null text has size
     0.  Rows that repeat an id are taken alike."""
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"), _order(id_col, seed).alias("order"))
     sized = stored(sized, "sizes")
     rows = sized.withColumnsRenamed({"source": "_source", "order": "_order"})
-    rows = _planned(rows, plan_mixture(sized, weights, cap, 1, seed), ["source_size", "target", "passes", "until", "extra"])
-    copies = _copies()
+    rows = _planned(rows, plan_mixture(sized, weights, cap, shards, seed), ["source_size", "target", "passes", "until", "extra", "shards"])
+    rows = rows.select("id", "size", "_source_size", "_target", F.transform(_dealt(cap, shards), lambda x: x["shard"]).alias("shards"))
     return rows.select(F.col("id").alias(id_col), "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-                       copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+                       (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, cap: int = CAP, shards: int = SHARDS, seed: int = 0) -> DataFrame:
@@ -162,10 +167,6 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     sized = stored(docs.select(F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"), order.alias("order")), "sizes")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.col(source_col).cast("string").alias("_source"), order.alias("_order"))
     rows = _planned(rows, plan_mixture(sized, weights, cap, shards, seed), ["passes", "until", "extra", "shards"])
-    copies, block = _copies(), _block("_order").cast("int")
-    # An added document lies beyond the blocks dealt out and goes anywhere.
-    shard = lambda k: F.coalesce(F.get("_shards", k * BLOCKS + block), F.pmod("_order", F.lit(shards)).cast("int"))
-    dealt = F.transform(F.filter(F.sequence(F.lit(0), F.lit(cap)), lambda k: k < copies), lambda k: F.struct(k.alias("copy"), shard(k).alias("shard")))
-    out = rows.select("_row", "_order", F.explode(dealt).alias("_at"))
+    out = rows.select("_row", "_order", F.explode(_dealt(cap, shards)).alias("_at"))
     out = out.repartitionById(shards, F.col("_at.shard")).sortWithinPartitions("_at.shard", F.xxhash64("_order", "_at.copy"))
     return out.select("_row.*")

@@ -44,9 +44,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of the sources by
-    weight, with no source more than three times over."""
+    weight, with no source more than three times over, and into which shards."""
     mix = mixing.mixed_amounts(_table(spark, folder, "documents"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
