@@ -135,14 +135,17 @@ def _labelled_date(text: Column, pattern: str) -> Column:
     return F.when(raw != "", F.try_to_date(folded, "yyyy-MM-dd"))
 
 
+def judgment_date(text: Column) -> Column:
+    """The date after the first judgment-date label; NULL if it is impossible."""
+    return _labelled_date(text, JUDGMENT_DATE_PATTERN)
+
+
 def trial_days(text: Column) -> Column:
     """Days from the labelled filing date to the labelled judgment date.
 
     Only the first label of each kind is read; an impossible date gives NULL
     and negative durations are kept."""
-    return F.datediff(
-        _labelled_date(text, JUDGMENT_DATE_PATTERN), _labelled_date(text, FILING_DATE_PATTERN)
-    ).cast("int")
+    return F.datediff(judgment_date(text), _labelled_date(text, FILING_DATE_PATTERN)).cast("int")
 
 
 def defendant_absent(text: Column) -> Column:

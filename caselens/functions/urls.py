@@ -88,12 +88,17 @@ def query_value(url: Column, name: str) -> Column:
     return F.when(first.isNotNull(), decode(raw))
 
 
+def case_file_name(case_no: Column) -> Column:
+    """The file name of a judgment page by its docket number: stripped, unsafe
+    characters replaced by ``_``, cut to 180 characters, plus ``.html``."""
+    return F.concat(F.regexp_replace(strip(case_no), FILE_NAME_UNSAFE, "_").substr(1, FILE_NAME_MAX), F.lit(".html"))
+
+
 def file_key(case_no: Column, url: Column, ordinal: Column) -> Column:
     """The file name a listing entry's page is stored under; the first rule
     that applies:
 
-    1. the stripped docket number with unsafe characters replaced by ``_``,
-       cut to 180 characters, plus ``.html``;
+    1. that of its docket number (``case_file_name``);
     2. ``doc_`` + 24 hex digits of SHA-256 of "ordinal:docId" + ``.html``;
     3. ``item_`` + the ordinal (at least four digits) + ``_`` + 24 hex digits
        of SHA-256 of the URL + ``.html``.
@@ -102,7 +107,7 @@ def file_key(case_no: Column, url: Column, ordinal: Column) -> Column:
     """
     cn = strip(case_no)
     doc_id = query_value(url, "docId")
-    by_case = F.concat(F.regexp_replace(cn, FILE_NAME_UNSAFE, "_").substr(1, FILE_NAME_MAX), F.lit(".html"))
+    by_case = case_file_name(case_no)
     by_doc = F.concat(
         F.lit("doc_"),
         F.sha2(F.concat(ordinal.cast("string"), F.lit(":"), doc_id), 256).substr(1, 24),

@@ -167,6 +167,17 @@ def is_entry() -> F.Column:
     return any_of([F.col(c).isNotNull() for c in LISTING_FIELDS])
 
 
+def merge_listings(entries: DataFrame) -> DataFrame:
+    """One master listing from those of several runs (``run_id``, ``ordinal``
+    and the fields): a row for each case with its entry in the latest run, the
+    first run that lists it and the number of runs that do.  Entries are the
+    same case when ``dedupe_key`` says so."""
+    filled = entries.filter(is_entry()).fillna("", list(LISTING_FIELDS)).withColumn("_key", dedupe_key())
+    latest = F.max(F.struct("run_id", (-F.col("ordinal")).alias("_place"), "ordinal", *LISTING_FIELDS)).alias("_last")
+    merged = filled.groupBy("_key").agg(latest, F.min("run_id").alias("first_run_id"), F.count_distinct("run_id").alias("n_runs"))
+    return merged.select(*[F.col(f"_last.{c}").alias(c) for c in ("run_id", "ordinal", *LISTING_FIELDS)], "first_run_id", "n_runs")
+
+
 def head_listing(listing: DataFrame, n: int = 0) -> DataFrame:
     """The first ``n`` entries by ordinal; all when ``n <= 0``."""
     return listing.filter(F.col("ordinal") <= n) if n > 0 else listing

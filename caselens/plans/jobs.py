@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions.text import blank_to_null, wall_micros
-from caselens.operators import clean, ingest, listing, reports
+from caselens.operators import clean, ingest, listing, matching, reports
 from caselens.operators.documents import parse_documents, readable_pages
 from caselens.operators.facts import parse_corpus_cases, with_case_facts
 from caselens.session import stored
@@ -226,6 +226,14 @@ def run_ingest_batch(
     return frozen.select("ordinal", "status", "source_file", "url"), totals
 
 
+def run_adopt_saved_pages(spark: SparkSession, saved_pages: DataFrame, listing_df: DataFrame, store_path: str, base: str = listing.SEARCH_PAGE) -> DataFrame:
+    """Append the pages saved by hand that the store lacks; stored rows stay as
+    they are.  Returns what became of each page."""
+    matches = stored(matching.match_saved_pages(saved_pages, listing_df, spark.read.parquet(store_path)), "matches")
+    files.append_pages(matching.adopted_pages(matches, saved_pages, listing_df, base), store_path)
+    return matches
+
+
 # -- page store ----------------------------------------------------------------
 def compact_page_store(page_store: DataFrame) -> DataFrame:
     """One row per file: its largest copy, then the latest, then the

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.operators import clean, documents, facts, graph, ingest, listing, reports, similarity
+from caselens.operators import clean, documents, facts, graph, ingest, listing, matching, outcomes, redaction, reports, similarity
 from caselens.plans import jobs
 from caselens.session import scratch_dir
 from caselens.streaming import jobs as streams
@@ -111,6 +111,18 @@ def approx_support_rate_quantiles(spark, folder):
     return reports.approx_quantiles(support_rates(spark, folder), "support_rate")
 
 
+def redact_party_names(spark, folder):
+    return redaction.redact_party_names(_t(spark, folder, "corpus"))
+
+
+def appeal_outcome_changes(spark, folder):
+    return outcomes.appeal_outcome_changes(_t(spark, folder, "corpus"))
+
+
+def outcome_drivers(spark, folder):
+    return outcomes.outcome_drivers(parse_corpus_cases(spark, folder))
+
+
 # -- case table reports --------------------------------------------------------
 def _measures(spark, folder) -> DataFrame:
     return clean.case_measures(_t(spark, folder, "case_export"))
@@ -194,6 +206,14 @@ def quarantine_parse_errors(spark, folder):
     )
 
 
+def complete_case_table(spark, folder):
+    return matching.complete_case_table(_t(spark, folder, "page_store"), _t(spark, folder, "listing"))
+
+
+def adopt_saved_pages(spark, folder):
+    return matching.match_saved_pages(_t(spark, folder, "saved_pages"), _t(spark, folder, "listing"), _t(spark, folder, "page_store"))
+
+
 def case_number_collisions(spark, folder):
     return documents.case_number_collisions(_t(spark, folder, "page_store"))
 

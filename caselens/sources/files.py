@@ -65,21 +65,28 @@ def read_pages(spark: SparkSession, folder: str, glob: str = "*.html") -> DataFr
     )
 
 
+def _array_entries(whole: DataFrame, *keep: str) -> DataFrame:
+    """The entries of listing files, each a JSON array in column ``value``."""
+    arr = F.from_json(F.col("value"), "array<string>")
+    checked = whole.select(*keep, F.when(arr.isNull(), F.raise_error(F.lit("a listing file is not a JSON array"))).otherwise(arr).alias("a"))
+    elems = checked.select(*keep, F.posexplode("a").alias("i", "e"))
+    obj = F.when(F.trim(F.col("e")).startswith("{"), F.from_json(F.col("e"), SAVED_SCHEMA))
+    return elems.select(*keep, (F.col("i") + 1).cast("bigint").alias("ordinal"), obj.alias("o")).select(*keep, "ordinal", *_listing_fields("o"))
+
+
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
     """A listing saved as one JSON array.  Every element uses up a 1-based
     ordinal; an element that is not an object gives a row of NULLs.  Fields may
     have English names or those of ``LISTING_NAMES``.  Anything but an array
     fails the read."""
-    whole = spark.read.option("wholetext", "true").text(path)
-    arr = F.from_json(F.col("value"), "array<string>")
-    checked = whole.select(
-        F.when(arr.isNull(), F.raise_error(F.lit(f"listing {path} is not a JSON array"))).otherwise(arr).alias("a")
-    )
-    elems = checked.select(F.posexplode("a").alias("i", "e"))
-    obj = F.when(F.trim(F.col("e")).startswith("{"), F.from_json(F.col("e"), SAVED_SCHEMA))
-    return elems.select((F.col("i") + 1).cast("bigint").alias("ordinal"), obj.alias("o")).select(
-        "ordinal", *_listing_fields("o")
-    )
+    return _array_entries(spark.read.text(path, wholetext=True))
+
+
+def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings of all crawl runs below ``folder``, as ``write_listing_files``
+    saves them, with their ``run_id``; read like ``read_listing_json``."""
+    whole = spark.read.schema("value string, run_id bigint").text(folder, wholetext=True)
+    return _array_entries(whole, "run_id")
 
 
 def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -141,6 +148,18 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by=N
     w.option("encoding", "UTF-8").option("ignoreNullFields", "false").json(path)
 
 
+def write_listing_files(listings: DataFrame, folder: str) -> None:
+    """Save each run's listing (``run_id``, ``ordinal`` from 1 without gaps,
+    and the fields) as one UTF-8 file with one JSON array, below
+    ``run_id=<id>``.  Entries are written one by one in their order, so a long
+    listing needs no more memory than a short one."""
+    last = listings.groupBy("run_id").agg(F.max("ordinal").alias("last"))
+    entry = F.to_json(F.struct(*[F.col(c).alias(saved) for c, saved in LISTING_NAMES.items()]))
+    line = F.concat(F.when(F.col("ordinal") == 1, "[").otherwise(","), entry, F.when(F.col("ordinal") == F.col("last"), "]").otherwise(""))
+    rows = listings.join(last, "run_id").select("run_id", "ordinal", line.alias("value"))
+    rows.repartition("run_id").sortWithinPartitions("run_id", "ordinal").select("value", "run_id").write.partitionBy("run_id").text(folder)
+
+
 def append_pages(pages: DataFrame, store: str) -> None:
     """Add accepted pages to the page store.  The store only grows: nothing
     is rewritten, and a re-acquired stub leaves two rows whose larger copy
