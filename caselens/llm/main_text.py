@@ -1,20 +1,24 @@
 """Main text of web pages by comparing pages of the same host.
 
-Pages are sorted by host and URL path, so a page's neighbours are the pages
-with the nearest paths.  Its lines are aligned with those of the nearer
-neighbour by their longest common subsequence, and shared lines go: menus,
-notices and other furniture repeat from page to page.
-
-Two things comparison can't know come from the markup.  Furniture that differs
-on every page, such as adverts and reader comments, is recognised by its
-element or class.  And lines inside an article are never taken for furniture,
-as copies of an article share them all.
+Pages are sorted by host and URL path, so the pages around one have the
+nearest paths.  Its lines are aligned with those of each by their longest
+common subsequence, and lines that most of them share go, inside an article as
+well: menus, notices and other furniture repeat from page to page.
+
+Copies of an article share its lines too, so they are told apart first and have
+no say.  A copy leaves much less of the page unshared than other pages do, or
+what it leaves is the same text with a few words changed.
+
+Furniture that differs on every page, such as adverts and reader comments,
+can't be found by comparison.  It is recognised by its element or class, and on
+a page with an article all lines outside go.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,6 +39,11 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 
+# Pages looked at on each side of a page, and how many of them are asked.
+AROUND, ASKED = 4, 6
+# Fewer distinct words than this don't show that a text is an edited copy.
+TELLING_WORDS = 20
+
 
 class Line(NamedTuple):
     text: str
@@ -124,18 +133,48 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], other: list[Line] | None) -> str:
-    """A page's text, given the lines of the page to compare it with."""
-    free = [i for i, x in enumerate(lines) if not x.inside]
-    if other and free:
-        theirs = [x.text for x in other if not x.inside]
-        shared = shared_lines([lines[i].text for i in free], theirs)
-        # Pages that share most of their lines hold the same article.
-        if len(free) < len(lines) or 2 * len(shared) <= len(free):
-            lines = [x for i, x in enumerate(lines) if i not in {free[k] for k in shared}]
-    if any(x.inside for x in lines):
-        lines = [x for x in lines if x.inside]
-    return "\n\n".join(x.text for x in lines)
+def _edited(a: set[str], b: set[str]) -> bool:
+    """Whether two sets of words are those of one text with a few changes."""
+    return len(a) >= TELLING_WORDS and 10 * len(a & b) >= 8 * len(a | b)
+
+
+def repeated_lines(lines: list[str], near: list[list[str]]) -> set[int]:
+    """Places of the lines that most pages of ``near``, the nearest first,
+    share with a page, apart from copies of its article."""
+    found = []
+    for other in near:
+        shared = set() if set(lines).isdisjoint(other) else shared_lines(lines, other)
+        found.append((shared, sum(len(x) for i, x in enumerate(lines) if i not in shared), other))
+    most = max((left for _, left, _ in found), default=0)
+    asked = []
+    for shared, left, other in found:
+        if not left or 2 * left < most:
+            continue
+        if shared:
+            both = {lines[i] for i in shared}
+            ours, theirs = ({w for x in side if x not in both for w in x.split()} for side in (lines, other))
+            if not theirs or _edited(ours, theirs):
+                continue
+        asked.append(shared)
+    asked = asked[:ASKED]
+    return {i for i, n in Counter(i for shared in asked for i in shared).items() if 2 * n > len(asked)}
+
+
+def main_text(lines: list[Line], near: list[list[Line]]) -> str:
+    """A page's text, given the lines of near pages, the nearest first."""
+    repeated = repeated_lines([x.text for x in lines], [[x.text for x in other] for other in near if other])
+    inside = [i for i, x in enumerate(lines) if x.inside] or range(len(lines))
+    # Where all of it repeats, nothing tells text from furniture.
+    kept = [i for i in inside if i not in repeated] or inside
+    return "\n\n".join(lines[i].text for i in kept)
+
+
+class _Page(NamedTuple):
+    id: pa.Scalar
+    url: str | None
+    host: str | None
+    path: str | None
+    lines: list[Line]
 
 
 def _nearness(a: str, b: str) -> int:
@@ -143,29 +182,39 @@ def _nearness(a: str, b: str) -> int:
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages arrive by host and path; each waits for the one after it."""
-    before = page = None  # id, url, host, path, lines
-    ids, urls, texts = [], [], []
-
-    def finish(page: tuple, sides: list[tuple | None]) -> None:
-        near = [x for x in sides if x and page[2] and x[2] == page[2]]
-        other = max(near, key=lambda x: _nearness(x[3], page[3]), default=None)
-        ids.append(page[0])
-        urls.append(page[1])
-        texts.append(main_text(page[4], other and other[4]))
+    """Pages arrive by host and path; each waits for those after it."""
+    before: deque[_Page] = deque(maxlen=AROUND)
+    waiting: deque[_Page] = deque()
+    done: list[tuple[_Page, str]] = []
+
+    def finish() -> None:
+        page = waiting.popleft()
+        near = sorted([*reversed(before), *waiting], key=lambda x: -_nearness(x.path, page.path)) if page.host else []
+        done.append((page, main_text(page.lines, [x.lines for x in near])))
+        before.append(page)
+
+    def rows() -> pa.RecordBatch:
+        out = pa.record_batch({"id": pa.array([x.id.as_py() for x, _ in done], done[0][0].id.type),
+                               "url": pa.array([x.url for x, _ in done], pa.string()), "text": pa.array([text for _, text in done], pa.string())})
+        done.clear()
+        return out
 
     for part in pieces(batches, "html"):
-        for row in zip(part.column("id"), *(part.column(c).to_pylist() for c in ("url", "host", "path", "html"))):
-            after = (*row[:4], page_lines(row[4]))
-            if page:
-                finish(page, [before, after])
-            before, page = page, after
-        if ids:
-            yield pa.record_batch({"id": pa.array([x.as_py() for x in ids], part.schema.field("id").type), "url": pa.array(urls, pa.string()), "text": pa.array(texts, pa.string())})
-            ids, urls, texts = [], [], []
-    if page:
-        finish(page, [before])
-        yield pa.record_batch({"id": pa.array([x.as_py() for x in ids], ids[0].type), "url": pa.array(urls, pa.string()), "text": pa.array(texts, pa.string())})
+        for *row, html in zip(part.column("id"), *(part.column(c).to_pylist() for c in ("url", "host", "path", "html"))):
+            page = _Page(*row, page_lines(html))
+            if waiting and (not page.host or waiting[-1].host != page.host):
+                while waiting:
+                    finish()
+                before.clear()
+            waiting.append(page)
+            if len(waiting) > AROUND:
+                finish()
+        if done:
+            yield rows()
+    while waiting:
+        finish()
+    if done:
+        yield rows()
 
 
 def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
