@@ -4,6 +4,9 @@ Patterns find assignments to secret names, access keys and long hex strings.
 Runs of base64 or hex are decoded, and reported as well if what they hold is
 built like a key: DER whose nested lengths add up, an SSH key's chain of
 length-prefixed fields, or a signed token whose header names its algorithm.
+
+A key may begin anywhere in a run.  Its line ends may be escaped, as in JSON,
+and a whole key file may be encoded once more.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,9 +28,21 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 NAMED = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
+# Line ends, also as strings of code and JSON have them.
+LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)"
+LINE_ENDS = re.compile(LINE_END)
+LINE = re.compile(r"[A-Za-z0-9+/_-]*")
+ENCODED = re.compile(rf"([A-Za-z0-9+/_-]{{24,}})(?:{LINE_END}[A-Za-z0-9+/_-]{{16,}})*={{0,2}}")
 # The last line of a key may be of any length.
-LAST_LINE = re.compile(r"\r?\n[A-Za-z0-9+/]{1,15}={0,2}(?![A-Za-z0-9+/=])")
+LAST_LINE = re.compile(rf"{LINE_END}[A-Za-z0-9+/]{{1,15}}={{0,2}}(?![A-Za-z0-9+/=])")
+# DER opens with a sequence of at least 16 bytes, SSH with the length of a name
+# and that name, or with that of its format.  The others are "-----BEGIN" at any
+# place in a group of three bytes.
+KEY_START = re.compile(
+    r"(?P<der>M(?=[B-I][A-Za-z0-9+/_-]{22}))|(?P<ssh>AAAA(?=[A-P][A-Za-z0-9+/_-](?:Nz|Vj|Nr))|b3BlbnNzaC1rZXktdjE)"
+    r"|(?P<file>LS0tLS1CRUdJTi|LS0tQkVHSU4g|LS0tLUJFR0lO)")
+# What can't follow a key without padding.
+GOES_ON = re.compile(r"(?!--)[A-Za-z0-9+/_-]")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 HEX_KEY = re.compile(r"[0-9A-Fa-f]{48,}")
 # In the order in which spans with one start are listed.
@@ -41,7 +56,7 @@ class Span(NamedTuple):
 
 
 def _decoded(text: str) -> bytes:
-    plain = re.sub(r"[\r\n=]", "", text).translate(str.maketrans("-_", "+/"))
+    plain = re.sub(r"\\+[rn]|[\r\n=]", "", text).translate(str.maketrans("-_", "+/"))
     plain = plain[: len(plain) - (len(plain) % 4 == 1)]
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4))
@@ -103,12 +118,68 @@ def is_signed_token(text: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str)
 
 
-def _key_end(text: str, found: re.Match, is_key: Callable[[bytes], bool]) -> int | None:
-    """Where the key ends that begins with ``found``, with or without a short
-    last line; None if it is no key."""
+def _characters(text: str, at: int, n: int) -> tuple[str, int] | None:
+    """The next ``n`` characters of base64, over line ends, and their end."""
+    parts = []
+    while True:
+        line = LINE.match(text, at, at + n)
+        parts.append(line[0])
+        n, at = n - len(line[0]), line.end()
+        if not n:
+            return "".join(parts), at
+        end = LINE_ENDS.match(text, at)
+        if not end or not line[0]:
+            return None
+        at = end.end()
+
+
+def _der_end(text: str, start: int) -> int | None:
+    """Where the DER key ends that begins at ``start``; None if it is none."""
+    head = _characters(text, start, 8)
+    data = _decoded(head[0]) if head else b""
+    if data[:1] != b"\x30":
+        return None
+    n = data[1] & 0x7F if data[1] & 0x80 else 0
+    if n > 4:
+        return None
+    size = 2 + n + (int.from_bytes(data[2 : 2 + n]) if n else data[1])
+    found = _characters(text, start, -(-size * 4 // 3))
+    if not found or not is_der_key(_decoded(found[0])):
+        return None
+    end = found[1]
+    padded = end + len(re.match("={0,2}", text[end : end + 2])[0])
+    return None if padded == end and GOES_ON.match(text, end) else padded
+
+
+def _ends(text: str, start: int) -> list[int]:
+    """Where a run of base64 from ``start`` may end: after a short last line,
+    before it, or after its first line."""
+    found = ENCODED.match(text, start)
+    if not found:
+        return []
     last = LAST_LINE.match(text, found.end())
-    ends = [last.end(), found.end()] if last else [found.end()]
-    return next((end for end in ends if is_key(_decoded(text[found.start() : end]))), None)
+    return [*([last.end()] if last else []), found.end(), found.end(1)]
+
+
+def encoded_keys(text: str) -> list[Span]:
+    """Keys in base64, none inside another."""
+    found, at = [], 0
+    while m := KEY_START.search(text, at):
+        start, at = m.start(), m.start() + 1
+        spans: list[Span] = []
+        if m["der"]:
+            if end := _der_end(text, start):
+                spans = [Span(start, 4, end)]
+        elif m["ssh"]:
+            spans = [Span(start, 5, end) for end in _ends(text, start) if is_ssh_key(_decoded(text[start:end]))][:1]
+        elif ends := _ends(text, start):
+            files = {end: _decoded(text[start:end]).decode("latin-1") for end in ends}
+            end = next((end for end, file in files.items() if file.rstrip().endswith("-----")), ends[-2])
+            spans = [Span(start, kind, end) for kind in sorted({s.kind for s in encoded_keys(files[end])})]
+        if spans:
+            found += spans
+            at = spans[0].end
+    return found
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -121,12 +192,7 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "eyJ" in text:
         found += [Span(m.start(), 3, m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    for m in ENCODED.finditer(text):
-        # DER opens with a sequence ("M"), SSH with a length ("AAAA") or its name.
-        if m[0][0] == "M" and (end := _key_end(text, m, is_der_key)):
-            found.append(Span(m.start(), 4, end))
-        elif m[0].startswith(("AAAA", "b3BlbnNzaC1rZXktdjE")) and (end := _key_end(text, m, is_ssh_key)):
-            found.append(Span(m.start(), 5, end))
+    found += encoded_keys(text)
     for m in HEX_KEY.finditer(text):
         if m[0].startswith("30"):
             if is_der_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
