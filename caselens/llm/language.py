@@ -167,7 +167,8 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 def with_known_language(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that the model rejects; rows and columns
-    otherwise as they are."""
+    otherwise as they are.  A model that knows no language, as nothing was
+    labelled, rejects only texts without letters."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
@@ -176,7 +177,7 @@ def with_known_language(docs: DataFrame, model: Model, text_col: str = "text") -
         for at in range(0, len(text), 1000):
             counts, letters = ngram_counts([x if isinstance(x, str) else None for x in text.iloc[at : at + 1000]])
             if not m.languages:
-                out.append(np.zeros(len(letters), bool))
+                out.append(letters > 0)
                 continue
             best = (unit_vectors(counts, m.idf) @ m.centroids.T).max(axis=1)
             out.append((letters > 0) & (best >= m.least[_length_class(letters)]))
