@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm import decontamination, language, main_text, mixing, near_duplicates, quality_model, quality_rules, scoring, secrets, shards
+from caselens.llm import archives, decontamination, language, main_text, mixing, near_duplicates, quality_model, quality_rules, scoring, secrets, shards
+from caselens.session import scratch_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +106,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extracted(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every web page and read the archives back: each page's payload,
+    and the page it repeats, if any."""
+    pages, place = _table(spark, folder, "pages"), scratch_dir(spark, "archives")
+    found = archives.read_archives(archives.write_archives(pages, place, date="2024-01-01T00:00:00Z"), place)
+    key = lambda name: F.col(name).cast(pages.schema["page_id"].dataType)
+    return found.select(key("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", key("refers_to").alias("refers_to"))

@@ -114,7 +114,7 @@ def shingles(words: Words, size: int = 2) -> tuple[np.ndarray, np.ndarray]:
     run = np.zeros(len(owner), np.uint64)
     for k in range(size):
         step = np.zeros(len(owner), np.uint64)
-        step[: len(owner) - k] = words.hash[k:]
+        step[: max(len(owner) - k, 0)] = words.hash[k:]
         run = mixed(run * np.uint64(3) + np.where(left > k, step, np.uint64(k + 1)))
     whole = np.zeros(len(owner), bool)
     short = (count > 0) & (count < size)
