@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 
 from caselens.session import stored
 
-# Plain bytes of a frame, and compressed bytes after which a new bundle begins.
-FRAME, BUNDLE = 1 << 20, 1 << 30
+# Plain bytes of a frame, compressed bytes after which a new bundle begins, and
+# plain bytes that a task reads.
+FRAME, BUNDLE, TASK = 1 << 20, 1 << 30, 32 << 20
 TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1
 FOOTER = struct.Struct("<IBI")
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -259,7 +260,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     in the bundles' own seek tables and dealt to all tasks, so a large bundle
     is read by many of them.  A payload that differs from its digest fails."""
     frames = index.select("bundle").distinct().mapInArrow(_frames(folder), "bundle string, frame_start long, frame_size long")
-    spread = frames.repartition(F.xxhash64("bundle", "frame_start")).withColumn("starts", F.lit(None).cast("array<long>"))
+    tasks = (index.agg(F.sum("size")).first()[0] or 0) // TASK + 1
+    spread = frames.repartition(tasks, F.xxhash64("bundle", "frame_start")).withColumn("starts", F.lit(None).cast("array<long>"))
     return spread.mapInArrow(_read(folder), RECORD)
 
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caselens.llm.words import ALPHANUMERIC, Words, pieces, split_words
 
@@ -122,8 +123,40 @@ def search(words: np.ndarray, order: np.ndarray, query: np.ndarray, begin: np.nd
         high[alive] = np.where(less, high[alive], mid)
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` up to its ``end``, one range after another."""
+    count = end - begin
+    return np.repeat(begin - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
+
+
+def _begun(words: np.ndarray, order: np.ndarray, wanted: Suffixes, suffix: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Benchmark suffixes with the places where a match with them begins.
+
+    ``low`` and ``high`` bound each suffix's range in the suffix array.  Where
+    the words before agree too, the place belongs to the match of the suffix
+    before.  So each range is sorted by the word before, and those places are
+    left out as a whole: repetitive texts give as many matches as they have
+    words, not one for each pair of places."""
+    if not len(suffix):
+        return suffix, suffix
+    spans, span = np.unique(low * (len(order) + 1) + high, return_inverse=True)
+    begin, end = np.divmod(spans, len(order) + 1)
+    owner, at = np.repeat(np.arange(len(spans)), end - begin), order[_ranges(begin, end)]
+    values, before = np.unique(words[at - 1], return_inverse=True)
+    key = owner * (len(values) + 1) + before
+    by = np.argsort(key, kind="stable")
+    at, key = at[by], key[by]
+    ours = wanted.words[wanted.start[suffix] - 1]
+    place = np.minimum(np.searchsorted(values, ours), len(values) - 1)
+    # The first word of an item has none before it.
+    place = np.where((wanted.place[suffix] > 0) & (values[place] == ours), place, len(values))
+    first, last = np.searchsorted(key, span * (len(values) + 1)), np.searchsorted(key, (span + 1) * (len(values) + 1))
+    left, right = (np.searchsorted(key, span * (len(values) + 1) + place, side) for side in ("left", "right"))
+    return np.concatenate((np.repeat(suffix, left - first), np.repeat(suffix, last - right))), at[np.concatenate((_ranges(first, left), _ranges(right, last)))]
+
+
 def _matches(found: Words, wanted: Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Matches of benchmark suffixes in one shard: text number, first word in
+    """Longest matches of benchmark items in one shard: text number, first word in
     that text, suffix number, and words in common."""
     owner = found.owner()
     place = np.arange(len(owner)) + owner
@@ -135,9 +168,7 @@ def _matches(found: Words, wanted: Suffixes) -> tuple[np.ndarray, np.ndarray, np
     low = search(words, order, wanted.words, wanted.start[use], wanted.needed[use], False)
     high = search(words, order, wanted.words, wanted.start[use], wanted.needed[use], True)
     some = high > low
-    use, low, count = use[some], low[some], (high - low)[some]
-    suffix = np.repeat(use, count)
-    at = order[np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())]
+    suffix, at = _begun(words, order, wanted, use[some], low[some], high[some])
     common = _shared(words, at, wanted.words, wanted.start[suffix], wanted.length[suffix])
     text = np.searchsorted(found.bound + np.arange(len(found.bound)), at, side="right") - 1
     return text, at - found.bound[text] - text, suffix, common
@@ -154,12 +185,8 @@ def _found(block, number: int, last: bool):
             text = first = suffix = common = np.zeros(0, np.int64)
             if len(found.hash) and len(wanted.start):
                 text, first, suffix, common = _matches(found, wanted)
-                # The next suffix of an item one word further on is part of the same match.
                 by = np.lexsort((first, wanted.item[suffix], text))
                 text, first, suffix, common = text[by], first[by], suffix[by], common[by]
-                inner = np.zeros(len(text), bool)
-                inner[1:] = (text[1:] == text[:-1]) & (suffix[1:] == suffix[:-1] + 1) & (first[1:] == first[:-1] + 1)
-                text, first, suffix, common = text[~inner], first[~inner], suffix[~inner], common[~inner]
             match = pa.StructArray.from_arrays(
                 [pa.array(first), pa.array(common), items.take(pa.array(wanted.item[suffix])), pa.array(wanted.place[suffix])],
                 ["start", "length", "item", "item_start"])
@@ -200,19 +227,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     words, an item without words matches nothing, one without an id counts
     in ``n_hit`` only, and repeated rows are reported one by one."""
     spark = docs.sparkSession
-    kind, item_kind = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
-    if item_kind == "int":
-        benchmark, item_kind = benchmark.withColumn(item_col, F.col(item_col).cast("long")), "bigint"
+    if benchmark.schema[item_col].dataType == T.IntegerType():
+        benchmark = benchmark.withColumn(item_col, F.col(item_col).cast("long"))
+    match = T.StructType().add("start", "long").add("length", "long").add("item", benchmark.schema[item_col].dataType).add("item_start", "long")
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    blocks, fields, number = _blocks(benchmark, item_col, item_text_col), f"id {kind}", 0
+    blocks, fields, number = _blocks(benchmark, item_col, item_text_col), T.StructType().add("id", docs.schema[id_col].dataType), 0
     block = next(blocks)
     while block:
         items, texts = block
         block = next(blocks, None)
-        column = f"found_{number} array<struct<start: long, length: long, item: {item_kind}, item_start: long>>"
+        column = f"found_{number}", T.ArrayType(match)
         shared = spark.sparkContext.broadcast((items, suffixes(texts)))
-        out = out.mapInArrow(_found(shared, number, not block), f"{fields}, {'text string' if block else 'n_words long'}, {column}")
-        fields, number = f"{fields}, {column}", number + 1
+        given = T.StructType([*fields.fields]).add(*(("text", "string") if block else ("n_words", "long"))).add(*column)
+        out = out.mapInArrow(_found(shared, number, not block), given)
+        fields, number = fields.add(*column), number + 1
     out = out.select("id", "n_words", F.array_sort(F.concat(*[f"found_{k}" for k in range(number)])).alias("matches"))
     # Words covered: each match adds what lies beyond the end of those before it.
     covered = F.aggregate("matches", F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")), lambda a, m: F.struct(
@@ -226,7 +254,8 @@ def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
     return (F.col(n_hit) > 0) & (20 * F.col(n_hit) >= F.col(n_words))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the contaminated documents, all columns kept."""
-    gone = benchmark_matches(docs, benchmark, id_col, text_col).filter(contaminated()).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the contaminated documents, all columns kept.  Whole
+    rows go through the search, so ids may be missing or repeat."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    return benchmark_matches(rows, benchmark, "row").filter(~contaminated()).select("row.*")

@@ -11,7 +11,8 @@ what it leaves is the same text with a few words changed.
 
 Furniture that differs on every page, such as adverts and reader comments,
 can't be found by comparison.  It is recognised by its element or class, and on
-a page with an article all lines outside go.
+a page with an article all lines outside go.  Some sites put the whole page in a
+form; one that holds the article, or most of a page without one, stays.
 """
 
 from __future__ import annotations
@@ -35,9 +36,12 @@ DROPPED = {"head", "script", "style", "noscript", "template", "nav", "header", "
 BLOCKS = {"address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "main", "ol", "p", "pre", "section", "table", "tr", "ul"}
 VOID = {"hr"}
 ARTICLE = {"article", "main"}
+# A class, id or role of furniture, alone or with a word that says where or what for.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"(?:(?:site|page|main|global|top|bottom|left|right|side|sub|primary|secondary|user|reader|cookie|email|js|wp)[_-])*"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|form|inner|items?|links?|list|thread|wrap|wrapper|notice|banner|\d+))*", re.I)
 
 # Pages looked at on each side of a page, and how many of them are asked.
 AROUND, ASKED = 4, 6
@@ -49,6 +53,8 @@ class Line(NamedTuple):
     text: str
     inside: bool
     """In an article."""
+    form: bool = False
+    """In a form, with the article if it has one."""
 
 
 class _Reader(HTMLParser):
@@ -56,12 +62,13 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # element, dropped, in an article
+        # Element, whether its text is dropped, and whether it is in an article and in a form around that.
+        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(Line(text, self.open[-1][2]))
+            self.lines.append(Line(text, *self.open[-1][2:]))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,11 +81,14 @@ class _Reader(HTMLParser):
             return
         if tag == self.open[-1][0] and tag in ("p", "li", "tr", "dt", "dd"):
             self.open.pop()
-        _, dropped, inside = self.open[-1]
+        _, dropped, inside, form = self.open[-1]
         if tag not in ARTICLE and tag != "body":
-            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            dropped = dropped or tag in DROPPED or any(k == "hidden" for k, _ in attrs) or FURNITURE.search(named) is not None
-        self.open.append((tag, dropped, inside or tag in ARTICLE))
+            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
+            # The header of an article is its title.
+            spared = tag == ("header" if inside else "form")
+            form = form or spared and not inside
+            dropped = dropped or tag in DROPPED and not spared or any(k == "hidden" for k, _ in attrs) or any(FURNITURE.fullmatch(x) for x in names)
+        self.open.append((tag, dropped, inside or tag in ARTICLE, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # A slash does not close an HTML element.
@@ -107,7 +117,11 @@ def page_lines(html: str | None) -> list[Line]:
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    return reader.lines
+    lines = reader.lines
+    size = sum(len(x.text) if x.form else -len(x.text) for x in lines)
+    if size > 0 and not any(x.inside for x in lines):
+        return lines
+    return [x for x in lines if x.inside or not x.form]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

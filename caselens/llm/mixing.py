@@ -26,7 +26,8 @@ WEIGHTS = (5, 2, 1)
 CAP = 3
 BLOCK_BITS = 10
 BLOCKS = 1 << BLOCK_BITS
-SHARDS = 64
+# Least number of shards, and the words after which ``mixed`` makes another one.
+SHARDS, SHARD_WORDS = 64, 50_000_000
 # Documents added to a source, each the one that comes closest to its target.
 FILLERS = 3
 # Up to this many bytes the plan of all sources is sent to every executor.
@@ -159,12 +160,13 @@ def mixed_amounts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                        (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, cap: int = CAP, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, cap: int = CAP, shards: int | None = None, seed: int = 0) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes
-    it, with their columns.  Each of ``shards`` partitions is a random sample
-    of the whole mix in random order."""
+    it, with their columns.  Each of ``shards`` partitions (by default as many
+    as the words need) is a random sample of the whole mix in random order."""
     order = _order(id_col, seed)
     sized = stored(docs.select(F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"), order.alias("order")), "sizes")
+    shards = shards or max(SHARDS, (sized.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.col(source_col).cast("string").alias("_source"), order.alias("_order"))
     rows = _planned(rows, plan_mixture(sized, weights, cap, shards, seed), ["passes", "until", "extra", "shards"])
     out = rows.select("_row", "_order", F.explode(_dealt(cap, shards)).alias("_at"))

@@ -254,8 +254,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), group.alias("component_id"), F.coalesce(F.col("id") == group, F.lit(False)).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all
-    columns kept."""
-    gone = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+def without_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, all columns
+    kept.  Rows get a written number first, so ids may be missing or repeat."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*[docs[c] for c in docs.columns]).alias("row")), "numbered")
+    found = near_duplicates(rows.select("row_number", F.col("row")[text_col].alias("text")), "row_number")
+    return rows.join(found.filter("kept").select("row_number"), "row_number", "left_semi").select("row.*")

@@ -1,11 +1,13 @@
 """Quality by weak supervision.
 
 Each rule looks at one statistic of a text and votes for good, for bad, or
-abstains between its two bounds.  Expectation-maximisation over the counts of
-vote patterns estimates how often each rule is right about good and about bad
-texts, and the rules' combined posterior decides, instead of every rule having
-a veto.  All work on documents is SQL expressions; the estimation sees at most
-one count for each pattern of votes.
+abstains between its two bounds.  Texts are good, or bad in one of several
+ways, one for each rule.  Expectation-maximisation over the counts of vote
+patterns estimates how common each kind is and how each rule votes on it, and
+the posterior probability of a good text decides.  So no rule has a veto: a
+vote against a text counts for little where it is rare enough to be a slip, and
+for much where such votes are too many for that.  All work on documents is SQL
+expressions; the estimation sees at most one count for each pattern of votes.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from caselens.session import stored
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-STEPS = 40
-# Bounds for a rule's accuracy about good and about bad texts.
-SPARES, CATCHES = (0.998, 0.9999), (0.02, 0.25)
+STEPS = 200
+# A rule speaks for at least this share of the good texts it votes on, and for
+# at most this share of the texts that are bad in its own way.
+SPARES, MISSES = 0.99, 0.5
 
 # Statistic: bound up to which it speaks for a text, bound above which against it.
 RULES = {
@@ -37,11 +40,12 @@ RULES = {
 }
 
 
-class Votes(NamedTuple):
-    """How often a rule votes for good texts and against bad ones."""
+class Kind(NamedTuple):
+    """A kind of text: its share of all, and how often each rule that votes
+    on such a text speaks for it."""
 
-    good: float
-    bad: float
+    share: float
+    praise: tuple[float, ...]
 
 
 def _bound(value: Column, body) -> Column:
@@ -104,46 +108,52 @@ def vote(name: str) -> Column:
     return F.when(value <= good, 1).when(value > bad, 0).otherwise(-1)
 
 
-def _within(x: float, bounds: tuple[float, float]) -> float:
-    return min(max(x, bounds[0]), bounds[1])
+def _log_chance(votes: tuple[int, ...], kind: Kind) -> float:
+    return math.log(kind.share) + sum(math.log(p if v else 1 - p) for v, p in zip(votes, kind.praise) if v >= 0)
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], steps: int = STEPS) -> tuple[float, list[Votes]]:
-    """The share of good texts and each rule's accuracies, from the counts of
-    vote patterns.
+def _memberships(votes: tuple[int, ...], kinds: list[Kind]) -> list[float]:
+    logs = [_log_chance(votes, k) for k in kinds]
+    parts = [math.exp(x - max(logs)) for x in logs]
+    return [x / sum(parts) for x in parts]
 
-    Bad texts are bad in different ways: a rule misses most of them
-    (``CATCHES``), but seldom speaks against a good one (``SPARES``).  Without
-    these bounds the estimate would take the commonest way to be bad for the
-    only one."""
-    n = len(patterns[0][0]) if patterns else len(RULES)
-    prior, rules = 0.8, [Votes(0.999, 0.2)] * n
-    for _ in range(steps if patterns else 0):
-        good = [[1.0, 1.0] for _ in range(n)]  # votes for, all votes; weighted, smoothed below
-        bad = [[1.0, 1.0] for _ in range(n)]
-        mass = total = 0.0
-        for votes, count in patterns:
-            p = posterior(votes, prior, rules)
-            mass, total = mass + p * count, total + count
-            for j, v in enumerate(votes):
-                if v >= 0:
-                    good[j][0] += p * count * v
-                    good[j][1] += p * count
-                    bad[j][0] += (1 - p) * count * (1 - v)
-                    bad[j][1] += (1 - p) * count
-        prior = _within((mass + 1) / (total + 2), (0.1, 0.9))
-        rules = [Votes(_within(g[0] / (g[1] + 1), SPARES), _within(b[0] / (b[1] + 1), CATCHES)) for g, b in zip(good, bad)]
-    return prior, rules
 
+def posterior(votes: tuple[int, ...], kinds: list[Kind]) -> float:
+    """The probability that a text with these votes is good."""
+    return _memberships(votes, kinds)[0]
 
-def _weights(rule: Votes) -> tuple[float, float]:
-    """What a vote for and a vote against add to the log odds."""
-    return math.log(rule.good / (1 - rule.bad)), math.log((1 - rule.good) / rule.bad)
 
+def estimate(patterns: list[tuple[tuple[int, ...], int]], steps: int = STEPS) -> list[Kind]:
+    """The kinds of texts, the good ones first, from the counts of vote
+    patterns.
 
-def posterior(votes: tuple[int, ...], prior: float, rules: list[Votes]) -> float:
-    odds = math.log(prior / (1 - prior)) + sum(_weights(r)[1 - v] for r, v in zip(rules, votes) if v >= 0)
-    return 1 / (1 + math.exp(-max(min(odds, 500), -500)))
+    ``SPARES`` and ``MISSES`` keep the meaning of the kinds.  Without them,
+    counts alone could not tell a common way to be bad from a rule that is
+    often wrong about good texts."""
+    n = len(patterns[0][0]) if patterns else len(RULES)
+    kinds = [Kind(0.8, (0.995,) * n), *(Kind(0.2 / n, tuple(0.1 if i == j else 0.9 for i in range(n))) for j in range(n))]
+    total = sum(count for _, count in patterns)
+    for _ in range(steps if patterns else 0):
+        share = [0.0] * len(kinds)
+        praised, asked = ([[0.0] * n for _ in kinds] for _ in range(2))
+        for votes, count in patterns:
+            for k, p in enumerate(_memberships(votes, kinds)):
+                share[k] += p * count
+                for j, v in enumerate(votes):
+                    if v >= 0:
+                        praised[k][j] += p * count * v
+                        asked[k][j] += p * count
+        new = []
+        for k in range(len(kinds)):
+            # Half a vote on either side keeps every chance off 0 and 1.
+            praise = [(x + 0.5) / (y + 1) for x, y in zip(praised[k], asked[k])]
+            if k == 0:
+                praise = [max(x, SPARES) for x in praise]
+            else:
+                praise[k - 1] = min(praise[k - 1], MISSES)
+            new.append(Kind((share[k] + 0.5) / (total + 0.5 * len(kinds)), tuple(praise)))
+        kinds = new
+    return kinds
 
 
 def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,9 +164,13 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     names = [f"vote_{r}" for r in RULES]
     rows = stored(text_statistics(docs, id_col, text_col).withColumns({f"vote_{r}": vote(r) for r in RULES}), "votes")
     counted = rows.groupBy(*names).count().collect()  # at most 3 ** len(RULES) rows
-    prior, rules = estimate([(tuple(r[:-1]), r[-1]) for r in sorted(counted)])
-    odds = F.lit(math.log(prior / (1 - prior)))
-    for name, rule in zip(names, rules):
-        up, down = _weights(rule)
-        odds = odds + F.when(F.col(name) == 1, up).when(F.col(name) == 0, down).otherwise(0.0)
-    return rows.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumnRenamed("id", id_col)
+    kinds = estimate([(tuple(r[:-1]), r[-1]) for r in sorted(counted)])
+
+    def chance(kind: Kind) -> Column:
+        log = F.lit(math.log(kind.share))
+        for name, p in zip(names, kind.praise):
+            log = log + F.when(F.col(name) == 1, math.log(p)).when(F.col(name) == 0, math.log(1 - p)).otherwise(0.0)
+        return F.exp(log)
+
+    good, *bad = (chance(k) for k in kinds)
+    return rows.withColumn("quality", good / (good + sum(bad))).withColumnRenamed("id", id_col)

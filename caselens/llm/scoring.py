@@ -128,7 +128,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 def frequent_words(counts: DataFrame) -> Frequent:
     """The ``FREQUENT`` most frequent words, and sums over all others."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = stored(counts.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent").toPandas()
     word, count = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     own = UNITS - GROUPS
     group = F.pmod("word", F.lit(GROUPS))
@@ -284,7 +284,7 @@ def fit_members(texts: DataFrame, words: Frequent, network: Network) -> tuple[Me
     sums = vectors.mapInArrow(masses, kind).repartition(8).mapInArrow(_added, kind).collect()
     # Half a count for all unseen words together.
     norm = np.log(0.5 + sum((np.frombuffer(r.sums).reshape(GROUPS, UNITS) for r in sums), np.zeros((GROUPS, UNITS))))
-    top = vectors.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().astype(np.int64)
+    top = stored(vectors.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent").toPandas().astype(np.int64)
     word = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(word)
     return Members(context, mean, norm, word[order], _weights(top["n"].to_numpy(), top[names[1:]].to_numpy(), mean)[order]), vectors
