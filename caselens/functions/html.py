@@ -1,14 +1,11 @@
 """A small HTML tag tree over the standard library's ``html.parser``.
 
-This is the per-row helper behind the page-parsing UDFs.  Two builders:
-
-* ``plain``: a tag tree without HTML5 repair, as stored judgment pages are
-  read.  Void elements have no children, an end tag closes the nearest open
-  element of that name and everything opened inside it, an end tag with no
-  open match is ignored, and no ``html`` or ``body`` element is invented.
-* ``html5``: the same plus the implied end tags browsers apply in tables
-  (a new ``td`` closes the open cell, a new ``tr`` the open row), enough to
-  read the rows of saved search-result pages.
+This is the per-row helper behind the page-parsing UDFs.  It reads stored
+judgment pages as they stand, without the repairs of a browser: void elements
+have no children, an end tag closes the nearest open element of that name and
+everything opened inside it, an end tag with no open match is ignored, and no
+``html`` or ``body`` element is invented.  ``caselens.functions.browser`` builds
+the tree of a browser on top of it.
 
 Entities are decoded; comments and the contents of ``script`` and ``style``
 are kept out of all text.
@@ -110,10 +107,9 @@ class Element:
         return "".join(self.iter_strings())
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self, html5: bool):
+class TreeBuilder(HTMLParser):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.html5 = html5
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
         self._in_text = False  # the last event was text
@@ -122,29 +118,8 @@ class _TreeBuilder(HTMLParser):
         # "<![...]>" outside foreign content is a comment.
         return self.parse_bogus_comment(i)
 
-    # Close open elements down to (and including) the nearest ``names``,
-    # without crossing any of ``boundary``.
-    def _close_to(self, names, boundary=()):
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag in names:
-                del self.stack[i:]
-                return True
-            if tag in boundary:
-                return False
-        return False
-
     def handle_starttag(self, tag, attrs):
         self._in_text = False
-        if self.html5:
-            if tag in ("td", "th"):
-                self._close_to(("td", "th"), boundary=("tr", "table"))
-            elif tag == "tr":
-                self._close_to(("tr",), boundary=("table",))
-            elif tag in ("tbody", "thead", "tfoot"):
-                self._close_to(("tbody", "thead", "tfoot"), boundary=("table",))
-            elif tag == "a":
-                self._close_to(("a",), boundary=("td", "th", "table"))
         values = {}
         for name, value in attrs:
             values[name] = "" if value is None else value
@@ -160,10 +135,10 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         self._in_text = False
-        if self.html5 and tag == "table":
-            self._close_to(("table",))
-            return
-        self._close_to((tag,))
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                del self.stack[i:]
+                break
 
     def handle_data(self, data):
         # The parser may deliver one run of text in several pieces (around a
@@ -192,8 +167,8 @@ class _TreeBuilder(HTMLParser):
         self._in_text = False
 
 
-def parse(html: str | None, html5: bool = False) -> Element:
-    builder = _TreeBuilder(html5)
+def parse(html: str | None) -> Element:
+    builder = TreeBuilder()
     if html:
         builder.feed(html)
         builder.close()
@@ -264,48 +239,3 @@ def page_fields(html: str | None) -> dict:
         "court": read(link) if link else read(court, " "),
         "title": read(first.get("title")),
     }
-
-
-# Containers that mark a fetched page as carrying judgment content.
-CONTENT_SELECTORS = (
-    "#content", "#Content", ".detail", ".detailContent",
-    "div[id*='Detail']", "div[id*='content']", ".pdf_container",
-)
-
-
-def _matches_content(el: Element) -> bool:
-    el_id = el.attrs.get("id")
-    classes = el.classes
-    if el_id in ("content", "Content"):
-        return True
-    if "detail" in classes or "detailContent" in classes or "pdf_container" in classes:
-        return True
-    return el.tag == "div" and el_id is not None and ("Detail" in el_id or "content" in el_id)
-
-
-def has_content(html: str | None) -> bool:
-    if html is None:
-        return False
-    return parse(html, html5=True).find(_matches_content) is not None
-
-
-def case_links(html: str | None) -> list[dict]:
-    """Every ``a`` whose class list has ``caseName``, in document order, with
-    its href, stripped text and the stripped cell texts of its row."""
-    root = parse(html, html5=True)
-    out = []
-    for el in root.iter_elements():
-        if el.tag != "a" or "caseName" not in el.classes:
-            continue
-        row = el.parent
-        while row is not None and row.tag != "tr":
-            row = row.parent
-        cells = []
-        if row is not None:
-            cells = [td.text_content().strip() for td in row.iter_elements() if td.tag == "td"]
-        out.append({
-            "href": el.attrs.get("href"),
-            "link_text": el.text_content().strip(),
-            "cells": cells,
-        })
-    return out

@@ -17,9 +17,11 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caselens.functions import browser as _browser
 from caselens.functions import html as _html
 
 cloudpickle.register_pickle_by_value(_html)
+cloudpickle.register_pickle_by_value(_browser)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_FIELDS = ("text", "case_no", "cause", "court", "title")
@@ -58,11 +60,11 @@ def _each(read, pages: pd.Series, failed) -> list:
 
 
 def _has_content_batch(pages: pd.Series) -> pd.Series:
-    return pd.Series(_each(_html.has_content, pages, False), dtype=bool)
+    return pd.Series(_each(_browser.has_content, pages, False), dtype=bool)
 
 
 def _links_batch(pages: pd.Series) -> pd.Series:
-    return pd.Series(_each(_html.case_links, pages, []), dtype=object)
+    return pd.Series(_each(_browser.case_links, pages, []), dtype=object)
 
 
 parse_page = F.pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()

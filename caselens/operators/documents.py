@@ -1,8 +1,9 @@
 """Stored judgment pages to documents: main text and labelled metadata.
 
 The page store may hold several rows per file (a short verification stub and
-a later full page); readers use the largest copy.  Parsing is one pandas UDF
-pass per page that returns a struct, so all fields come from one parse.
+a later full page); readers use the largest copy.  Pages are parsed where they
+are read, by one pandas UDF pass that returns a struct, and the copy is chosen
+among the results, so page bodies stay out of every shuffle.
 """
 
 from __future__ import annotations
@@ -62,19 +63,30 @@ def parse_documents(pages: DataFrame, keep=("source_file",)) -> DataFrame:
     )
 
 
+def parsed_store(page_store: DataFrame, *keep: str) -> DataFrame:
+    """Every stored copy parsed, with its ``copy_rank`` and the columns ``keep``."""
+    ranked = page_store.select("source_file", *keep, "html", copy_rank().alias("copy_rank"))
+    return parse_documents(ranked, keep=("source_file", *keep, "copy_rank"))
+
+
+def of_readable_copy(rows: DataFrame) -> DataFrame:
+    """One row per source_file: what was read from the copy that readers use.
+    Copies of equal ``copy_rank`` give the smallest values."""
+    others = [c for c in rows.columns if c not in ("source_file", "copy_rank")]
+    best = rows.groupBy("source_file").agg(F.min(F.struct("copy_rank", *others)).alias("best"))
+    return best.select(*["source_file" if c == "source_file" else F.col(f"best.{c}").alias(c) for c in rows.columns if c != "copy_rank"])
+
+
 def extract_main_text(page_store: DataFrame) -> DataFrame:
     """source_file and the text of its page's first content container."""
-    docs = parse_documents(readable_pages(page_store))
-    return docs.select("source_file", F.coalesce("text", F.lit("")).alias("text"))
+    docs = parsed_store(page_store)
+    return of_readable_copy(docs.select("source_file", "copy_rank", F.coalesce("text", F.lit("")).alias("text")))
 
 
 def extract_page_metadata(page_store: DataFrame) -> DataFrame:
     """source_file with docket number, cause, court and title of its page."""
-    docs = parse_documents(readable_pages(page_store))
-    return docs.select(
-        "source_file",
-        *[F.coalesce(c, F.lit("")).alias(c) for c in ("case_no", "cause", "court", "title")],
-    )
+    fields = [F.coalesce(c, F.lit("")).alias(c) for c in ("case_no", "cause", "court", "title")]
+    return of_readable_copy(parsed_store(page_store).select("source_file", "copy_rank", *fields))
 
 
 def case_number_collisions(page_store: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from caselens.functions import rules as R
 from caselens.functions.pages import parse_page
 from caselens.functions.text import DOCKET_PATTERN, blank_to_null, strip
 from caselens.functions.urls import SEARCH_PAGE, case_file_name, resolve_url
-from caselens.operators.documents import parse_documents, readable_pages
+from caselens.operators.documents import of_readable_copy, parsed_store
 from caselens.operators.ingest import stored_files
 from caselens.session import stored
 
@@ -28,8 +28,8 @@ def complete_case_table(page_store: DataFrame, listing: DataFrame, base: str = S
     """Docket number, court and judgment date of every stored file, each from
     its page or else from the listing entries with the page's URL, with where
     it comes from.  What a page says itself is never changed."""
-    pages = parse_documents(readable_pages(page_store), keep=("source_file", "url"))
-    pages = pages.select("source_file", "url", blank_to_null("case_no").alias("case_no"), blank_to_null("court").alias("court"), R.judgment_date(F.col("text")).alias("date"))
+    pages = parsed_store(page_store, "url")
+    pages = of_readable_copy(pages.select("source_file", "copy_rank", "url", blank_to_null("case_no").alias("case_no"), blank_to_null("court").alias("court"), R.judgment_date(F.col("text")).alias("date")))
     day = strip("judgment_date")
     # One row for each URL before the join, so a page listed many times costs no more.
     entries = listing.withColumn("url", resolve_url(F.col("link"), base)).filter(F.col("url").isNotNull()).groupBy("url").agg(

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from caselens.functions.text import blank_to_null, wall_micros
 from caselens.operators import clean, ingest, listing, matching, reports
-from caselens.operators.documents import parse_documents, readable_pages
+from caselens.operators.documents import of_readable_copy, parse_documents, parsed_store, readable_pages
 from caselens.operators.facts import parse_corpus_cases, with_case_facts
 from caselens.session import stored
 from caselens.sources import files
+from caselens.sources.workbooks import write_workbooks
 
 CASE_COLUMNS = (
     "case_no", "cause", "claim_amount", "judgment_amount", "support_rate", "outcome", "court", "province",
@@ -34,8 +35,8 @@ CASE_SCHEMA = (
 
 
 # -- J1: pages to cases --------------------------------------------------------
-def cases_from_documents(docs: DataFrame) -> DataFrame:
-    """Typed case rows from parsed documents.  Metadata gives docket number,
+def cases_from_documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """Typed case rows from parsed documents, after the columns ``keep``.  Metadata gives docket number,
     cause, court and title; every other fact comes from the main text.  A
     page that failed to parse keeps its row with every fact NULL."""
     facts = with_case_facts(docs.withColumn("main_text", F.coalesce("text", F.lit(""))), "main_text", court="court")
@@ -49,12 +50,12 @@ def cases_from_documents(docs: DataFrame) -> DataFrame:
         if c in ("case_no", "cause", "court", "title"):
             value = blank_to_null(value)
         out.append(F.when(ok, value).alias(c))
-    return facts.select(*out)
+    return facts.select(*keep, *out)
 
 
 def parse_cases(page_store: DataFrame) -> DataFrame:
     """One case row per stored file, read from its largest stored copy."""
-    return cases_from_documents(parse_documents(readable_pages(page_store)))
+    return of_readable_copy(cases_from_documents(parsed_store(page_store), "copy_rank"))
 
 
 def write_cases(cases: DataFrame, csv_path: str, json_path: str) -> DataFrame:
@@ -86,12 +87,13 @@ def export_time(at: str | None = None) -> str:
     return at or _dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
 
 
-def run_export_cases(spark: SparkSession, case_export: DataFrame, csv_path: str, at: str | None = None) -> DataFrame:
-    """Write the publishable case table.  The spreadsheet copy is the same
-    CSV file (opened directly by spreadsheet tools thanks to the BOM); no
-    separate binary workbook writer is bundled."""
+def run_export_cases(spark: SparkSession, case_export: DataFrame, csv_path: str, workbook_path: str, at: str | None = None) -> DataFrame:
+    """Write the publishable case table as CSV files and, with the same
+    values, as spreadsheet files."""
     out = clean.export_cases(case_export, export_time(at))
-    files.write_csv(files.with_published_names(out), csv_path)
+    published = files.with_published_names(out)
+    files.write_csv(published, csv_path)
+    write_workbooks(published, workbook_path)
     return out
 
 
@@ -106,6 +108,17 @@ REPORT_FILES = {
     "support_rate_summary": "标的支持率汇总",
     "support_rate_histogram": "标的支持率分布",
 }
+# Columns of the report files and their headers; rows keep their order.
+REPORT_HEADERS = {
+    "top_causes": {"cause": "_案由", "n": "件数"},
+    "province_counts": {"province": "_省份", "n": "件数"},
+    "claim_bands": {"bucket": "_诉请", "n": "件数"},
+    "outcome_share": {"outcome": "是否胜诉", "n": "件数", "pct": "占比"},
+    "win_rate_by_cause": {"cause": "_案由", "n": "条数", "win_rate": "胜诉率均值"},
+    "win_rate_by_province": {"province": "_省份", "n": "条数", "win_rate": "胜诉率均值"},
+    "support_rate_summary": {"metric": "指标", "value": "值"},
+    "support_rate_histogram": {"bin_no": "区间", "lo": "下限", "hi": "上限", "n": "件数"},
+}
 
 
 def analyze_cases(case_export: DataFrame, measures: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -131,6 +144,7 @@ def run_analysis(case_export: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     try:
         results = analyze_cases(case_export, measures)
         for name, df in results.items():
+            df = df.select(*[F.col(c).alias(header) for c, header in REPORT_HEADERS[name].items()])
             files.write_csv(df, f"{out_dir.rstrip('/')}/{REPORT_FILES[name]}", single_file=True)
     finally:
         measures.unpersist()
@@ -347,7 +361,7 @@ def outcome_classifier(page_store: DataFrame, review_labels: DataFrame) -> DataF
     labels; files whose name hashes to a first hex digit 0-2 are held out."""
     from caselens.operators import models
 
-    docs = parse_documents(readable_pages(page_store)).select("source_file", "text")
+    docs = of_readable_copy(parsed_store(page_store).select("source_file", "copy_rank", "text"))
     feats = stored(models.outcome_features(docs), "features")
     reviewed = reviewed_value(review_labels, "checked_outcome").withColumnRenamed("checked_outcome", "label_text")
     train = feats.join(reviewed, "source_file").filter(~models.held_out("source_file", "012"))
@@ -365,7 +379,7 @@ def cause_classifier(page_store: DataFrame) -> DataFrame:
     measure accuracy."""
     from caselens.operators import models
 
-    docs = stored(parse_documents(readable_pages(page_store)).select("source_file", "text", "title", "cause"), "documents")
+    docs = stored(of_readable_copy(parsed_store(page_store).select("source_file", "copy_rank", "text", "title", "cause")), "documents")
     labelled = (F.col("cause") != "") & (F.col("cause") != models.FURNITURE_CAUSE)
     ho = models.held_out("source_file", "01")
     feats = models.cause_features(docs)

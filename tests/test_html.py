@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from caselens.functions import html
+from caselens.functions import browser, html
 from caselens.operators import documents, listing
 from caselens.plans import jobs
 
@@ -95,7 +95,7 @@ def test_case_links():
     page = ("<table><tr><td><a class='caseName x' href='../d?docId=a+b&amp;k=1'> T1 </a></td><td> 法院 </td>"
             "<td>（2025）X号</td><tr><td><a class='caseName'>T2</a><td>c2</table>"
             "<div><a class='caseName' href=''>T3</a></div><a class='other' href='x'>no</a>")
-    links = html.case_links(page)
+    links = browser.case_links(page)
     assert [x["link_text"] for x in links] == ["T1", "T2", "T3"]
     assert links[0]["href"] == "../d?docId=a+b&k=1"
     assert links[0]["cells"] == ["T1", "法院", "（2025）X号"]

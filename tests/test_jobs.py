@@ -11,6 +11,7 @@ import pytest
 from caselens.plans import jobs, queries
 from caselens.sources import files
 from caselens.sources.tables import read_table
+from tests.test_workbooks import read as read_workbooks
 
 
 def _copy_store(src_folder, dest):
@@ -79,9 +80,16 @@ def test_listings_and_reports_written(spark, sf01, tmp_out):
     results = jobs.run_analysis(read_table(spark, sf01, "case_export"), os.path.join(tmp_out, "reports"))
     assert len(results) == 8
     assert len(glob.glob(os.path.join(tmp_out, "reports", "*", "part-*.csv"))) == 8
-    out = jobs.run_export_cases(spark, read_table(spark, sf01, "case_export"), os.path.join(tmp_out, "export"),
-                                at="2026-04-01 00:00:00")
+    lines = lambda name: open(glob.glob(os.path.join(tmp_out, "reports", name, "part-*.csv"))[0], encoding="utf-8-sig").read().splitlines()
+    causes = results["top_causes"].orderBy("rank").collect()
+    assert lines("案由_top10") == ["_案由,件数", *[f"{r.cause},{r.n}" for r in causes]]
+    assert lines("胜诉率_按省份")[0] == "_省份,条数,胜诉率均值" and lines("标的支持率汇总")[0] == "指标,值"
+    assert [x.split(",")[0] for x in lines("诉请标的额分段")] == ["_诉请", *[r.bucket for r in results["claim_bands"].orderBy("bucket_no").collect()]]
+    out = jobs.run_export_cases(spark, read_table(spark, sf01, "case_export"), os.path.join(tmp_out, "export"), os.path.join(tmp_out, "books"), at="2026-04-01 00:00:00")
     assert out.count() == read_table(spark, sf01, "case_export").count()
+    csv = [tuple(r) for r in files.read_cases_csv(spark, os.path.join(tmp_out, "export")).collect()]
+    books = [[tuple(x or "" for x in row) for row in book] for book in read_workbooks(os.path.join(tmp_out, "books"))]
+    assert sorted(row for book in books for row in book[1:]) == sorted(csv) and books[0][0][0] == "案号"
 
 
 def test_upsert_replaces_rows_by_file(spark):
