@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caselens.functions import rules as R
 from caselens.operators.clean import CASE_MEASURES_SQL as _M
 from caselens.operators.common import with_total
+from caselens.operators.medians import exact_median
 
 # Claimed-amount bands, left-closed: (number, label, lower edge, upper edge).
 CLAIM_BANDS = (
@@ -131,16 +132,16 @@ def win_rate_by_cause_province(measures: DataFrame) -> DataFrame:
 
 def support_rate_summary(measures: DataFrame) -> DataFrame:
     """Count, mean, exact median, minimum and maximum of the uncapped rate,
-    as five metric rows.  The exact median keeps one counter per distinct
-    rate, which stays small for two-decimal rates."""
+    as five metric rows."""
     rate = F.col("rate")
     stats = measures.filter(rate.isNotNull()).agg(
         F.count("*").cast("double").alias("c"),
         F.avg(rate).alias("m"),
-        F.median(rate).alias("med"),
         F.min(rate).alias("lo"),
         F.max(rate).alias("hi"),
     )
+    # Two tables of one row each.
+    stats = stats.crossJoin(exact_median(measures, rate).select(F.col("median").alias("med")))
     pairs = ", ".join(f"'{name}', {col}" for name, col in zip(SUMMARY_METRICS, ("c", "m", "med", "lo", "hi")))
     return stats.selectExpr(f"stack({len(SUMMARY_METRICS)}, {pairs}) as (metric, value)")
 
