@@ -9,11 +9,13 @@ header so spreadsheet tools read the Chinese text correctly.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselens.session import hadoop_fs
+from caselens.session import hadoop_fs, stored
 
 BOM = "\ufeff"  # UTF-8 byte-order mark
 
@@ -65,13 +67,90 @@ def read_pages(spark: SparkSession, folder: str, glob: str = "*.html") -> DataFr
     )
 
 
-def _array_entries(whole: DataFrame, *keep: str) -> DataFrame:
-    """The entries of listing files, each a JSON array in column ``value``."""
-    arr = F.from_json(F.col("value"), "array<string>")
-    checked = whole.select(*keep, F.when(arr.isNull(), F.raise_error(F.lit("a listing file is not a JSON array"))).otherwise(arr).alias("a"))
-    elems = checked.select(*keep, F.posexplode("a").alias("i", "e"))
+def _split_offsets(lines: DataFrame, value: Column) -> DataFrame:
+    """For each split of each file, the sum of ``value`` over the splits before
+    it.  One row for each split, so a file's window is short."""
+    sums = lines.groupBy("file", "split").agg(F.sum(value).alias("sum"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select("file", "split", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("before"))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the lines of each split into pieces that end between two entries
+    of the array, numbered from 0; the last piece of a split may go on in the
+    next one."""
+    split, held, number, depth, begun = None, [], 0, 0, False
+    out: list[tuple] = []
+
+    def end() -> None:
+        if split is not None:
+            out.append((*split, number, "\n".join(held), depth, False))
+
+    for batch in batches:
+        for file, at, before, change, value in zip(*(batch.column(c).to_pylist() for c in ("file", "split", "before", "change", "value"))):
+            if (file, at) != split:
+                end()
+                split, held, number, depth, begun = (file, at), [], 0, before, at > 0
+            if value.strip():
+                # What follows the end of the array spoils the count of brackets for good.
+                depth -= 1 << 40 if begun and depth == 0 else 0
+                begun = True
+            held.append(value)
+            depth += change
+            if depth == 1:
+                out.append((*split, number, "\n".join(held), depth, True))
+                held, number = [], number + 1
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["file", "split", "number", "value", "depth", "whole"])
+            out.clear()
+    end()
+    if out:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["file", "split", "number", "value", "depth", "whole"])
+
+
+def _array_entries(lines: DataFrame, *keep: str) -> DataFrame:
+    """The entries of listing files, each a JSON array, from their lines.
+
+    A JSON string never holds a line break, so every line can be read by
+    itself: brackets outside strings give the depth at each line, summed first
+    over the splits and then inside them.  Entries get their ordinals by the
+    same two steps, so many tasks share one large file.  A file without line
+    breaks is one line and one task."""
+    outside = F.regexp_replace("value", r'"(?:[^"\\]|\\.)*+"', "")
+    closed = F.regexp_replace(outside, r"[^\[{]", "")
+    change = F.length(closed) - F.length(F.regexp_replace(outside, r"[^\]}]", ""))
+    lines = lines.select(*keep, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value", change.cast("long").alias("change"))
+    files = lines.select("file", *keep).distinct()
+    # One row for each split of the files, about one in 100 MB.
+    placed = lines.join(F.broadcast(_split_offsets(lines, F.col("change"))), ["file", "split"])
+    kind = "file string, split long, number long, value string, depth long, whole boolean"
+    pieces = stored(placed.select("file", "split", "before", "change", "value").mapInArrow(_pieces, kind), "listing-pieces")
+    offsets = _split_offsets(pieces, F.col("whole").cast("long"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "value", "depth")))
+    # A piece that was cut by a split is put together again.
+    whole = pieces.join(F.broadcast(offsets), ["file", "split"]).groupBy("file", (F.col("before") + F.col("number")).alias("piece")).agg(parts.alias("parts"))
+    text = F.trim(F.regexp_replace(F.array_join(F.transform("parts", lambda x: x["value"]), "\n"), r"^\s+|\s+$", ""))
+    whole = whole.select("file", "piece", F.col("parts")[0]["split"].alias("split"), F.element_at("parts", -1)["depth"].alias("depth"), text.alias("text"))
+    # The first piece opens the array and the last one closes it.
+    first, last = F.col("piece") == 0, F.col("depth") == 0
+    inner = F.when(first & ~F.col("text").startswith("["), F.lit(None)).when(last & ~F.col("text").endswith("]"), F.lit(None)).otherwise(F.col("text"))
+    inner = F.when(first, F.regexp_replace(inner, r"^\[\s*", "")).otherwise(inner)
+    inner = F.when(last, F.regexp_replace(inner, r"\s*\]$", "")).otherwise(inner)
+    bare = F.regexp_replace(inner, r"^,|,$", "")
+    commas = F.length(inner) - F.length(bare)
+    entries = F.from_json(F.concat(F.lit("["), bare, F.lit("]")), "array<string>")
+    parsed = stored(whole.select("file", "piece", "split", "depth", entries.alias("a"), commas.alias("commas")), "listing-entries")
+    filled = F.count_if(F.size("a") > 0)
+    sound = parsed.groupBy("file").agg((F.count_if(F.col("a").isNull()) == 0).alias("read"), (F.count_if(F.col("depth") == 0) == 1).alias("closed"),
+                                       (F.sum("commas") == F.greatest(filled - 1, F.lit(0))).alias("parted"))
+    bad = files.join(sound.filter("read and closed and parted"), "file", "left_anti").select("file").first()
+    if bad:
+        raise ValueError(f"{bad.file} is not a JSON array")
+    counted = parsed.join(F.broadcast(_split_offsets(parsed, F.size("a"))), ["file", "split"])
+    upto = F.coalesce(F.sum(F.size("a")).over(Window.partitionBy("file", "split").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    elems = counted.withColumn("before", F.col("before") + upto).join(F.broadcast(files), "file").select(*keep, "before", F.posexplode("a").alias("i", "e"))
     obj = F.when(F.trim(F.col("e")).startswith("{"), F.from_json(F.col("e"), SAVED_SCHEMA))
-    return elems.select(*keep, (F.col("i") + 1).cast("bigint").alias("ordinal"), obj.alias("o")).select(*keep, "ordinal", *_listing_fields("o"))
+    return elems.select(*keep, (F.col("before") + F.col("i") + 1).cast("bigint").alias("ordinal"), obj.alias("o")).select(*keep, "ordinal", *_listing_fields("o"))
 
 
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
@@ -79,14 +158,13 @@ def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
     ordinal; an element that is not an object gives a row of NULLs.  Fields may
     have English names or those of ``LISTING_NAMES``.  Anything but an array
     fails the read."""
-    return _array_entries(spark.read.text(path, wholetext=True))
+    return _array_entries(spark.read.text(path))
 
 
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listings of all crawl runs below ``folder``, as ``write_listing_files``
     saves them, with their ``run_id``; read like ``read_listing_json``."""
-    whole = spark.read.schema("value string, run_id bigint").text(folder, wholetext=True)
-    return _array_entries(whole, "run_id")
+    return _array_entries(spark.read.schema("value string, run_id bigint").text(folder), "run_id")
 
 
 def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
