@@ -67,9 +67,10 @@ def export_cases(case_export: DataFrame, at: str) -> DataFrame:
     return df.select(*[clean_value(F.col(c)).alias(c) for c in df.columns], F.lit(at).alias("exported_at"))
 
 
-def case_measures(case_export: DataFrame) -> DataFrame:
+def case_measures(case_export: DataFrame, *keep: str) -> DataFrame:
     """Report measures per exported row: blank-aware group keys, numeric
-    claim and rate, and the outcome score (1 win, 0.5 partial, 0 loss)."""
+    claim and rate, and the outcome score (1 win, 0.5 partial, 0 loss), after
+    the columns ``keep``."""
     def key(c):
         return F.when(is_blank(F.col(c)), F.lit(BLANK_LABEL)).otherwise(F.col(c))
 
@@ -80,6 +81,7 @@ def case_measures(case_export: DataFrame) -> DataFrame:
     for label, value in reversed(OUTCOME_SCORES):
         score = F.when(stripped == label, F.lit(value)).otherwise(score)
     return case_export.select(
+        *keep,
         "source_file",
         key("cause").alias("cause_key"),
         key("province").alias("province_key"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions.text import blank_to_null, wall_micros
-from caselens.operators import clean, ingest, listing, matching, reports
+from caselens.operators import clean, ingest, listing, matching, reports, uncertainty
 from caselens.operators.documents import of_readable_copy, parse_documents, parsed_store, readable_pages
 from caselens.operators.facts import parse_corpus_cases, with_case_facts
 from caselens.session import stored
@@ -299,6 +299,18 @@ def rule_accuracy_vs_review(page_store: DataFrame, review_labels: DataFrame) ->
     return both.groupBy(F.col("outcome").alias("rule_outcome"), "checked_outcome").agg(F.count("*").alias("n"))
 
 
+def corrected_outcome_shares(page_store: DataFrame, review_labels: DataFrame) -> DataFrame:
+    """True shares of the outcomes over all stored pages that can be parsed,
+    estimated from the rules' labels and the reviews."""
+    ruled = parse_cases(page_store).filter("parse_error is null").select("source_file", "outcome")
+    return uncertainty.corrected_shares(ruled, reviewed_value(review_labels, "checked_outcome"))
+
+
+def win_rate_intervals(case_export: DataFrame) -> DataFrame:
+    """Win rates per cause and province with intervals over courts."""
+    return uncertainty.win_rate_intervals(clean.case_measures(case_export, "court"))
+
+
 def claim_extraction_error(page_store: DataFrame, review_labels: DataFrame) -> DataFrame:
     """How often the extracted claim equals, misses or differs from the
     reviewed amount."""

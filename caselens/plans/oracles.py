@@ -4,9 +4,10 @@ SQL can state.  Tests run each statement over the same Parquet tables
 Spark query.  The statements live beside the operators they check; this
 module only gathers them by query name."""
 
-from caselens.operators import facts, ingest, listing, reports
+from caselens.operators import facts, history, ingest, listing, reports
 
 ORACLE_SQL: dict[str, str] = {
+    "case_table_history": history.CASE_TABLE_HISTORY_SQL,
     "top_causes": reports.TOP_CAUSES_SQL,
     "province_counts": reports.PROVINCE_COUNTS_SQL,
     "claim_bands": reports.CLAIM_BANDS_SQL,

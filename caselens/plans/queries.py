@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.operators import clean, documents, facts, graph, ingest, listing, matching, outcomes, redaction, reports, similarity
+from caselens.operators import alike, clean, documents, facts, graph, history, ingest, listing, matching, outcomes, redaction, reports, similarity
 from caselens.plans import jobs
 from caselens.session import scratch_dir
 from caselens.streaming import jobs as streams
@@ -230,6 +230,22 @@ def rule_accuracy_vs_review(spark, folder):
     return jobs.rule_accuracy_vs_review(_t(spark, folder, "page_store"), _t(spark, folder, "review_labels"))
 
 
+def corrected_outcome_shares(spark, folder):
+    return jobs.corrected_outcome_shares(_t(spark, folder, "page_store"), _t(spark, folder, "review_labels"))
+
+
+def win_rate_intervals(spark, folder):
+    return jobs.win_rate_intervals(_t(spark, folder, "case_export"))
+
+
+def similar_cases(spark, folder):
+    return alike.similar_cases(_t(spark, folder, "corpus"))
+
+
+def case_table_history(spark, folder):
+    return history.case_history(_t(spark, folder, "case_export"), _t(spark, folder, "case_archive"))
+
+
 def claim_extraction_error(spark, folder):
     return jobs.claim_extraction_error(_t(spark, folder, "page_store"), _t(spark, folder, "review_labels"))
 

@@ -22,6 +22,11 @@ TABLE_COLUMNS = {
         "court", "province", "trial_days", "defendant_absent", "esign_validity",
         "plaintiff_counsel", "public_notice", "source_file", "title", "exported_at",
     ],
+    "case_archive": [
+        "case_no", "cause", "claim_amount", "judgment_amount", "support_rate", "outcome",
+        "court", "province", "trial_days", "defendant_absent", "esign_validity",
+        "plaintiff_counsel", "public_notice", "source_file", "title", "exported_at",
+    ],
     "saved_pages": ["source_file", "html", "size_bytes", "stored_at"],
     "review_labels": ["source_file", "reviewer", "reviewed_at", "checked_outcome", "checked_claim_amount"],
 }
