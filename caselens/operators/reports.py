@@ -133,15 +133,8 @@ def win_rate_by_cause_province(measures: DataFrame) -> DataFrame:
 def support_rate_summary(measures: DataFrame) -> DataFrame:
     """Count, mean, exact median, minimum and maximum of the uncapped rate,
     as five metric rows."""
-    rate = F.col("rate")
-    stats = measures.filter(rate.isNotNull()).agg(
-        F.count("*").cast("double").alias("c"),
-        F.avg(rate).alias("m"),
-        F.min(rate).alias("lo"),
-        F.max(rate).alias("hi"),
-    )
-    # Two tables of one row each.
-    stats = stats.crossJoin(exact_median(measures, rate).select(F.col("median").alias("med")))
+    stats = exact_median(measures, F.col("rate"), {"c": F.count("v").cast("double"), "m": F.avg("v"), "lo": F.min("v"), "hi": F.max("v")})
+    stats = stats.withColumnRenamed("median", "med").withColumn("c", F.coalesce("c", F.lit(0.0)))
     pairs = ", ".join(f"'{name}', {col}" for name, col in zip(SUMMARY_METRICS, ("c", "m", "med", "lo", "hi")))
     return stats.selectExpr(f"stack({len(SUMMARY_METRICS)}, {pairs}) as (metric, value)")
 
@@ -164,20 +157,20 @@ def support_rate_histogram(measures: DataFrame, max_bins: int = HISTOGRAM_MAX_BI
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
     edges = F.transform(F.sequence(F.lit(0), F.col("bins") - 1), lambda j: F.col("lo") + j * F.col("width"))
-    binned = vals.crossJoin(F.broadcast(stats)).select(
-        F.size(F.filter(edges, lambda e: e <= F.col("x"))).alias("bin_no")
-    )
-    counts = binned.groupBy("bin_no").agg(F.count("*").alias("n"))
-    grid = stats.select(
-        F.posexplode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("j", "_"), "lo", "hi", "width", "bins"
-    ).select(
+    span = ["bins", "lo", "hi", "width"]
+    binned = vals.crossJoin(F.broadcast(stats)).select(*span, F.size(F.filter(edges, lambda e: e <= F.col("x"))).alias("bin_no"))
+    counts = binned.groupBy(*span, "bin_no").agg(F.count("*").alias("n"))
+    # All bins in one row, to add the empty ones.
+    filled = counts.groupBy(*span).agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("counts"))
+    grid = filled.select(F.posexplode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("j", "_"), *span, "counts").select(
+        F.try_element_at("counts", F.col("j") + 1).alias("n"),
         (F.col("j") + 1).cast("int").alias("bin_no"),
         (F.col("lo") + F.col("j") * F.col("width")).alias("lo"),
         F.when(F.col("j") == F.col("bins") - 1, F.col("hi"))
         .otherwise(F.col("lo") + (F.col("j") + 1) * F.col("width"))
         .alias("hi"),
     )
-    return grid.join(counts, "bin_no", "left").select(
+    return grid.select(
         "bin_no", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     ).orderBy("bin_no")
 
