@@ -57,3 +57,12 @@ def test_report_overview_scans_once_per_report(spark, sf01):
 
     initial = _plan(queries.analyze_cases(spark, sf01)).split("== Initial Plan ==")[-1]
     assert initial.count("FileScan") <= 11
+
+
+def test_page_bodies_are_not_shuffled(spark, sf01):
+    executed = queries.parse_cases(spark, sf01)._jdf.queryExecution().executedPlan()
+    exchange = _plan(queries.parse_cases(spark, sf01)).split("Exchange ")[1]
+    assert executed.toString().count("Exchange ") == 1
+    # Below the exchange pages are parsed and folded; html is no column of what is folded.
+    folded = exchange[exchange.index("partial_min(") :].split("\n")[0]
+    assert "html" not in folded and "claim_amount" in folded
