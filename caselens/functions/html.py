@@ -214,13 +214,13 @@ def _parts(el: Element):
         yield "court" if label is not None and "审理法院" in label.text_content() else None
 
 
-def page_fields(html: str | None) -> dict:
+def page_fields(html: str | None, whole: bool = False) -> dict:
     """Main text and labelled metadata of one stored judgment page.
 
     One walk over the page notes the first element for each part; the fields
     are read from those.  ``case_no`` is the raw docket element text; the
     fallback to the first docket number in the main text is applied by the
-    caller.
+    caller.  ``whole`` adds ``page_text``, the text of the whole page.
     """
     root, first = parse(html), {}
     for el in root.iter_elements():
@@ -238,4 +238,5 @@ def page_fields(html: str | None) -> dict:
         "cause": read(first.get("cause")) or read(cause and cause.next_sibling_element("td")),
         "court": read(link) if link else read(court, " "),
         "title": read(first.get("title")),
+        **({"page_text": root.text_lines()} if whole else {}),
     }

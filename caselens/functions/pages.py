@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_FIELDS = ("text", "case_no", "cause", "court", "title")
 PAGE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (*PAGE_FIELDS, "parse_error")])
+WHOLE_PAGE_SCHEMA = T.StructType([*PAGE_SCHEMA, T.StructField("page_text", T.StringType())])
 LINK_SCHEMA = T.ArrayType(
     T.StructType([
         T.StructField("href", T.StringType()),
@@ -35,17 +36,25 @@ LINK_SCHEMA = T.ArrayType(
 )
 
 
-def _parse_batch(pages: pd.Series) -> pd.DataFrame:
+def _parsed(pages: pd.Series, whole: bool) -> pd.DataFrame:
     rows = []
     for page in pages:
         try:
-            row = _html.page_fields(page)
+            row = _html.page_fields(page, whole)
             row["parse_error"] = None
         except Exception as exc:  # a bad page must not fail the job
             row = dict.fromkeys(PAGE_FIELDS)
             row["parse_error"] = f"{type(exc).__name__}: {exc}"
         rows.append(row)
-    return pd.DataFrame(rows, columns=[*PAGE_FIELDS, "parse_error"])
+    return pd.DataFrame(rows, columns=[*PAGE_FIELDS, "parse_error", *(["page_text"] if whole else [])])
+
+
+def _parse_batch(pages: pd.Series) -> pd.DataFrame:
+    return _parsed(pages, whole=False)
+
+
+def _parse_whole_batch(pages: pd.Series) -> pd.DataFrame:
+    return _parsed(pages, whole=True)
 
 
 def _each(read, pages: pd.Series, failed) -> list:
@@ -68,5 +77,6 @@ def _links_batch(pages: pd.Series) -> pd.Series:
 
 
 parse_page = F.pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()
+parse_whole_page = F.pandas_udf(_parse_whole_batch, WHOLE_PAGE_SCHEMA).asNondeterministic()
 page_has_content = F.pandas_udf(_has_content_batch, T.BooleanType()).asNondeterministic()
 result_page_links = F.pandas_udf(_links_batch, LINK_SCHEMA).asNondeterministic()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselens.functions.pages import parse_page
+from caselens.functions.pages import parse_page, parse_whole_page
 from caselens.functions.text import DOCKET_PATTERN, wall_micros
 
 
@@ -45,11 +45,12 @@ def readable_pages(page_store: DataFrame, tie_on_html: bool = False) -> DataFram
     )
 
 
-def parse_documents(pages: DataFrame, keep=("source_file",)) -> DataFrame:
+def parse_documents(pages: DataFrame, keep=("source_file",), whole: bool = False) -> DataFrame:
     """Parse each page once: ``keep`` columns plus text, case_no (with the
     fallback to the first docket number in the main text), cause, court,
-    title and parse_error.  Absent values are empty strings."""
-    parsed = pages.select(*keep, parse_page(F.col("html")).alias("doc"))
+    title and parse_error.  Absent values are empty strings.  ``whole`` adds
+    ``page_text``, the text of the whole page."""
+    parsed = pages.select(*keep, (parse_whole_page if whole else parse_page)(F.col("html")).alias("doc"))
     doc_no = F.col("doc.case_no")
     fallback = F.regexp_extract(F.col("doc.text"), DOCKET_PATTERN, 0)
     return parsed.select(
@@ -60,13 +61,14 @@ def parse_documents(pages: DataFrame, keep=("source_file",)) -> DataFrame:
         F.col("doc.court").alias("court"),
         F.col("doc.title").alias("title"),
         F.col("doc.parse_error").alias("parse_error"),
+        *([F.col("doc.page_text").alias("page_text")] if whole else []),
     )
 
 
-def parsed_store(page_store: DataFrame, *keep: str) -> DataFrame:
+def parsed_store(page_store: DataFrame, *keep: str, whole: bool = False) -> DataFrame:
     """Every stored copy parsed, with its ``copy_rank`` and the columns ``keep``."""
     ranked = page_store.select("source_file", *keep, "html", copy_rank().alias("copy_rank"))
-    return parse_documents(ranked, keep=("source_file", *keep, "copy_rank"))
+    return parse_documents(ranked, keep=("source_file", *keep, "copy_rank"), whole=whole)
 
 
 def of_readable_copy(rows: DataFrame) -> DataFrame:

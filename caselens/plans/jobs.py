@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions.text import blank_to_null, wall_micros
-from caselens.operators import clean, ingest, listing, matching, reports, uncertainty
+from caselens.operators import clean, ingest, listing, matching, redaction, reports, uncertainty
 from caselens.operators.documents import of_readable_copy, parse_documents, parsed_store, readable_pages
 from caselens.operators.facts import parse_corpus_cases, with_case_facts
 from caselens.session import stored
@@ -76,6 +76,26 @@ def run_parse_cases(spark: SparkSession, store_path: str, csv_path: str, json_pa
     return write_cases(parse_cases(spark.read.parquet(store_path)), csv_path, json_path)
 
 
+def share_case_table(page_store: DataFrame) -> DataFrame:
+    """The case table with neutral labels for the parties in titles and
+    snippets, and ``n_parties``, the names found on the page.  A page that
+    failed to parse has only its file name and 0."""
+    docs = redaction.with_shared_columns(parsed_store(page_store, whole=True))
+    shared = ("shared_title", "shared_snippet", "n_parties")
+    cases = of_readable_copy(cases_from_documents(docs, "copy_rank", *shared).select("copy_rank", *CASE_COLUMNS, *shared))
+    ok = F.col("parse_error").isNull()
+    return cases.select(
+        *[c for c in CASE_COLUMNS if c not in ("title", "claim_snippet", "parse_error")],
+        F.when(ok, F.col("shared_title")).alias("title"), F.when(ok, F.col("shared_snippet")).alias("claim_snippet"), F.when(ok, F.col("n_parties")).otherwise(0).alias("n_parties"))
+
+
+def run_share_case_table(spark: SparkSession, store_path: str, csv_path: str) -> DataFrame:
+    """Write the shareable case table as CSV, under its published names."""
+    cases = stored(share_case_table(spark.read.parquet(store_path)), "shared-cases")
+    files.write_csv(files.with_published_names(case_strings(cases, *cases.columns)), csv_path, order_by="source_file")
+    return cases
+
+
 def run_parse_corpus(corpus: DataFrame, path: str) -> None:
     """Write the case table of a plain-text corpus as Parquet."""
     parse_corpus_cases(corpus).write.parquet(path)
@@ -248,6 +268,26 @@ def run_adopt_saved_pages(spark: SparkSession, saved_pages: DataFrame, listing_d
     return matches
 
 
+def run_refresh(
+    spark: SparkSession, listing_df: DataFrame, attempts: DataFrame, saved_pages: DataFrame, case_table: DataFrame,
+    store_path: str, failure_log: str, table_path: str, report_path: str, at: str | None = None,
+) -> DataFrame:
+    """Bring everything up to date after a crawl, each part working on what the
+    one before left: fetched pages, then pages saved by hand go to the store,
+    the store's cases are merged into ``case_table``, and the reports are
+    written for the merged table, which is returned.
+
+    The merged table is published as a new version under ``table_path``, so it
+    can be the next run's ``case_table``.  A run that was broken off can be
+    repeated: pages that the store holds are not added again."""
+    run_ingest_batch(spark, listing_df, attempts, store_path, failure_log)
+    run_adopt_saved_pages(spark, saved_pages, listing_df, store_path)
+    merged = upsert_case_table(case_table, spark.read.parquet(store_path), export_time(at))
+    merged = spark.read.parquet(files.publish_version(spark, merged, table_path))
+    run_analysis(merged, report_path)
+    return merged
+
+
 # -- page store ----------------------------------------------------------------
 def compact_page_store(page_store: DataFrame) -> DataFrame:
     """One row per file: its largest copy, then the latest, then the
@@ -407,3 +447,17 @@ def cause_classifier(page_store: DataFrame) -> DataFrame:
     return by_text.join(by_title, "source_file", "left").select(
         "source_file", F.coalesce("title_cause", "predicted_cause").alias("predicted_cause"), "held_out"
     )
+
+
+def claim_amount_model(page_store: DataFrame, review_labels: DataFrame) -> DataFrame:
+    """Which amount of each stored page is the claim, by a model trained on the
+    reviewed amounts; files whose name hashes to a first hex digit 0-2 are held
+    out."""
+    from caselens.operators import amounts, models
+
+    pages = parsed_store(page_store).select("source_file", "copy_rank", amounts.stated_amounts(F.col("text")).alias("amounts"))
+    pages = stored(of_readable_copy(pages).withColumn("held_out", models.held_out("source_file", "012")), "amounts")
+    reviewed = reviewed_value(review_labels, "checked_claim_amount").withColumnRenamed("checked_claim_amount", "checked")
+    model = amounts.train(pages.filter(~F.col("held_out")).join(reviewed, "source_file"))
+    chosen = amounts.choose(model, pages)
+    return pages.select("source_file", "held_out").join(chosen, "source_file", "left")

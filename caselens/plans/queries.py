@@ -1,8 +1,8 @@
 """Named queries over a folder of collection tables.
 
 Every function takes a SparkSession and the folder that holds the tables
-(``listing``, ``hits``, ``result_pages``, ``page_store``, ``fetch_attempts``,
-``corpus``, ``case_export``, ``review_labels``) and returns a DataFrame.  The
+(``listing``, ``hits``, ``result_pages``, ``page_store``, ``saved_pages``,
+``fetch_attempts``, ``corpus``, ``case_export``, ``case_archive``, ``review_labels``) and returns a DataFrame.  The
 jobs in ``caselens.plans.jobs`` write the same DataFrames to their sinks.
 """
 
@@ -197,6 +197,10 @@ def parse_cases(spark, folder):
     return jobs.parse_cases(_t(spark, folder, "page_store"))
 
 
+def share_case_table(spark, folder):
+    return jobs.share_case_table(_t(spark, folder, "page_store"))
+
+
 def quarantine_parse_errors(spark, folder):
     """Every stored file with its parse status: failed pages keep a row with
     blank facts and the error message."""
@@ -214,6 +218,17 @@ def adopt_saved_pages(spark, folder):
     return matching.match_saved_pages(_t(spark, folder, "saved_pages"), _t(spark, folder, "listing"), _t(spark, folder, "page_store"))
 
 
+def refresh_case_study(spark, folder):
+    """One refresh of a copy of the page store and of all exported cases; the
+    reports on the merged case table."""
+    out = scratch_dir(spark, "refresh")
+    _t(spark, folder, "page_store").write.parquet(f"{out}/page_store")
+    cases = _t(spark, folder, "case_export").unionByName(_t(spark, folder, "case_archive"))
+    merged = jobs.run_refresh(spark, _t(spark, folder, "listing"), _t(spark, folder, "fetch_attempts"), _t(spark, folder, "saved_pages"), cases,
+                              f"{out}/page_store", f"{out}/failures", f"{out}/cases", f"{out}/reports", EXPORT_AT)
+    return jobs.analysis_overview(merged)
+
+
 def case_number_collisions(spark, folder):
     return documents.case_number_collisions(_t(spark, folder, "page_store"))
 
@@ -411,6 +426,10 @@ def outcome_classifier(spark, folder):
     return jobs.outcome_classifier(_t(spark, folder, "page_store"), _t(spark, folder, "review_labels"))
 
 
+def claim_amount_model(spark, folder):
+    return jobs.claim_amount_model(_t(spark, folder, "page_store"), _t(spark, folder, "review_labels"))
+
+
 def cause_classifier(spark, folder):
     return jobs.cause_classifier(_t(spark, folder, "page_store"))
 
