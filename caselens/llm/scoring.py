@@ -126,9 +126,23 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return stored(texts.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts")
 
 
+def _most_frequent(rows: DataFrame) -> DataFrame:
+    """The ``FREQUENT`` rows with the largest ``n`` (ties: the smallest hash).
+    A histogram of ``n`` rules out nearly all others first, so what is sorted
+    does not grow with the corpus."""
+    step = F.when(F.col("n") < 1024, F.col("n")).otherwise(F.floor(64 * F.log2("n")) + 384)
+    sizes = {r.step: r.size for r in rows.groupBy(step.alias("step")).agg(F.count("*").alias("size")).collect()}
+    least, found = 0, 0
+    for least in sorted(sizes, reverse=True):
+        found += sizes[least]
+        if found >= FREQUENT:
+            break
+    return stored(rows.filter(step >= least).orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent")
+
+
 def frequent_words(counts: DataFrame) -> Frequent:
     """The ``FREQUENT`` most frequent words, and sums over all others."""
-    top = stored(counts.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent").toPandas()
+    top = _most_frequent(counts).toPandas()
     word, count = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     own = UNITS - GROUPS
     group = F.pmod("word", F.lit(GROUPS))
@@ -284,7 +298,7 @@ def fit_members(texts: DataFrame, words: Frequent, network: Network) -> tuple[Me
     sums = vectors.mapInArrow(masses, kind).repartition(8).mapInArrow(_added, kind).collect()
     # Half a count for all unseen words together.
     norm = np.log(0.5 + sum((np.frombuffer(r.sums).reshape(GROUPS, UNITS) for r in sums), np.zeros((GROUPS, UNITS))))
-    top = stored(vectors.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent").toPandas().astype(np.int64)
+    top = _most_frequent(vectors).toPandas().astype(np.int64)
     word = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(word)
     return Members(context, mean, norm, word[order], _weights(top["n"].to_numpy(), top[names[1:]].to_numpy(), mean)[order]), vectors
