@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import pathlib
 import random
 
 import pytest
@@ -55,3 +56,17 @@ def test_empty_arrays(spark, tmp_out):
         with open(os.path.join(tmp_out, f"{i}.json"), "w") as file:
             file.write(text)
     assert files.read_listing_json(spark, tmp_out).count() == 0
+
+
+def test_a_run_from_many_tasks_is_one_file(spark, tmp_out):
+    # Rows of unknown size, so joins are planned for large tables, and short ones stay in many tasks.
+    numbers = spark.sparkContext.parallelize([(run, i, f"案号{i}") for run in range(24) for i in range(1, 41)], 8)
+    rows = numbers.toDF("run_id long, ordinal long, case_no string").selectExpr("*", "'' as court", "'' as judgment_date", "'' as list_title", "'' as link")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_listing_files(rows, f"{tmp_out}/saved")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for run in range(24):
+        saved, = pathlib.Path(f"{tmp_out}/saved/run_id={run}").glob("*.txt")
+        assert [x["案号"] for x in json.loads(saved.read_text(encoding="utf-8"))] == [f"案号{i}" for i in range(1, 41)]
