@@ -9,13 +9,15 @@ keyword rule does not read.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caselens.operators import models
+
 # A number as the keyword rules read it, before 元 (yuan) or 万元 (ten thousand
 # yuan).  It can't begin inside a run of digits, so long ones are read once.
 STATED = r"(?U)(?<![0-9０-９,，])[0-9０-９,，]++\.?[0-9０-９]*+\s*+万?元"
@@ -68,7 +70,7 @@ def train(reviewed: DataFrame) -> PipelineModel | None:
     if rows.select("label").distinct().count() < 2:
         return None
     words = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True)
-    return Pipeline(stages=[words, LogisticRegression(maxIter=40, regParam=0.01, weightCol="weight")]).fit(rows)
+    return models.fit([words, LogisticRegression(maxIter=40, regParam=0.01, weightCol="weight")], rows)
 
 
 def choose(model: PipelineModel | None, pages: DataFrame) -> DataFrame:

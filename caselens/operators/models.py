@@ -15,7 +15,7 @@ is never trained on, so quality can be measured on it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselens.functions import rules as R
+from caselens.session import scratch_dir
 
 FURNITURE_CAUSE = "点击了解更多"  # "click for more": page furniture, not a cause
 HASH_FEATURES = 1 << 12
@@ -33,6 +34,16 @@ def held_out(file_col: str, digits: str) -> F.Column:
     return F.substring(F.sha2(F.col(file_col), 256), 1, 1).isin(*digits)
 
 
+def fit(stages: list, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline and return it as read back from the checkpoint folder.
+    A fresh model of two classes holds its training summary and with it the
+    session, which tasks can't get once the session has observed a table; the
+    saved one holds only what it learned."""
+    path = scratch_dir(train.sparkSession, "model")
+    Pipeline(stages=stages).fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 def _ngram_stages(text_col: str, prefix: str, sizes=(2, 3)):
     chars = RegexTokenizer(inputCol=text_col, outputCol=f"{prefix}_chars", pattern="", gaps=True,
                            toLowercase=False, minTokenLength=1)
@@ -87,7 +98,7 @@ def train_outcome_model(train: DataFrame):
         VectorAssembler(inputCols=["rule_vec", *gram_cols, *text_cols], outputCol="features"),
         LogisticRegression(maxIter=40, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
     ]
-    return Pipeline(stages=stages).fit(train), labels
+    return fit(stages, train), labels
 
 
 def predict_outcomes(fitted, docs: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def train_cause_model(train: DataFrame):
         VectorAssembler(inputCols=gram_cols, outputCol="features"),
         NaiveBayes(modelType="multinomial", smoothing=0.1),
     ]
-    return Pipeline(stages=stages).fit(train), labels
+    return fit(stages, train), labels
 
 
 def predict_causes(fitted, docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from caselens.operators import amounts
@@ -57,6 +58,15 @@ def test_claims_are_found_without_a_known_keyword(spark):
     assert all(got[f][1] is None for f in ("none.html", "empty.html", "null.html"))
 
 
+def test_claims_are_learned_in_a_session_that_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    bodies = {f"{i}.html": f"转账{i + 500}元，请求归还{i + 3000}元。" for i in range(40)}
+    got = jobs.claim_amount_model(_store(spark, bodies), _reviews(spark, {f"{i}.html": i + 3000.0 for i in range(40)})).collect()
+    assert {r.source_file: r.learned_amount for r in got} == {f"{i}.html": i + 3000.0 for i in range(40)}
+
+
 def test_without_reviews_the_first_amount_is_taken(spark):
     got = jobs.claim_amount_model(_store(spark, {"a": "付0元、5元、6元"}), _reviews(spark, {"a": None, "b": 6.0})).collect()
     assert [r.learned_amount for r in got] == [5.0]
