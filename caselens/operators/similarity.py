@@ -1,12 +1,14 @@
 """Near-duplicate judgments by Jaccard similarity of character 5-gram sets.
 
-Exact all-pairs similarity join with prefix filtering: order every shingle
-by how many texts contain it (rarest first).  Two sets with Jaccard at least
-``t`` must share one of the first ``|A| - ceil(t * |A|) + 1`` shingles of
-each set, so joining texts on (hashes of) those prefix shingles yields every qualifying
-pair without comparing all pairs, and the rare shingles chosen as prefixes
-keep each join key's group small.  Candidates are then checked exactly, on
-the shingles themselves.
+Exact all-pairs similarity join.  Two sets with Jaccard at least ``t`` differ
+in few shingles, at most ``(1 - t) / (1 + t)`` of their sizes' sum.  Shingles
+are dealt by hash to more than half as many groups, so in one group at least
+the two sets differ in one shingle or none.  Each group has ``PARTS`` parts, and
+without the part of that shingle the sets are equal there.  So each text gets a
+signature for each group without each of its parts, and joining equal
+signatures yields every qualifying pair.  A signature stands for about a dozen
+shingles, so texts that only share common phrases rarely meet.  Candidates are
+then checked exactly, on the shingles themselves.
 
 Texts with identical shingle sets are collapsed to one representative first,
 so a text copied many times costs one row in the join; its copies are added
@@ -16,7 +18,11 @@ cluster).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselens.functions.text import main_text
@@ -25,6 +31,9 @@ from caselens.session import stored
 
 SHINGLE = 5
 THRESHOLD = 0.9
+PARTS = 4
+# Sets are compared inside classes of sizes, each this much above the one before.
+STEP = 1.2
 
 
 def shingles(text: Column, k: int = SHINGLE) -> Column:
@@ -36,8 +45,8 @@ def shingles(text: Column, k: int = SHINGLE) -> Column:
 
 
 def _representatives(corpus: DataFrame, k: int = SHINGLE) -> tuple[DataFrame, DataFrame]:
-    """Collapse identical texts: ``reps(rep, text, hashes, n)``, with the
-    hashes of the text's ``n`` shingles, and ``members(source_file, rep)``,
+    """Collapse identical texts: ``reps(id, rep, text, hashes, n)``, with a
+    number for each text and the hashes of its ``n`` shingles, and ``members(source_file, rep)``,
     where ``rep`` is the smallest file name with that text.  Texts shorter
     than k are left out.  Distinct texts that happen to share a shingle set
     stay apart and are found as a pair of similarity 1."""
@@ -45,48 +54,65 @@ def _representatives(corpus: DataFrame, k: int = SHINGLE) -> tuple[DataFrame, Da
     texts = texts.withColumn("digest", F.sha2("text", 256))
     one = texts.groupBy("digest").agg(F.min(F.struct("source_file", "text")).alias("_r"))
     one = one.select("digest", F.col("_r.source_file").alias("rep"), F.col("_r.text").alias("text"))
-    hashed = one.withColumn("hashes", F.transform(shingles(F.col("text"), k), lambda x: F.xxhash64(x)))
-    reps = stored(hashed.withColumn("n", F.size("hashes")), "texts")
+    # Few bytes of text are much work, so they are dealt to all tasks.
+    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = one.repartition(tasks, "rep").withColumn("hashes", F.transform(shingles(F.col("text"), k), lambda x: F.xxhash64(x)))
+    reps = stored(hashed.withColumn("n", F.size("hashes")).withColumn("id", F.monotonically_increasing_id()), "texts")
     members = texts.select("source_file", "digest").join(reps.select("digest", "rep"), "digest").drop("digest")
     return reps.drop("digest"), members
 
 
+def _signatures(t: float):
+    """The signatures of each text, in the class of its size and in the next
+    one, if that has sets similar to it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, ids, sizes = batch.column("hashes"), batch.column("id").to_numpy(), batch.column("n").to_numpy()
+            every = hashes.flatten().to_numpy().view(np.uint64)
+            ends = np.cumsum(sizes)
+            own = np.floor(np.log(sizes) / np.log(STEP) + 1e-9).astype(np.int64)
+            found = []
+            for id_, n, end, first in zip(ids, sizes, ends, own):
+                mine = every[end - n : end]
+                for level in (first, first + 1):
+                    if level > first and n < t * STEP**level * (1 - 1e-6):
+                        continue
+                    differ = int((1 - t) / (1 + t) * 2 * STEP ** (level + 1) + 1e-6)
+                    shape = differ // 2 + 1, PARTS
+                    part = ((mine >> np.uint64(33)) % np.uint64(shape[0] * PARTS)).astype(np.int64)
+                    # Sums of hashes, in two halves that floats hold exactly.
+                    low, high = (np.bincount(part, half.astype(float), shape[0] * PARTS).astype(np.uint64) for half in (mine & np.uint64(0xFFFFFFFF), mine >> np.uint64(32)))
+                    sums = ((high << np.uint64(32)) + low).reshape(shape)
+                    rest = (sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums).ravel()
+                    place = np.arange(len(rest), dtype=np.uint64) + np.uint64(int(level) << 32)
+                    key = (rest ^ place * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+                    found.append((key, np.full(len(key), id_), np.full(len(key), n, np.int32)))
+                if found and (len(found) >= 500 or end == ends[-1]):
+                    yield pa.record_batch([np.concatenate(x) for x in zip(*found)], ["key", "id", "n"])
+                    found = []
+
+    return run
+
+
 def _candidate_pairs(reps: DataFrame, t: float) -> DataFrame:
-    tokens = reps.select("rep", "n", F.explode("hashes").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count("*").alias("df"))
-    ranked = tokens.join(freq, "tok").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("rep").orderBy("df", "tok"))
-    )
-    # floor rather than ceil: a prefix one longer than needed is still exact,
-    # and it absorbs rounding of n * t.
-    prefix_len = F.col("n") - F.floor(F.col("n") * F.lit(t)) + 1
-    prefix = ranked.filter(F.col("pos") <= prefix_len).select("rep", "n", "tok", "pos")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    pairs = a.join(b, F.col("a.tok") == F.col("b.tok")).filter(F.col("a.rep") < F.col("b.rep"))
+    """``(id_a, id_b)`` of texts with an equal signature, the smaller id first."""
+    keys = reps.select("id", "n", "hashes").mapInArrow(_signatures(t), "key long, id long, n int")
+    keys = stored(keys, "signatures")
+    a, b = (keys.select("key", F.col("id").alias(f"id_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     # Length filter: J(A, B) <= min(|A|, |B|) / max(|A|, |B|).
-    pairs = pairs.filter(
-        F.least("a.n", "b.n") >= F.lit(t) * F.greatest("a.n", "b.n") - F.lit(1e-9)
-    )
-    # Positional filter: sharing the shingle at positions i and j, the sets
-    # can share at most 1 + min(|A| - i, |B| - j) shingles, and Jaccard >= t
-    # needs an overlap of at least t / (1 + t) * (|A| + |B|).  The first
-    # shared shingle gives the largest bound, so keeping a pair when any
-    # shared prefix shingle passes loses no qualifying pair.
-    bound = F.lit(1) + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-    needed = F.lit(t / (1 + t)) * (F.col("a.n") + F.col("b.n")) - F.lit(1e-9)
-    pairs = pairs.filter(bound >= needed)
-    return pairs.select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct()
+    long_enough = F.least("n_a", "n_b") >= F.lit(t) * F.greatest("n_a", "n_b") - F.lit(1e-9)
+    return a.join(b, "key").filter((F.col("id_a") < F.col("id_b")) & long_enough).select("id_a", "id_b").distinct()
 
 
 def similar_representatives(reps: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """``(rep_a, rep_b, similarity)`` for representative pairs with exact
     Jaccard similarity at least ``t``."""
     cands = _candidate_pairs(reps, t)
-    a = reps.select(F.col("rep").alias("rep_a"), F.col("text").alias("text_a"), F.col("n").alias("na"))
-    b = reps.select(F.col("rep").alias("rep_b"), F.col("text").alias("text_b"), F.col("n").alias("nb"))
+    a, b = (reps.select(*[F.col(c).alias(f"{c}_{x}") for c in ("id", "rep", "text", "n")]) for x in "ab")
     both = F.size(F.array_intersect(shingles(F.col("text_a")), shingles(F.col("text_b"))))
-    joined = cands.join(a, "rep_a").join(b, "rep_b").select("rep_a", "rep_b", "na", "nb", both.alias("both"))
-    sim = F.col("both") / (F.col("na") + F.col("nb") - F.col("both"))
+    joined = cands.join(a, "id_a").join(b, "id_b").select("rep_a", "rep_b", "n_a", "n_b", both.alias("both"))
+    sim = F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))
     return joined.select("rep_a", "rep_b", sim.alias("similarity")).filter(F.col("similarity") >= t)
 
 

@@ -107,3 +107,12 @@ def test_docket_families(spark):
     got = {r.case_no: (r.family_id, r.family_size, r.n_texts) for r in graph.docket_families(df).collect()}
     fam = ("（2020）浙01民初1号", 3, 2)
     assert got == {"（2020）浙01民初1号": fam, "（2021）浙民终2号": fam, "（2022）浙民再3号": fam}
+
+
+def test_texts_of_common_phrases_are_no_candidates(spark):
+    # Made-up judgments: the same phrases in each, with other amounts and days.
+    rng = random.Random(5)
+    paid = lambda: f"{rng.randrange(2014, 2024)}年{rng.randrange(1, 13)}月{rng.randrange(1, 29)}日转账{rng.randrange(50, 400)}00元。"
+    rows = [(f"{i}", "本院认为，当事人对自己提出的主张，有责任提供证据。" + "".join(paid() for _ in range(20))) for i in range(400)]
+    reps, _ = similarity._representatives(spark.createDataFrame(rows, "source_file string, text string"))
+    assert similarity._candidate_pairs(reps, 0.9).count() < 400
