@@ -32,6 +32,8 @@ from caselens.session import stored
 SHINGLE = 5
 THRESHOLD = 0.9
 PARTS = 4
+# Bits of the sketch that rules out most candidates before their texts are read.
+SKETCH = 1024
 # Sets are compared inside classes of sizes, each this much above the one before.
 STEP = 1.2
 
@@ -105,10 +107,30 @@ def _candidate_pairs(reps: DataFrame, t: float) -> DataFrame:
     return a.join(b, "key").filter((F.col("id_a") < F.col("id_b")) & long_enough).select("id_a", "id_b").distinct()
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of ``SKETCH`` hash values, whether an odd number of shingles has it."""
+    for batch in batches:
+        owner = np.repeat(np.arange(batch.num_rows), batch.column("n").to_numpy())
+        place = batch.column("hashes").flatten().to_numpy() & (SKETCH - 1)
+        odd = np.bincount(owner * SKETCH + place, minlength=batch.num_rows * SKETCH) & 1
+        words = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(batch.num_rows, SKETCH // 64)
+        yield pa.record_batch({"id": batch.column("id"), "n": batch.column("n"), "sketch": pa.array(list(words), pa.list_(pa.int64()))})
+
+
+def _close_pairs(cands: DataFrame, reps: DataFrame, t: float) -> DataFrame:
+    """The candidates whose sketches allow a Jaccard of ``t``.  Each bit in which
+    two sketches differ stands for at least one shingle that only one text has."""
+    sketches = stored(reps.select("id", "n", "hashes").mapInArrow(_sketches, "id long, n int, sketch array<long>"), "shingle-sketches")
+    a, b = (sketches.select(*[F.col(c).alias(f"{c}_{x}") for c in sketches.columns]) for x in "ab")
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    allowed = F.lit((1 - t) / (1 + t)) * (F.col("n_a") + F.col("n_b")) + F.lit(1e-6)
+    return cands.join(a, "id_a").join(b, "id_b").filter(differ <= allowed).select("id_a", "id_b")
+
+
 def similar_representatives(reps: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """``(rep_a, rep_b, similarity)`` for representative pairs with exact
     Jaccard similarity at least ``t``."""
-    cands = _candidate_pairs(reps, t)
+    cands = _close_pairs(_candidate_pairs(reps, t), reps, t)
     a, b = (reps.select(*[F.col(c).alias(f"{c}_{x}") for c in ("id", "rep", "text", "n")]) for x in "ab")
     both = F.size(F.array_intersect(shingles(F.col("text_a")), shingles(F.col("text_b"))))
     joined = cands.join(a, "id_a").join(b, "id_b").select("rep_a", "rep_b", "n_a", "n_b", both.alias("both"))
