@@ -2,7 +2,7 @@
 
 The page store may hold several rows per file (a short verification stub and
 a later full page); readers use the largest copy.  Pages are parsed where they
-are read, by one pandas UDF pass that returns a struct, and the copy is chosen
+are read, by one Arrow UDF pass that returns a struct, and the copy is chosen
 among the results, so page bodies stay out of every shuffle.
 """
 

@@ -149,3 +149,19 @@ def test_marked_sections_are_comments(spark):
     row = spark.createDataFrame([(page,)], "html string").select(
         parse_page("html").alias("p"), page_has_content("html").alias("c"), result_page_links("html").alias("l")).first()
     assert row.p.parse_error is None and row.p.text == "甲\n乙" and row.c and row.l[0].href == "/d"
+
+
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from caselens.functions.pages import parse_whole_page
+
+    batch = pa.array([f"<body><p>{i}</p><p>{'文' * 5000}</p></body>" for i in range(3000)])
+    tracemalloc.start()
+    rows = parse_whole_page.func(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rows) == 3000 and rows[2999]["page_text"].as_py() == "2999\n" + "文" * 5000
+    assert peak < 30e6  # texts of all pages are 60 MB as Python strings
