@@ -53,3 +53,9 @@ def test_odd_texts(spark):
     assert set(got) == {("a", "b"), ("b", "a"), ("a", "c"), ("c", "a"), ("b", "c"), ("c", "b")} and got["a", "b"] == pytest.approx(1)
     assert alike.similar_cases(df.limit(0)).count() == 0
     assert alike.similar_cases(df.filter(F.col("source_file") == "a")).count() == 0
+
+
+def test_sketches_are_made_where_texts_meet(spark, sf01):
+    # A sketch is larger than most texts' terms, and each text looks into several cells.
+    plan = alike.similar_cases(read_table(spark, sf01, "corpus"))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "sketch" not in plan
