@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from caselens.functions import browser, html
 from caselens.operators import documents, listing
 from caselens.plans import jobs
@@ -151,17 +153,18 @@ def test_marked_sections_are_comments(spark):
     assert row.p.parse_error is None and row.p.text == "甲\n乙" and row.c and row.l[0].href == "/d"
 
 
-def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
+@pytest.mark.parametrize("parse, text", [("parse_page", "text"), ("parse_whole_page", "page_text")])
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time(parse, text):
     import tracemalloc
 
     import pyarrow as pa
 
-    from caselens.functions.pages import parse_whole_page
+    from caselens.functions import pages
 
     batch = pa.array([f"<body><p>{i}</p><p>{'文' * 5000}</p></body>" for i in range(3000)])
     tracemalloc.start()
-    rows = parse_whole_page.func(batch)
+    rows = getattr(pages, parse).func(batch)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert len(rows) == 3000 and rows[2999]["page_text"].as_py() == "2999\n" + "文" * 5000
+    assert len(rows) == 3000 and rows[2999][text].as_py() == "2999\n" + "文" * 5000
     assert peak < 30e6  # texts of all pages are 60 MB as Python strings
