@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselens.functions.pages import parse_page, parse_whole_page
+from caselens.functions.pages import stream_page, stream_whole_page
 from caselens.functions.text import DOCKET_PATTERN, wall_micros
 
 
@@ -50,7 +50,7 @@ def parse_documents(pages: DataFrame, keep=("source_file",), whole: bool = False
     fallback to the first docket number in the main text), cause, court,
     title and parse_error.  Absent values are empty strings.  ``whole`` adds
     ``page_text``, the text of the whole page."""
-    parsed = pages.select(*keep, (parse_whole_page if whole else parse_page)(F.col("html")).alias("doc"))
+    parsed = pages.select(*keep, (stream_whole_page if whole else stream_page)(F.col("html")).alias("doc"))
     doc_no = F.col("doc.case_no")
     fallback = F.regexp_extract(F.col("doc.text"), DOCKET_PATTERN, 0)
     return parsed.select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselens.functions import rules as R
-from caselens.functions.pages import parse_page
+from caselens.functions.pages import stream_page
 from caselens.functions.text import DOCKET_PATTERN, blank_to_null, strip
 from caselens.functions.urls import SEARCH_PAGE, case_file_name, resolve_url
 from caselens.operators.documents import of_readable_copy, parsed_store
@@ -50,7 +50,7 @@ def match_saved_pages(saved_pages: DataFrame, listing: DataFrame, page_store: Da
     A page is unusable if it can't be parsed or is too short, and otherwise
     found in the listing by docket number.  Of several pages for one file that
     the store lacks, the largest is adopted."""
-    page = saved_pages.select("source_file", "size_bytes", (F.length("html") < LEAST_CHARACTERS).alias("short"), parse_page(F.col("html")).alias("page"))
+    page = saved_pages.select("source_file", "size_bytes", (F.length("html") < LEAST_CHARACTERS).alias("short"), stream_page(F.col("html")).alias("page"))
     number = F.when(F.col("page.case_no") != "", F.col("page.case_no")).otherwise(F.regexp_extract("page.text", DOCKET_PATTERN, 0))
     usable = F.col("page.parse_error").isNull() & ~F.col("short")
     page = stored(page.select("source_file", "size_bytes", usable.alias("usable"), F.when(usable, blank_to_null(strip(number))).alias("case_no")), "saved-pages")
