@@ -168,3 +168,27 @@ def test_a_large_batch_is_parsed_a_few_pages_at_a_time(parse, text):
     tracemalloc.stop()
     assert len(rows) == 3000 and rows[2999][text].as_py() == "2999\n" + "文" * 5000
     assert peak < 30e6  # texts of all pages are 60 MB as Python strings
+
+
+@pytest.mark.parametrize("parse, text", [("stream_page", "text"), ("stream_whole_page", "page_text")])
+def test_parsed_pages_leave_before_the_next_are_parsed(parse, text):
+    import pyarrow as pa
+
+    from caselens.functions import pages
+
+    batch = pa.array([f"<body><p>{i}</p><p>{'文' * 5000}</p></body>" for i in range(3000)])
+    start, n, held = pa.total_allocated_bytes(), 0, 0
+    for rows in getattr(pages, parse).func(iter([batch, batch[:1]])):
+        assert rows[0][text].as_py() == f"{n % 3000}\n" + "文" * 5000
+        n, held = n + len(rows), max(held, pa.total_allocated_bytes() - start)
+    assert n == 3001
+    assert held < 30e6  # texts of all pages are 45 MB in Arrow
+
+
+def test_stored_pages_are_parsed_as_a_stream(spark):
+    from pyspark.util import PythonEvalType
+
+    store = spark.range(0, 1500, 1, 1).selectExpr("concat(id, '.html') source_file", "concat('<body><p>', id, '</p></body>') html")
+    docs = documents.parse_documents(store)
+    assert f"], {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}" in docs._jdf.queryExecution().executedPlan().toString()
+    assert {r.source_file: r.text for r in docs.collect()} == {f"{i}.html": str(i) for i in range(1500)}
